@@ -6,6 +6,8 @@ the user agent and what follows it, so a damaged tail never costs a hit.
 
 from __future__ import annotations
 
+import functools
+import operator
 from enum import IntEnum
 
 from pyspark.sql import Column
@@ -41,11 +43,17 @@ _TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{5}"
 _TIME_LENGTH = 25
 _ZONE_POSITION = 27
 _ADDRESS_AND_PORT = r"^[^:]*:[^:]+:*\z"
+_IRREGULAR_SPACING = ("\t", "\n", "\v", "\f", "\r", "  ")
 
 
-def tokens_of(line: Column | str) -> Column:
-    """The leading fields as an array, with the unsplit rest of the line as its last item."""
-    return F.split(line, r"\s+", len(Token) + 1)
+def tokens_of(line: Column) -> Column:
+    """The leading fields as an array, with the unsplit rest of the line as its last item.
+
+    Nearly all lines use single spaces only, and splitting those needs no regular expression.
+    """
+    limit = len(Token) + 1
+    irregular = functools.reduce(operator.or_, map(line.contains, _IRREGULAR_SPACING))
+    return F.when(irregular, F.split(line, r"\s+", limit)).otherwise(F.split(line, " ", limit))
 
 
 def time_of(tokens: Column) -> Column:

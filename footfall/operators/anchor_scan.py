@@ -1,4 +1,4 @@
-"""The sorted scan that follows chains of session anchors, one Arrow batch at a time.
+"""The sorted scan that follows chains of session anchors, a few Arrow batches at a time.
 
 Each anchor depends on the one before it, which no window frame can express. This is the only
 Python that runs inside tasks; :mod:`footfall.operators.sessions` partitions and sorts its input.
@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module with their code, so executors need not have the package installed.
@@ -19,55 +18,78 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST = "_first_us"
 
+_ROWS_PER_STEP = 50_000
+
 
 def merge_into_anchors(
     batches: Iterator[pa.RecordBatch],
     group: Sequence[str],
     reducers: Mapping[str, str],
-    stride_us: int,
+    slot_us: int,
     partial: bool,
+    rows_per_step: int = _ROWS_PER_STEP,
 ) -> Iterator[pa.RecordBatch]:
-    """Merge every row that cannot be an anchor into the nearest earlier row that can.
+    """Merge every row that cannot be an anchor into its group's nearest earlier row that can.
 
-    Rows come sorted by ``group`` and ``FIRST``. The anchor after an anchor is the first row at
-    least ``stride_us`` later. A ``partial`` scan sees one band of each slot, so it also allows for
-    a chain entering from another band, at the first row of any slot.
+    Rows come in order of ``FIRST``, all groups mixed, because Spark sorts by one number several
+    times faster than by text and a number. The anchor after an anchor is its group's first row at
+    least ``slot_us`` later. A ``partial`` scan sees one band of each slot, so it also allows for a
+    chain entering from another band, at the first row of any slot.
 
-    Only merged rows whose next anchor is still to come are held over between batches.
+    Only the merged rows of the last two slots are held over from one step to the next.
     """
-    held = None
-    for batch in _slices(batches, max_rows=2**61 // stride_us):
-        rows = batch if held is None else pa.concat_batches([held, batch])
+    batches, held = iter(batches), []
+    while fresh := _take_rows(batches, max(rows_per_step, sum(map(len, held)))):
+        rows = pa.concat_batches([*held, *fresh])
+        now = rows[FIRST][-1].as_py()
+        codes = _group_codes(rows, group)
+        order = np.argsort(codes, kind="stable")
+        rows, codes = rows.take(order), codes[order]
         times = rows[FIRST].to_numpy()
 
-        # Long pauses and changes of group all count as one stride, so that a single ascending
-        # clock serves every group of the batch.
-        pauses = np.minimum(np.diff(times, prepend=times[0] - stride_us), stride_us)
-        for name in group:
-            changed = pc.not_equal(rows[name][1:], rows[name][:-1])
-            pauses[1:][changed.to_numpy(zero_copy_only=False)] = stride_us
-        clock = np.cumsum(pauses)
-
-        opens = pauses == stride_us
-        opens[: len(rows) - len(batch)] = True
-        if partial:
-            opens[1:] |= np.diff(times // stride_us) != 0
-        opens = _follow_chains(opens, np.searchsorted(clock, clock + stride_us))
+        opens = order < sum(map(len, held))
+        opens |= np.diff(codes, prepend=-1) != 0
+        opens[1:] |= np.diff(times // slot_us) != 0 if partial else np.diff(times) >= slot_us
+        opens = _follow_chains(opens, _successors(codes, times, slot_us))
 
         merged = _merge_runs(rows, opens, reducers)
-        settled = np.searchsorted(clock[opens], clock[-1] - stride_us, side="right")
-        held = merged[settled:]
-        if settled:
-            yield merged[:settled]
-    if held is not None:
-        yield held
+        settled = times[opens] + 2 * slot_us <= now
+        held = [merged.filter(~settled)]
+        yield merged.filter(settled)
+    yield from held
+
+
+def _take_rows(batches: Iterator[pa.RecordBatch], wanted: int) -> list[pa.RecordBatch]:
+    """The next non-empty batches, until they hold ``wanted`` rows or the input ends."""
+    taken = []
+    for batch in filter(len, batches):
+        taken.append(batch)
+        wanted -= len(batch)
+        if wanted <= 0:
+            break
+    return taken
 
 
-def _slices(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
-    """Non-empty batches, short enough for the clock to fit in 64 bits."""
-    for batch in batches:
-        for offset in range(0, len(batch), max_rows):
-            yield batch.slice(offset, max_rows)
+def _group_codes(rows: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    """A number from 0 for each row's group."""
+    codes = np.zeros(len(rows), np.int64)
+    for name in group:
+        combined = codes * len(rows) + rows[name].dictionary_encode().indices.to_numpy()
+        codes = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return codes
+
+
+def _successors(codes: np.ndarray, times: np.ndarray, slot_us: int) -> np.ndarray:
+    """For rows sorted by group and time, the first row a slot later, or else the next group's first.
+
+    Times are replaced by their ranks, so that group and time fit into one ascending number.
+    """
+    by_time = np.argsort(times)
+    instants = times[by_time]
+    own, due = codes * len(times), codes * len(times)
+    own[by_time] += np.searchsorted(instants, instants)
+    due[by_time] += np.searchsorted(instants, instants + slot_us)
+    return np.searchsorted(own, due)
 
 
 def _follow_chains(starts: np.ndarray, successor: np.ndarray) -> np.ndarray:
@@ -91,9 +113,9 @@ def _merge_runs(
         .aggregate(list(reducers.items()))
         .sort_by("_run")
     )
-    heads = rows.filter(pa.array(opens))
+    heads = rows.filter(opens)
     columns = [
         reduced[f"{name}_{reducers[name]}"].combine_chunks() if name in reducers else heads[name]
         for name in rows.schema.names
     ]
-    return pa.record_batch(columns, names=rows.schema.names)
+    return pa.record_batch(columns, schema=rows.schema)

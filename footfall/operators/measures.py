@@ -23,12 +23,14 @@ def count_urls(tagged: DataFrame, rule: SessionRule = DEFAULT_RULE, url: str = "
     ``once_only_urls`` counts the non-null values of ``url`` hit exactly once, and
     ``distinct_urls`` the different ones: hits on a, a and b give 1 and 2.
     """
-    session = [*rule.session_key, "session_end", "duration_us", "hit_count"]
+    carried = [F.max(name).alias(name) for name in ("session_end", "duration_us")]
     return (
-        tagged.groupBy(*session, url)
-        .agg(F.count("*").alias("_visits"))
-        .groupBy(*session)
+        tagged.groupBy(*rule.session_key, url)
+        .agg(F.count("*").alias("_visits"), *carried)
+        .groupBy(*rule.session_key)
         .agg(
+            *carried,
+            F.sum("_visits").alias("hit_count"),
             F.count_if(F.col(url).isNotNull() & (F.col("_visits") == 1)).alias("once_only_urls"),
             F.count(url).alias("distinct_urls"),
         )

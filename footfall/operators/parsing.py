@@ -29,7 +29,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     tokens = F.col("tokens")
     return (
-        lines.withColumn("tokens", _computed_once(fields.tokens_of("raw_line")))
+        lines.withColumn("tokens", _computed_once(fields.tokens_of(F.col("raw_line"))))
         .withColumn("ts", _computed_once(fields.time_of(tokens)))
         .withColumns(
             {

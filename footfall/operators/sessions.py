@@ -159,7 +159,7 @@ def join_sessions(
     touched = F.explode(F.sequence(slot("session_start"), slot("session_end")))
     return (
         events.withColumn("_slot", slot(rule.time))
-        .join(sessions.withColumn("_slot", touched), [*rule.keys, "_slot"])
+        .join(sessions.withColumn("_slot", touched), ["_slot", *rule.keys])
         .where(F.col(rule.time).between(F.col("session_start"), F.col("session_end")))
         .drop("_slot")
     )
@@ -217,7 +217,7 @@ def _scan(
 ) -> DataFrame:
     group = [*rule.keys, "_band"] if partial else list(rule.keys)
     scan = functools.partial(
-        merge_into_anchors, group=group, reducers=reducers, stride_us=rule.slot_us, partial=partial
+        merge_into_anchors, group=group, reducers=reducers, slot_us=rule.slot_us, partial=partial
     )
     schema = StructType([StructField(field.name, field.dataType) for field in spans.schema])
-    return spans.repartition(*group).sortWithinPartitions(*group, FIRST).mapInArrow(scan, schema)
+    return spans.repartition(*group).sortWithinPartitions(FIRST).mapInArrow(scan, schema)

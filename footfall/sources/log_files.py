@@ -9,19 +9,20 @@ from footfall.runtime import empty_table
 from footfall.sources import files
 
 _LINE_SCHEMA = "raw_line string"
+_GZIP_RATIO = 10
+_USUAL_TASK_BYTES = 128 * 1024 * 1024
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Every line (``raw_line``) of a log file, of a glob, or of all files below a folder.
 
-    A gzip file can only be read by one task. If that leaves most cores idle, the lines are
-    dealt out again so that parsing, the dearer step, uses them all.
+    A gzip file can only be read by one task. If such a task would outlast the others, the lines
+    are dealt out again, so that parsing, the dearer step, uses every core.
     """
     if not path or not files.exists(spark, path):
         raise FileNotFoundError(f"no log found at {path!r}")
     lines = spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
-    cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() * 2 <= cores else lines
+    return lines.hint("rebalance", "raw_line") if _gzip_would_lag(spark, path) else lines
 
 
 def stream_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +61,14 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
     gzipped = F.col("file_name").endswith(".gz").eqNullSafe(True)
     return {"gzip": lines.where(gzipped), "none": lines.where(~gzipped)}
+
+
+def _gzip_would_lag(spark: SparkSession, path: str) -> bool:
+    """Whether one task's gzip input could unpack to more than a core's share of the log."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    gzip_length = F.when(F.col("path").endswith(".gz"), F.col("length"))
+    largest_gzip, total_bytes = listing.agg(F.max(gzip_length), F.sum("length")).first()
+    if largest_gzip is None:
+        return False
+    unpacked = max(largest_gzip, _USUAL_TASK_BYTES) * _GZIP_RATIO
+    return unpacked > total_bytes / spark.sparkContext.defaultParallelism

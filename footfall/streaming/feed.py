@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR_S, SECOND_US, micros_between
+from footfall.functions.times import DAY_S, HOUR_S, SECOND_US, micros_between, plus_seconds
 from footfall.sources.tables import HIT_FEED_SCHEMA, is_complete
 
 DEFAULT_TOLERANCE_S = HOUR_S
 SET_ASIDE_SCHEMA = f"{HIT_FEED_SCHEMA}, reason string"
 
+# Spark's watermark starts at 1970 and would drop hits dated then or earlier, such as those with
+# zeroed times. It therefore follows a clock that runs exactly 2,000 calendar years ahead.
+CLOCK_LEAD_S = 730_485 * DAY_S
+
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the feed files that appear in ``folder``, as a stream."""
@@ -32,10 +36,13 @@ def set_aside_reason(tolerance_s: int) -> Column:
 
 
 def on_time_hits(feed: DataFrame, tolerance_s: int) -> DataFrame:
-    """The hits that are on time, under a watermark that can drop none of them.
+    """The hits that are on time, with a watermark on ``clock`` that can drop none of them.
 
     The newest ``ts`` seen may be one tolerance early, and a hit still to come one tolerance late.
     A further second keeps a hit exactly on that limit ahead of the watermark.
     """
-    hits = feed.where(set_aside_reason(tolerance_s).isNull()).select("client", "ts", "uri")
-    return hits.withWatermark("ts", f"{2 * tolerance_s + 1} seconds")
+    return (
+        feed.where(set_aside_reason(tolerance_s).isNull())
+        .select("client", "ts", "uri", plus_seconds("ts", CLOCK_LEAD_S).alias("clock"))
+        .withWatermark("clock", f"{2 * tolerance_s + 1} seconds")
+    )

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.shop import is_basket, is_order
+from footfall.functions.times import plus_seconds
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import DEFAULT_WINDOW_S
 from footfall.runtime import empty_table, session_setting
 from footfall.sources import files
 from footfall.streaming.feed import (
+    CLOCK_LEAD_S,
     DEFAULT_TOLERANCE_S,
     SET_ASIDE_SCHEMA,
     on_time_hits,
@@ -89,7 +91,7 @@ class DistinctHits(WatermarkedJob):
     schema = "client string, ts timestamp, uri string"
 
     def transform(self, hits: DataFrame) -> DataFrame:
-        return hits.dropDuplicates(["client", "ts", "uri"])
+        return hits.dropDuplicates(["client", "clock", "uri"]).drop("clock")
 
 
 class TrafficWindows(WatermarkedJob):
@@ -101,7 +103,7 @@ class TrafficWindows(WatermarkedJob):
     schema = "window_start timestamp, hits long, client_count long"
 
     def transform(self, hits: DataFrame) -> DataFrame:
-        window = F.window("ts", "15 minutes", "5 minutes")
+        window = F.window("clock", "15 minutes", "5 minutes")
         return self._per_window(hits.groupBy(window, "client").count())
 
     def unfinished(self) -> DataFrame:
@@ -109,10 +111,11 @@ class TrafficWindows(WatermarkedJob):
 
     @staticmethod
     def _per_window(clients: DataFrame) -> DataFrame:
+        window_start = plus_seconds("window.start", -CLOCK_LEAD_S).alias("window_start")
         return (
             clients.groupBy("window")
             .agg(F.sum("count").alias("hits"), F.count("*").alias("client_count"))
-            .select(F.col("window.start").alias("window_start"), "hits", "client_count")
+            .select(window_start, "hits", "client_count")
         )
 
 
@@ -137,7 +140,10 @@ class SessionWindowJob(WatermarkedJob):
 
     @abstractmethod
     def measures(self) -> dict[str, Column]:
-        """Minima, maxima and counts to keep for each session."""
+        """What to keep for each session, under the name that the saved state gives it.
+
+        That is the name of the aggregate function, so each function can be used only once.
+        """
 
     @abstractmethod
     def present(self, sessions: DataFrame) -> DataFrame:
@@ -153,12 +159,11 @@ class SessionWindowJob(WatermarkedJob):
 
     def transform(self, hits: DataFrame) -> DataFrame:
         measures = (value.alias(name) for name, value in self.measures().items())
-        sessions = hits.groupBy(F.session_window("ts", self.gap()), "client").agg(*measures)
+        sessions = hits.groupBy(F.session_window("clock", self.gap()), "client").agg(*measures)
         return self.present(sessions)
 
     def unfinished(self) -> DataFrame:
-        sessions = self._saved_state().select("value.*")
-        return self.present(sessions.toDF("session_window", "client", *self.measures()))
+        return self.present(self._saved_state().select("value.*"))
 
 
 class InactivitySessions(SessionWindowJob):
@@ -167,10 +172,11 @@ class InactivitySessions(SessionWindowJob):
     schema = "client string, session_start timestamp, session_end timestamp, hit_count long"
 
     def measures(self) -> dict[str, Column]:
-        return {"session_start": F.min("ts"), "session_end": F.max("ts"), "hit_count": F.count("*")}
+        return {"min": F.min("ts"), "max": F.max("ts"), "count": F.count("*")}
 
     def present(self, sessions: DataFrame) -> DataFrame:
-        return sessions.drop("session_window")
+        names = {"min": "session_start", "max": "session_end", "count": "hit_count"}
+        return sessions.select("client", *names).withColumnsRenamed(names)
 
 
 class AbandonedBaskets(SessionWindowJob):
@@ -186,8 +192,7 @@ class AbandonedBaskets(SessionWindowJob):
         return F.when(is_basket(page) | is_order(page), super().gap()).otherwise("0 seconds")
 
     def measures(self) -> dict[str, Column]:
-        basket_time = F.when(is_basket(page_of("uri")), F.col("ts"))
-        return {"last_ts": F.max("ts"), "basket_ts": F.max(basket_time)}
+        return {"max": F.max(F.struct("ts", is_basket(page_of("uri")).alias("is_basket")))}
 
     def present(self, sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("basket_ts") == F.col("last_ts")).select("client", "basket_ts")
+        return sessions.where("max.is_basket").select("client", F.col("max.ts").alias("basket_ts"))
