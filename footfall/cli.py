@@ -1,22 +1,50 @@
-"""Command line: write the session report, or run one of the ready-made jobs."""
+"""Session analytics for web access logs."""
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
-from collections.abc import Sequence
-
+from collections.abc import Callable, Sequence
+
+from footfall.incremental import (
+    anchored_sessions,
+    distinct_hits,
+    engaged_clients,
+    inactivity_sessions,
+    log_load,
+    rollover,
+)
 from footfall.operators.sessions import ANCHORED, DEFAULT_WINDOW_S, INACTIVITY, SessionRule
-from footfall.plans.report import CHOICES, DEFAULT_OPTIONS, ReportOptions, run_report
+from footfall.plans.report import CHOICES, DEFAULT_OPTIONS, run_report
 from footfall.queries import catalog
 from footfall.runtime import build_session
+from footfall.sources.store import Store
+from footfall.sources.tables import read_feed, read_hits, read_table
+from footfall.streaming import anchored, logs, watermarked
+from footfall.streaming.jobs import wait_for
 
-_OPTION_HELP = {
+REPORT_OPTIONS = {
     "average_per": "what to divide the total session time by",
     "unique_urls": "which of a session's URLs count as unique",
     "engagement": "which session duration ranks a client",
 }
+SESSION_MERGES = {
+    "anchored-sessions": anchored_sessions.merge_delivery,
+    "inactivity-sessions": inactivity_sessions.merge_delivery,
+    "engaged-clients": engaged_clients.merge_delivery,
+}
+STREAM_JOBS = {
+    "log-ingest": logs.LogIngest,
+    "live-report": logs.LiveReport,
+    "anchored-sessions": anchored.AnchoredSessions,
+    "engaged-clients": anchored.EngagedClients,
+    "inactivity-sessions": watermarked.InactivitySessions,
+    "traffic-windows": watermarked.TrafficWindows,
+    "distinct-hits": watermarked.DistinctHits,
+    "abandoned-baskets": watermarked.AbandonedBaskets,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,50 +61,94 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    report = commands.add_parser("report", help="write the session report for access-log files")
+    tables = {"help": "the folder that holds the input tables"}
+    store = {"help": "the folder of the stored tables"}
+    window = {
+        "type": _window,
+        "default": DEFAULT_WINDOW_S,
+        "help": "the session window in whole seconds (default: %(default)s)",
+    }
+
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    report = command("report", _report)
     report.add_argument("log_path", help="a plain or gzip log file, a folder of them, or a glob")
     report.add_argument("output", help="the report's folder; an earlier report in it is replaced")
-    report.add_argument(
-        "window",
-        nargs="?",
-        type=int,
-        default=DEFAULT_WINDOW_S,
-        help="the session window in whole seconds (default: %(default)s)",
-    )
+    report.add_argument("window", nargs="?", **window)
     report.add_argument(
         "--rule",
         choices=(ANCHORED, INACTIVITY),
         default=ANCHORED,
         help="count the window from a session's first hit or its latest (default: %(default)s)",
     )
-    for option, choices in CHOICES.items():
+    for option, meaning in REPORT_OPTIONS.items():
         report.add_argument(
             "--" + option.replace("_", "-"),
-            choices=list(choices),
+            choices=CHOICES[option],
             default=getattr(DEFAULT_OPTIONS, option),
-            help=f"{_OPTION_HELP[option]} (default: %(default)s)",
+            help=f"{meaning} (default: %(default)s)",
         )
-    report.set_defaults(run=_report)
 
-    run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
+    command("list", _list)
+
+    run = command("run", _run)
     run.add_argument("job", help="a name shown by the list command")
-    run.add_argument("data_dir", help="the folder that holds the tables")
+    run.add_argument("data_dir", **tables)
     run.add_argument("--output", help="a new Parquet folder for the result; otherwise it is shown")
     run.add_argument("--folder", help="where a job that stores tables or a report keeps them")
-    run.set_defaults(run=_run)
 
-    commands.add_parser("list", help="list the ready-made jobs").set_defaults(run=_list)
+    load = command("load", _load)
+    load.add_argument("data_dir", **tables)
+    load.add_argument("store", **store)
+
+    merge = command("merge", _merge)
+    merge.add_argument("table", choices=["distinct-hits", *SESSION_MERGES])
+    merge.add_argument("data_dir", **tables)
+    merge.add_argument("delivery", help="the name of the delivery's table, such as new_hits")
+    merge.add_argument("store", **store)
+    merge.add_argument("--window", **window)
+
+    roll = command("roll-over", _roll_over)
+    roll.add_argument("data_dir", **tables)
+    roll.add_argument("store", **store)
+    end = roll.add_mutually_exclusive_group(required=True)
+    end.add_argument("--until", type=dt.date.fromisoformat, help="the first UTC date to leave out")
+    end.add_argument("--close", action="store_true", help="take all hits and close every session")
+    roll.add_argument("--window", **window)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which log or feed files arrive")
+    stream.add_argument("folder", help="the folder of the job's tables and saved progress")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
 
+def _window(text: str) -> int:
+    try:
+        return SessionRule(window_s=int(text)).window_s
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected whole seconds from 0, got {text!r}") from None
+
+
 def _report(options: argparse.Namespace) -> None:
-    rule = SessionRule(options.rule, options.window)
-    definitions = ReportOptions(rule, **{option: getattr(options, option) for option in CHOICES})
-    run_report(build_session(), options.log_path, options.output, definitions).show()
+    """Write the session report for access-log files."""
+    names = ["rule", *REPORT_OPTIONS]
+    chosen = {name: getattr(options, name) for name in names}
+    run_report(build_session(), options.log_path, options.output, options.window, **chosen).show()
+
+
+def _list(options: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in catalog().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of tables."""
     job = catalog().get(options.job)
     if job is None:
         raise ValueError(f"there is no job {options.job!r}; see the list command")
@@ -90,6 +162,41 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list(options: argparse.Namespace) -> None:
-    for name, job in catalog().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+def _load(options: argparse.Namespace) -> None:
+    """Load the log deliveries that are not in the stored hit table yet."""
+    spark = build_session()
+    deliveries = read_table(spark, options.data_dir, "log_files")
+    lines = read_table(spark, options.data_dir, "access_log")
+    _tell(log_load.load_deliveries(Store(spark, options.store), deliveries, lines))
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge one delivery of collector rows into a stored table."""
+    spark = build_session()
+    store, name = Store(spark, options.store), options.delivery
+    if options.table in SESSION_MERGES:
+        hits = read_hits(spark, options.data_dir, name)
+        _tell(SESSION_MERGES[options.table](store, name, hits, options.window))
+    else:
+        _tell(distinct_hits.merge_delivery(store, name, read_feed(spark, options.data_dir, name)))
+
+
+def _roll_over(options: argparse.Namespace) -> None:
+    """Sessionize the days since the previous run, carrying open sessions over."""
+    spark = build_session()
+    hits = read_hits(spark, options.data_dir)
+    _tell(rollover.roll_over(Store(spark, options.store), hits, options.until, options.window))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job; without --every it catches up and stops."""
+    job = STREAM_JOBS[options.job](build_session(), options.folder)
+    if options.every:
+        wait_for(job.start(job.read_inbox(options.inbox), processingTime=options.every))
+    else:
+        job.catch_up(job.read_inbox(options.inbox))
+        job.result().show(truncate=False)
+
+
+def _tell(changed: bool) -> None:
+    print("committed" if changed else "nothing to do")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from footfall.functions.urls import query_parameter
+from footfall.functions.urls import page_of, query_parameter
 
 HOME_PAGE = "https://shop.example.com:443/"
 
@@ -46,6 +47,13 @@ def is_order(page: Column) -> Column:
     return page.endswith("/order/done")
 
 
+def search_term(uri: Column | str) -> Column:
+    """What a hit on the search page asked for, or null: lower case, and decoded if it can be."""
+    written = query_parameter(uri, "q")
+    term = F.lower(F.trim(F.coalesce(F.try_url_decode(written), written)))
+    return F.when(page_of(uri).endswith("/find"), term)
+
+
 def campaign_source(uri: Column | str) -> Column:
     """The campaign source that a hit arrived from, or null."""
     return query_parameter(uri, "utm_source")

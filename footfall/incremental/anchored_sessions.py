@@ -78,19 +78,6 @@ class SessionTable:
         """All stored sessions."""
         return self.store.read(self.sessions)
 
-    def changes(self, name: str) -> DataFrame:
-        """The inserts, updates and deletes that a merged delivery made."""
-        return self.store.read(CHANGES).where(F.col("delivery") == name).drop("delivery")
-
-    def merge_delivery(self, name: str, hits: DataFrame) -> bool:
-        """Merge a delivery of hits and log its changes, unless that name has been merged before."""
-        if name in self.store.deliveries:
-            return False
-        with self.store.transaction(name):
-            changes = self.add_hits(hits).changes()
-            self.store.append(CHANGES, changes.withColumn("delivery", F.lit(name)))
-        return True
-
     def add_hits(self, hits: DataFrame) -> Revision:
         """Store further hits and revise the sessions, within the caller's transaction."""
         store, stored = self.store, self.read()
@@ -130,3 +117,22 @@ class SessionTable:
     def _dated_sessions(self, hits: DataFrame) -> DataFrame:
         sessions = self._sessionize(hits, self.rule).drop("distinct_urls")
         return sessions.withColumn("session_date", utc_date("session_start"))
+
+
+def merge_delivery(
+    store: Store, name: str, hits: DataFrame, window_s: int = DEFAULT_WINDOW_S
+) -> bool:
+    """Merge a delivery of hits and log its changes, unless one of that name was merged before."""
+    store.pin(job="anchored sessions")
+    sessions = SessionTable(store, window_s)
+    if name in store.deliveries:
+        return False
+    with store.transaction(name):
+        changes = sessions.add_hits(hits).changes()
+        store.append(CHANGES, changes.withColumn("delivery", F.lit(name)))
+    return True
+
+
+def read_changes(store: Store, name: str) -> DataFrame:
+    """The inserts, updates and deletes that a merged delivery made."""
+    return store.read(CHANGES).where(F.col("delivery") == name).drop("delivery")

@@ -24,6 +24,7 @@ def merge_delivery(store: Store, name: str, feed: DataFrame) -> bool:
     Known hits gain copies and unknown ones are inserted. Only the dates that the delivery has
     hits for are read and rewritten. Incomplete rows go to the quarantine.
     """
+    store.pin(job="distinct hits")
     if name in store.deliveries:
         return False
     arrived = feed.where(is_complete()).select(

@@ -26,6 +26,7 @@ def merge_delivery(
     delivery revised and adding their replacements. ``previous_avg_s`` and ``touched`` refer to
     the latest delivery.
     """
+    store.pin(job="engaged clients")
     sessions = SessionTable(store, window_s)
     if name in store.deliveries:
         return False

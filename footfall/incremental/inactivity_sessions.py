@@ -29,7 +29,7 @@ def merge_delivery(
 ) -> bool:
     """Merge a delivery of hits, unless one of that name has been merged before."""
     rule = SessionRule(INACTIVITY, window_s)
-    store.pin(window_s=window_s)
+    store.pin(job="inactivity sessions", window_s=window_s)
     if name in store.deliveries:
         return False
     since = hits.agg(utc_date(plus_seconds(F.min("ts"), -window_s))).first()[0] or dt.date.max

@@ -31,6 +31,7 @@ def load_deliveries(store: Store, deliveries: DataFrame, lines: DataFrame) -> bo
     order they are offered. New hits are appended. Dates are rewritten only where a replaced
     delivery had hits, which the record of loaded deliveries tells without a scan of the table.
     """
+    store.pin(job="log load")
     identity = ["file_id", "file_name", "delivered_at"]
     loaded = store.read(LOADED)
     new = checkpoint(deliveries.select(*identity).join(loaded, "file_id", "anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY_S, period_number, plus_seconds, utc_date, utc_midnight
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, sessionize
-from footfall.runtime import cached
+from footfall.runtime import checkpoint
 from footfall.sources.store import Store, Table
 
 CLOSED = Table(
@@ -37,7 +37,7 @@ def roll_over(
     rule = SessionRule(window_s=window_s)
     if window_s > DAY_S:
         raise ValueError("daily runs need a window of at most one day")
-    store.pin(window_s=window_s)
+    store.pin(job="rollover", window_s=window_s)
     done_until = dt.date.fromisoformat(store.notes.get("until", dt.date.min.isoformat()))
     if (until or dt.date.max) <= done_until:
         return False
@@ -55,12 +55,13 @@ def roll_over(
     after_midnight = F.when(_day_parity("session_start") == 0, odd).otherwise(
         F.col("hit_count") - odd
     )
-    sessions = sessionize(
-        hits, rule, sums={"odd_day_hits": _day_parity("ts")}, extending=store.read(OPEN)
-    ).withColumns(
-        {"session_date": utc_date("session_start"), "hits_after_midnight": after_midnight}
+    carried = store.read(OPEN)
+    sessions = checkpoint(
+        sessionize(hits, rule, sums={"odd_day_hits": _day_parity("ts")}, extending=carried)
+        .withColumn("session_date", utc_date("session_start"))
+        .withColumn("hits_after_midnight", after_midnight)
     )
-    with cached(sessions), store.transaction():
+    with store.transaction():
         store.append(CLOSED, sessions.where(~is_open))
         store.overwrite(OPEN, sessions.where(is_open).hint("rebalance"))
         store.notes["until"] = (until or dt.date.max).isoformat()

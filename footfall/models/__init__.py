@@ -1 +1 @@
-"""Models of traffic and behaviour. Features and training run on Spark; only weights are collected."""
+"""Models of traffic and behaviour. They are trained on Spark; only weights are collected."""

@@ -14,8 +14,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.log_fields import Token, has_status_class, method_of
-from footfall.functions.times import SECOND_US, micros_between
+from footfall.functions.log_fields import Token, has_status_class
+from footfall.functions.times import MINUTE_S, SECOND_US, micros_between
 from footfall.functions.urls import page_of, section_of
 from footfall.operators.parsing import parse_hits
 from footfall.operators.ranking import with_place
@@ -26,25 +26,30 @@ from footfall.runtime import checkpoint
 # Signals of one aspect are related, so an aspect scores only the highest of its signals.
 ASPECTS = {
     "pace_score": ("fast", "regular"),
-    "pages_score": ("repetitive", "off_the_map", "write_heavy"),
+    "pages_score": ("repetitive", "sweeping", "off_the_map"),
     "errors_score": ("client_errors", "server_errors"),
 }
 SIGNALS = tuple(signal for signals in ASPECTS.values() for signal in signals)
 
-# Shares are taken as if every session had this many more ordinary hits, so that one failed hit
-# out of one does not outrank fifty out of sixty.
+# Shares are taken as if every session had this many more ordinary hits, so that three failed
+# hits out of three do not outrank fifty out of sixty.
 _ORDINARY_HITS = 5
 _LEVELS_PER_DOUBLING = 8
 _SMALLEST_LEVEL = 0.001
 
 
 def session_signals(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """One row per session with the ``SIGNALS``. None is negative, and higher is more suspect."""
+    """One row per session with the ``SIGNALS``. None is negative, and higher is more suspect.
+
+    ``fast`` is hits per second and ``regular`` how alike the pauses are. ``repetitive`` is the
+    share of hits on pages seen before, ``sweeping`` the number of further pages, and
+    ``off_the_map`` how few clients visit the same sections of the site. The error signals are
+    shares of hits that forgive one error, which any visitor may meet.
+    """
     hits = checkpoint(
         parse_hits(
             lines.select("raw_line"),
             section=section_of("uri"),
-            is_write=method_of(F.col("tokens")).isin("POST", "PUT", "PATCH", "DELETE"),
             refused=has_status_class(Token.STATUS.of(), 4),
             failed=has_status_class(Token.STATUS.of(), 5),
         )
@@ -56,19 +61,23 @@ def session_signals(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
     steps = (
         lookup(tag_sessions(hits, rule), sections, "section", salt=["client", "ts"])
         .withColumn("pause_s", F.when(pause_s > 0, pause_s))
-        .withColumn("same_page", page_of("uri") == page_of(F.lag("uri").over(in_order)))
+        .withColumn("page_no", F.dense_rank().over(in_order.orderBy(page_of("uri"))))
     )
 
-    size, pauses = F.count("*") + _ORDINARY_HITS, F.count("pause_s")
+    size, pauses, pages = F.count("*") + _ORDINARY_HITS, F.count("pause_s"), F.max("page_no")
     evenness = 1 / (1 + F.stddev_samp(F.log("pause_s")))
+
+    def beyond_the_first(error: str) -> Column:
+        return F.greatest(F.count_if(error) - 1, F.lit(0)) / size
+
     return steps.groupBy(*rule.session_key, "hit_count", "duration_us").agg(
-        (pauses / (F.col("duration_us") / SECOND_US + 60)).alias("fast"),
+        (pauses / (F.col("duration_us") / SECOND_US + MINUTE_S)).alias("fast"),
         F.coalesce(evenness * pauses / (pauses + _ORDINARY_HITS), F.lit(0.0)).alias("regular"),
-        (F.count_if("same_page") / size).alias("repetitive"),
+        ((F.count("*") - pages) / size).alias("repetitive"),
+        (pages - 1).alias("sweeping"),
         (F.sum(F.log(F.lit(widest) / F.col("audience"))) / size).alias("off_the_map"),
-        (F.count_if("is_write") / size).alias("write_heavy"),
-        (F.count_if("refused") / size).alias("client_errors"),
-        (F.count_if("failed") / size).alias("server_errors"),
+        beyond_the_first("refused").alias("client_errors"),
+        beyond_the_first("failed").alias("server_errors"),
     )
 
 

@@ -12,7 +12,6 @@ from footfall.functions.times import SECOND_US, utc_hour, utc_midnight
 from footfall.functions.urls import section_of
 from footfall.models.linear import fit_classifier
 from footfall.operators.measures import is_multi_hit
-from footfall.operators.sessions import DEFAULT_RULE, SessionRule, sessionize
 from footfall.runtime import checkpoint
 
 
@@ -26,8 +25,8 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
-def behaviour(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Per client, non-null features of what it asks for and at what pace; none is of its address."""
+def behaviour(hits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per client, non-null features of what it asks for and at what pace, never of its address."""
     requested = hits.withColumn("section", section_of("uri"))
     kinds = {f"share_of_{name or 'home'}": F.col("section") == name for name in shop.SECTIONS}
     kinds["share_with_token"] = shop.visitor_token("uri").isNotNull()
@@ -40,31 +39,27 @@ def behaviour(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
 
     seconds = F.col("duration_us") / SECOND_US
     pause = F.log1p(F.try_divide(seconds, F.col("hit_count") - 1))
-    pace = (
-        sessionize(hits, rule)
-        .groupBy("client")
-        .agg(
-            F.log(F.count("*")).alias("log_sessions"),
-            F.avg(F.log("hit_count")).alias("log_size"),
-            F.stddev_pop(F.log("hit_count")).alias("size_spread"),
-            F.avg(F.log1p(seconds)).alias("log_duration"),
-            F.avg(pause).alias("log_pause"),
-            F.stddev_pop(pause).alias("pause_spread"),
-            (F.count_if(~is_multi_hit()) / F.count("*")).alias("bounce_rate"),
-        )
+    pace = sessions.groupBy("client").agg(
+        F.log(F.count("*")).alias("log_sessions"),
+        F.avg(F.log("hit_count")).alias("log_size"),
+        F.stddev_pop(F.log("hit_count")).alias("size_spread"),
+        F.avg(F.log1p(seconds)).alias("log_duration"),
+        F.avg(pause).alias("log_pause"),
+        F.stddev_pop(pause).alias("pause_spread"),
+        (F.count_if(~is_multi_hit()) / F.count("*")).alias("bounce_rate"),
     )
     return mix.join(pace, "client").fillna(0.0)
 
 
 def score_clients(
-    hits: DataFrame, labels: DataFrame, test_from: dt.date, rule: SessionRule = DEFAULT_RULE
+    hits: DataFrame, sessions: DataFrame, labels: DataFrame, test_from: dt.date
 ) -> DataFrame:
     """Every client's ``bot_score`` from 0 to 1, with its verdict and ``label_set``.
 
     Verdicts given before ``test_from`` are ``train``. Later ones are ``test`` and are held out so
-    that the scores can be judged; clients without a verdict are ``unlabelled``.
+    that the scores can be checked; clients without a verdict are ``unlabelled``.
     """
-    features = behaviour(hits, rule)
+    features = behaviour(hits, sessions)
     label_set = (
         F.when(F.col("is_bot").isNull(), "unlabelled")
         .when(F.col("reviewed_at") < utc_midnight(test_from), "train")
@@ -75,3 +70,8 @@ def score_clients(
     training = clients.where(F.col("label_set") == "train")
     score = fit_classifier(training, features.drop("client").columns, F.col("is_bot"))
     return clients.select("client", "label_set", "is_bot", score.alias("bot_score"))
+
+
+def people(scores: DataFrame, max_score: float = 0.5) -> DataFrame:
+    """The scored clients that are people: by verdict if they have one, otherwise by score."""
+    return scores.where(~F.coalesce("is_bot", F.col("bot_score") > max_score))

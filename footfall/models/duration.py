@@ -23,19 +23,20 @@ def forecast_durations(
     The model is learned from earlier sessions. It sees a session's opening hit and the client's
     previous sessions, all of which have ended by then.
     """
+    rule = SessionRule(window_s=window_s)
     history, opening = _history_features(window_s), _opening_features()
     sessions = (
-        sessionize(hits, SessionRule(window_s=window_s))
+        sessionize(hits, rule)
         .withColumn("actual_s", F.col("duration_us") / SECOND_US)
         .withColumns(history)
         .fillna(0, subset=list(history))
     )
-    instants = hits.select("client", F.col("ts").alias("session_start"), "uri").distinct()
+    first_uris = hits.groupBy("client", "ts").agg(F.min("uri").alias("uri"))
     sessions = checkpoint(
-        sessions.join(instants, ["client", "session_start"])
+        sessions.join(first_uris.withColumnRenamed("ts", "session_start"), list(rule.session_key))
         .withColumn("section", section_of("uri"))
-        .groupBy("client", "session_start", "actual_s", *history)
-        .agg(*(F.bool_or(test).alias(name) for name, test in opening.items()))
+        .withColumns(opening)
+        .select(*rule.session_key, "actual_s", *history, *opening)
     )
     is_past = F.col("session_start") < utc_midnight(first_day)
     prediction = fit_regression(sessions.where(is_past), [*history, *opening], F.col("actual_s"))

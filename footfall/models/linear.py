@@ -15,7 +15,7 @@ _PRIOR_ROWS = 10
 
 
 def fit_regression(training: DataFrame, features: Sequence[str], target: Column) -> Column:
-    """A ridge regression's prediction. With no rows it is 0, and with one target value that value."""
+    """A ridge regression's prediction; a constant if the target never varies, 0 without rows."""
     examples = _examples(training, features, target)
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:

@@ -80,7 +80,7 @@ def _group_codes(rows: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
 
 
 def _successors(codes: np.ndarray, times: np.ndarray, slot_us: int) -> np.ndarray:
-    """For rows sorted by group and time, the first row a slot later, or else the next group's first.
+    """For rows sorted by group and time: the first row a slot later, or the next group's first.
 
     Times are replaced by their ranks, so that group and time fit into one ascending number.
     """

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import with_group_aggregate
+from footfall.operators.skew import hot_key_splits, with_group_aggregate
 from footfall.runtime import staged
 
-LINKS_PER_PIECE = 100_000
+HUB_DEGREE = 100_000
+# Only the largest hubs need splitting: any other node has under a thousandth of the links.
+_HUBS_TO_SPLIT = 1_000
 _STEPS_PER_TABLE = 10
 
 
@@ -21,47 +23,37 @@ def propagate(
     steps: int,
     send: Callable[[Column, Column], Column] = operator.mul,
     gather: Callable[[Column], Column] = F.sum,
-    links_per_piece: int = LINKS_PER_PIECE,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Pass values along weighted links ``steps`` times, all nodes at once.
 
-    ``start`` is (``node``, ``value``) and ``links`` is (``source``, ``target``, ``weight``), with
-    non-null nodes of any one type. A node's next value is ``gather`` over ``send(value, weight)``
-    of its incoming links. A node that receives nothing has no row.
+    ``start`` is (``node``, ``value``) and ``links`` is (``source``, ``target``, ``weight``). A
+    node's next value is ``gather`` over ``send(value, weight)`` of its incoming links, and a node
+    that receives nothing has no row.
 
-    Nodes travel as integers. The links of a hub are dealt into pieces of about
-    ``links_per_piece``, and only the hub's value is copied to each piece.
+    A hub, a node with more than ``hub_degree`` outgoing links, has them dealt into pieces, and
+    only its value is copied to each piece.
     """
     links = staged(links)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(1).alias("leaving")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("leaving")),
-    )
-    nodes = staged(
-        links.select(F.inline(ends))
-        .groupBy("node")
-        .agg((F.floor(F.sum("leaving") / links_per_piece) + 1).alias("pieces"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    numbered = staged(
-        links.join(nodes.toDF("source", "source_pieces", "source_id"), "source")
-        .join(nodes.withColumnRenamed("node", "target"), "target")
-        .withColumn("piece", F.pmod(F.xxhash64("id"), "source_pieces"))
-        .select("source_id", "piece", "id", "pieces", "weight")
-    )
+    degrees = links.groupBy("source").count().where(F.col("count") > hub_degree)
+    hubs = [hub for hub, _ in degrees.orderBy(F.desc("count")).take(_HUBS_TO_SPLIT)]
+    pieces = F.when(F.col("source").isin(hubs), hot_key_splits(links.sparkSession)).otherwise(1)
+    key = ["source", "piece"] if hubs else ["source"]
+    links = links.withColumn("piece", F.pmod(F.hash("target"), pieces))
 
-    values = start.join(nodes, "node")
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    values = start
     for step in range(1, steps + 1):
+        senders = values.withColumnRenamed("node", "source")
+        if hubs:
+            senders = senders.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         values = (
-            values.select(F.col("id").alias("source_id"), every_piece, "value")
-            .join(numbered, ["source_id", "piece"])
-            .groupBy("id", "pieces")
+            senders.join(links, key)
+            .groupBy(F.col("target").alias("node"))
             .agg(gather(send(F.col("value"), F.col("weight"))).alias("value"))
         )
         if step % _STEPS_PER_TABLE == 0 or step == steps:
             values = staged(values)
-    return values.select("id", "value").join(nodes, "id").select("node", "value")
+    return values
 
 
 def connected_components(links: DataFrame) -> DataFrame:

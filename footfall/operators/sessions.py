@@ -97,10 +97,10 @@ def sessionize(
     extending: DataFrame | None = None,
     splits: int | None = None,
 ) -> DataFrame:
-    """One row per session: keys, ``session_start``, ``session_end``, ``duration_us``, ``hit_count``.
+    """One row per session, with its keys, ``duration_us`` and ``hit_count``.
 
-    Start and end are the times of the first and last event. Events with a null key or time are
-    ignored; repeated events all count.
+    ``session_start`` and ``session_end`` are the times of its first and last event. Events with a
+    null key or time are ignored; repeated events all count.
 
     Args:
         sums: Further result columns, each the sum of an expression over the session's events.

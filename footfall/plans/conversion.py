@@ -1,4 +1,4 @@
-"""From visits to orders: the checkout funnel, and the campaigns that orders are credited to."""
+"""From visits to orders: the checkout funnel, site search and campaign attribution."""
 
 from __future__ import annotations
 
@@ -57,6 +57,31 @@ def funnel(
     return started.join(reaching, "session_date", "left").fillna(0)
 
 
+def search_outcomes(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """Per search term: the sessions that used it, and those that went on to an item or an order.
+
+    A term that many sessions search for and few follow up marks a gap in the catalogue.
+    """
+    page = page_of("uri")
+    last_times = {
+        "last_item": F.when(shop.is_item(page), F.col("ts")),
+        "last_order": F.when(shop.is_order(page), F.col("ts")),
+    }
+    searches = hits.withColumn("term", shop.search_term("uri")).where(F.col("term") != "")
+    return (
+        join_sessions(searches, sessionize(hits, rule, maxima=last_times), rule)
+        .groupBy("term", *rule.session_key, *last_times)
+        .agg(F.count("*").alias("searches"), F.min("ts").alias("first_search"))
+        .groupBy("term")
+        .agg(
+            F.sum("searches").alias("searches"),
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("last_item") > F.col("first_search")).alias("item_sessions"),
+            F.count_if(F.col("last_order") > F.col("first_search")).alias("order_sessions"),
+        )
+    )
+
+
 def campaign_attribution(
     hits: DataFrame, lookback_s: int = 7 * DAY_S, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:

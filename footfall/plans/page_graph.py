@@ -4,99 +4,99 @@ from __future__ import annotations
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import total
 from footfall.functions.shop import HOME_PAGE, is_order
 from footfall.operators.graphs import propagate
-from footfall.operators.skew import with_group_aggregate
 from footfall.plans.navigation import page_moves
 from footfall.runtime import staged
 
-# A node that stands for the score which every page gets alike. No page contains a '#'.
-_EVERY_PAGE = "#every page"
+# A node that stands for the score which every page gets alike.
+_EVERY_PAGE = -1
 
 
-def move_counts(tagged: DataFrame) -> DataFrame:
-    """The graph: ``moves`` per ``source`` and ``target`` page, a null target ending a session."""
-    ends = (F.col("from_page").alias("source"), F.col("to_page").alias("target"))
-    return staged(page_moves(tagged).groupBy(*ends).agg(F.count("*").alias("moves")))
+class PageGraph:
+    """The moves within the sessions of tagged hits, with pages numbered for cheap iteration.
 
-
-def page_importance(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank from a uniform start, weighted by moves. Dead ends spread their score evenly.
-
-    A score is kept in two parts: what the page received over links, and what every page gets
-    alike from random jumps and dead ends. The second part is the value of one extra node, so an
-    iteration is a single join and no total has to be collected between iterations.
+    Attributes:
+        pages: Each ``page`` with its ``node`` number, its ``hits`` and the moves ``leaving`` it.
+        links: The ``moves`` from a ``source`` to a ``target`` node, with the source's figures.
     """
-    has_link = F.col("target").isNotNull()
-    pages = moves.groupBy(F.col("source").alias("page")).agg(F.bool_or(has_link).alias("leads_on"))
-    size, dead_ends = pages.agg(F.count("*"), F.count_if(~F.col("leads_on"))).first()
-    even = 1 / max(size, 1)
-
-    followed = _as_shares(moves.where(has_link)).withColumn("weight", F.col("weight") * damping)
-    common = F.lit(_EVERY_PAGE)
-    common_followed = followed.groupBy("target").agg(F.sum("weight").alias("weight"))
-    spread = F.when(F.col("leads_on"), 1 - damping).otherwise(1.0) * even
-    common_spread = 1 - damping + damping * dead_ends * even
-    extra_node = moves.sparkSession.range(1, numPartitions=1)
-    links = (
-        followed.union(common_followed.select(common, "target", "weight"))
-        .union(pages.select("page", common, spread))
-        .union(extra_node.select(common, common, F.lit(common_spread)))
-    )
-    start = extra_node.select(common.alias("node"), F.lit(even).alias("value"))
-    values = propagate(start, links, iterations)
-    common_part = values.where(F.col("node") == common).first()["value"]
-    score = F.coalesce("value", F.lit(0.0)) + common_part
-    return _with_values(pages, values).select("page", score.alias("score"))
-
-
-def click_depth(moves: DataFrame, home: str = HOME_PAGE, max_depth: int = 10) -> DataFrame:
-    """The fewest moves from ``home`` to each page; null if that takes more than ``max_depth``."""
-    pages = _pages(moves)
-    at_home = pages.where(F.col("page") == home)
-    clicks = moves.where(F.col("source") != F.col("target"))
-    links = clicks.select("source", "target", F.lit(1).alias("weight")).union(_loops(at_home, 0))
-    depths = propagate(_start(at_home, 0), links, max_depth, send=operator.add, gather=F.min)
-    return _with_values(pages, depths).select("page", F.col("value").alias("click_depth"))
-
-
-def order_chance(moves: DataFrame, iterations: int = 15) -> DataFrame:
-    """The chance that a session on a page reaches an order within ``iterations`` more hits.
-
-    Sessions are taken as a Markov chain, in which an order and the session's end both absorb.
-    """
-    pages = _pages(moves)
-    orders = pages.where(is_order(F.col("page")))
-    onward = _as_shares(moves.where(~is_order(F.col("source")))).where(F.col("target").isNotNull())
-    backward = onward.select("target", "source", "weight").toDF(*onward.columns)
-    links = backward.union(_loops(orders, 1.0))
-    chances = propagate(_start(orders, 1.0), links, iterations)
-    # Shares that add up to 1 can exceed it by a rounding error.
-    chance = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
-    return _with_values(pages, chances).select("page", "hits", chance.alias("order_chance"))
-
 
-def _pages(moves: DataFrame) -> DataFrame:
-    return moves.groupBy(F.col("source").alias("page")).agg(F.sum("moves").alias("hits"))
-
-
-def _as_shares(moves: DataFrame) -> DataFrame:
-    """Links weighted by their share of the given moves from their source."""
-    totals = with_group_aggregate(moves, "leaving", F.sum, "moves", by=["source"], salt=["target"])
-    return totals.select("source", "target", (F.col("moves") / F.col("leaving")).alias("weight"))
+    def __init__(self, tagged: DataFrame) -> None:
+        moves = page_moves(tagged).groupBy(F.col("from_page").alias("page"), "to_page")
+        moves = staged(moves.agg(F.count("*").alias("moves")))
+        leaving = total(F.when(F.col("to_page").isNotNull(), F.col("moves")))
+        self.pages = staged(
+            moves.groupBy("page")
+            .agg(F.sum("moves").alias("hits"), leaving.alias("leaving"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        sources = self.pages.withColumnRenamed("node", "source")
+        targets = self.pages.select("page", "node").toDF("to_page", "target")
+        self.links = moves.join(sources, "page").join(targets, "to_page")
+
+    def importance(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+        """PageRank from a uniform start, weighted by moves. Dead ends spread their score evenly.
+
+        A score is kept in two parts: what the page received over links, and what every page gets
+        alike from random jumps and dead ends. The second part is the value of one extra node, so
+        an iteration is a single join and no total has to be collected between iterations.
+        """
+        spread = F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0)
+        even = 1 / max(self.pages.count(), 1)
+        common = F.lit(_EVERY_PAGE).cast("long")
+        followed = self.links.select("source", "target", damping * self._share_of("leaving"))
+        links = (
+            followed.union(self.pages.select("node", common, spread * even))
+            .toDF("source", "target", "weight")
+            .withColumn("source", F.explode(F.array("source", common)))
+            .groupBy("source", "target")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        extra_node = self.pages.sparkSession.range(1, numPartitions=1).select(common.alias("node"))
+        values = propagate(_start(extra_node, even), links, iterations)
+        common_part = values.where(F.col("node") == common).agg(total("value")).first()[0]
+        score = F.coalesce("value", F.lit(0.0)) + common_part
+        return self.pages.join(values, "node", "left").select("page", score.alias("score"))
+
+    def click_depth(self, home: str = HOME_PAGE, max_depth: int = 10) -> DataFrame:
+        """The fewest moves from ``home`` to each page; null if more than ``max_depth``."""
+        at_home = self.pages.where(F.col("page") == home)
+        clicks = self.links.select("source", "target", F.lit(1).alias("weight"))
+        links = clicks.union(_loops(at_home, 0))
+        depths = propagate(_start(at_home, 0), links, max_depth, send=operator.add, gather=F.min)
+        depth = F.col("value").alias("click_depth")
+        return self.pages.join(depths, "node", "left").select("page", depth)
+
+    def order_chance(self, iterations: int = 15) -> DataFrame:
+        """The chance that a session on a page reaches an order within ``iterations`` more hits.
+
+        Sessions are taken as a Markov chain, in which an order and the session's end both absorb.
+        Chances flow against the direction of the moves.
+        """
+        orders = self.pages.where(is_order(F.col("page")))
+        backward = (
+            self.links.where(~is_order(F.col("page")))
+            .select("target", "source", self._share_of("hits"))
+            .toDF("source", "target", "weight")
+        )
+        chances = propagate(_start(orders, 1.0), backward.union(_loops(orders, 1.0)), iterations)
+        # Shares that add up to 1 can exceed it by a rounding error.
+        chance = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)).alias("order_chance")
+        return self.pages.join(chances, "node", "left").select("page", "hits", chance)
+
+    @staticmethod
+    def _share_of(whole: str) -> Column:
+        return F.col("moves") / F.col(whole)
 
 
 def _loops(pages: DataFrame, weight: float) -> DataFrame:
     """Links from pages to themselves, by which they keep their starting value."""
-    return pages.select("page", "page", F.lit(weight))
+    return pages.select("node", "node", F.lit(weight))
 
 
 def _start(pages: DataFrame, value: float) -> DataFrame:
-    return pages.select(F.col("page").alias("node"), F.lit(value).alias("value"))
-
-
-def _with_values(pages: DataFrame, values: DataFrame) -> DataFrame:
-    return pages.join(values.withColumnRenamed("node", "page"), "page", "left")
+    return pages.select("node", F.lit(value).alias("value"))

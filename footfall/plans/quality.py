@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total
-from footfall.functions.times import HOUR_S, SECOND_US, micros_between, utc_date
+from footfall.functions.numbers import floor_quotient, total
+from footfall.functions.times import HOUR_S, MINUTE_S, SECOND_US, micros_between, utc_date
 from footfall.operators.measures import is_multi_hit, mean_seconds, summed_micros
-from footfall.operators.parsing import check_lines, is_hit, rejected_lines, triage_lines
+from footfall.operators.parsing import check_lines, is_hit, parse_hits, rejected_lines, triage_lines
+from footfall.operators.percentiles import exact_percentiles
+from footfall.operators.skew import lookup
 from footfall.runtime import checkpoint
 from footfall.sources.tables import is_complete
 
@@ -17,13 +21,13 @@ def validate_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Give every archived line a verdict, and account for the malformed ones below ``folder``.
 
     ``quarantine`` receives them unchanged, with ``line_id``, ``file_id`` and ``reason``, and
-    ``verdict_counts`` the number of lines per verdict. Both are overwritten.
+    ``verdict_counts`` the number of lines per verdict. Neither may exist yet.
     """
     checked = checkpoint(triage_lines(lines).select("line_id", "file_id", "verdict", "raw_line"))
     quarantine = rejected_lines(checked, "line_id", "file_id").hint("rebalance")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    quarantine.write.parquet(f"{folder}/quarantine")
     counts = checked.groupBy("verdict").agg(F.count("*").alias("line_count"))
-    counts.write.mode("overwrite").parquet(f"{folder}/verdict_counts")
+    counts.write.parquet(f"{folder}/verdict_counts")
     return checked.select("line_id", "verdict")
 
 
@@ -46,6 +50,21 @@ def audit_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return deliveries.select("file_id", "file_name").join(figures, "file_id", "left").fillna(0)
 
 
+def delivery_lag(
+    lines: DataFrame, deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99, 100)
+) -> DataFrame:
+    """Per balancer, the whole minutes within which ``pct`` percent of its hits were delivered.
+
+    A report that runs sooner than that after the end of its period misses the other hits.
+    """
+    arrivals = deliveries.select("file_id", "balancer", "delivered_at")
+    hits = parse_hits(lookup(lines, arrivals, "file_id", salt=["line_id"], how="inner"))
+    minutes = -floor_quotient(micros_between("delivered_at", "ts"), MINUTE_S * SECOND_US)
+    lags = hits.groupBy("balancer", minutes.alias("value")).agg(F.count("*").alias("frequency"))
+    percentiles = exact_percentiles(checkpoint(lags), ["balancer"], percents)
+    return percentiles.withColumnsRenamed({"size": "hits", "value": "lag_minutes"})
+
+
 def feed_quality(feed: DataFrame, late_after_s: int = HOUR_S) -> DataFrame:
     """Incomplete, repeated, early and late collector rows per UTC date of arrival.
 

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.log_fields import Token, as_count, as_seconds, has_status_class
+from footfall.functions.log_fields import Token, as_count, as_seconds, has_status_class, unless_dash
 from footfall.functions.numbers import total
-from footfall.functions.times import DAY_S, HOUR_S, SECOND_US, micros_between, period_start
+from footfall.functions.times import (
+    DAY_S,
+    HOUR_S,
+    SECOND_US,
+    micros_between,
+    period_start,
+    plus_seconds,
+)
 from footfall.operators.measures import mean_seconds, summed_micros
 from footfall.operators.parsing import parse_hits
 from footfall.operators.percentiles import exact_percentiles
-from footfall.operators.sessions import DEFAULT_RULE, SessionRule, sessionize
+from footfall.operators.sessions import (
+    DEFAULT_RULE,
+    INACTIVITY,
+    SessionRule,
+    join_sessions,
+    sessionize,
+)
 from footfall.runtime import checkpoint
 
 
@@ -23,7 +36,7 @@ def backend_health(lines: DataFrame) -> DataFrame:
         backend=Token.BACKEND.of(),
         hour_start=period_start("ts", HOUR_S),
         latency=as_seconds(Token.BACKEND_SECONDS.of()),
-        failed=has_status_class(Token.STATUS.of(), 5),
+        failed=_failed(),
         sent_bytes=as_count(Token.SENT_BYTES.of(), max_digits=12),
     )
     by_latency = checkpoint(
@@ -42,11 +55,53 @@ def backend_health(lines: DataFrame) -> DataFrame:
     return load.join(tail.select(*group, F.col("value").alias("p95_latency_s")), group, "left")
 
 
+def backend_incidents(
+    lines: DataFrame, period_s: int = 900, min_errors: int = 3, min_ratio: float = 3.0
+) -> DataFrame:
+    """Stretches in which one backend failed far more often than the site does, and who was hit.
+
+    A period is bad if the backend's server errors reach ``min_errors``, ``min_ratio`` times what
+    the site's overall rate predicts, and five standard deviations above that. Bad periods with at
+    most one other between them form one incident, whose figures cover its bad periods. Requests
+    that reached no backend are left out.
+    """
+    period = ["backend", "ts"]
+    requests = parse_hits(lines, backend=unless_dash(Token.BACKEND.of()), failed=_failed())
+    by_victim = checkpoint(
+        requests.where(F.col("backend").isNotNull())
+        .withColumn("ts", period_start("ts", period_s))
+        .groupBy(*period, F.when(F.col("failed"), F.col("client")).alias("victim"))
+        .agg(F.count("*").alias("hits"), F.count_if("failed").alias("server_errors"))
+    )
+    hits, errors = F.col("hits"), F.col("server_errors")
+    expected = hits * by_victim.agg(F.sum(errors) / F.sum(hits)).first()[0]
+    threshold = F.greatest(F.lit(min_errors), expected * min_ratio, expected + 5 * F.sqrt(expected))
+    bad = checkpoint(
+        by_victim.groupBy(*period)
+        .agg(F.sum(hits).alias("hits"), F.sum(errors).alias("server_errors"))
+        .where(errors >= threshold)
+    )
+    rule = SessionRule(INACTIVITY, 2 * period_s, keys=("backend",))
+    incidents = sessionize(bad, rule, sums={"hits": hits, "server_errors": errors})
+    victims = by_victim.where(errors > 0).join(bad, period, "semi").select(*period, "victim")
+    return (
+        join_sessions(victims, incidents, rule)
+        .groupBy(
+            "backend",
+            F.col("session_start").alias("incident_start"),
+            plus_seconds("session_end", period_s).alias("incident_end"),
+            hits,
+            errors,
+        )
+        .agg(F.count_distinct("victim").alias("affected_clients"))
+    )
+
+
 def error_impact(
     lines: DataFrame, rule: SessionRule = DEFAULT_RULE, return_within_s: int = DAY_S
 ) -> DataFrame:
-    """Size, duration and return rate of ``clean``, ``recovered`` and ``ended_on_error`` sessions."""
-    hits = parse_hits(lines, failed=has_status_class(Token.STATUS.of(), 5))
+    """Size, duration and return rate by outcome: ``clean``, ``recovered``, ``ended_on_error``."""
+    hits = parse_hits(lines, failed=_failed())
     sessions = sessionize(hits, rule, maxima={"last_error": F.when(F.col("failed"), F.col("ts"))})
     outcome = (
         F.when(F.col("last_error").isNull(), "clean")
@@ -65,3 +120,7 @@ def error_impact(
             (F.count_if("returned") / F.count("*")).alias("return_rate"),
         )
     )
+
+
+def _failed() -> Column:
+    return has_status_class(Token.STATUS.of(), 5)

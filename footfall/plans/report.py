@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +24,9 @@ from footfall.operators import measures
 from footfall.operators.parsing import parse_hits
 from footfall.operators.ranking import with_place
 from footfall.operators.sessions import (
+    ANCHORED,
     DEFAULT_RULE,
     DEFAULT_WINDOW_S,
-    INACTIVITY,
     SessionRule,
     sessionize,
 )
@@ -54,6 +53,9 @@ CHOICES = {
     "engagement": {"mean": "avg_duration_s", "longest": "longest_duration_s"},
 }
 
+# The definitions usual in web analytics, where they go with inactivity sessions.
+CONVENTIONAL = {"average_per": "session", "unique_urls": "distinct", "engagement": "longest"}
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -77,11 +79,6 @@ class ReportOptions:
             if getattr(self, option) not in choices:
                 raise ValueError(f"{option} must be one of: {', '.join(choices)}")
 
-    @classmethod
-    def conventional(cls, window_s: int = DEFAULT_WINDOW_S) -> ReportOptions:
-        """The definitions usual in web analytics, which differ from the defaults in all four."""
-        return cls(SessionRule(INACTIVITY, window_s), "session", "distinct", "longest")
-
     def column(self, option: str) -> Column:
         """The column selected by the choice made for ``option``."""
         return F.col(CHOICES[option][getattr(self, option)])
@@ -143,12 +140,19 @@ class Report:
 
 
 def run_report(
-    spark: SparkSession, log_path: str, folder: str, options: ReportOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    log_path: str,
+    folder: str,
+    window_s: int = DEFAULT_WINDOW_S,
+    rule: str = ANCHORED,
+    **definitions: str,
 ) -> Report:
     """Write the whole report for the log files at ``log_path``, replacing an earlier one.
 
-    A missing log is refused before any output is touched.
+    ``definitions`` are the further attributes of :class:`ReportOptions`. A missing log or a
+    senseless option is refused before any output is touched.
     """
+    options = ReportOptions(SessionRule(rule, window_s), **definitions)
     return write_report(read_log(spark, log_path), folder, options)
 
 
@@ -185,29 +189,21 @@ def report_steps(
     def save_record() -> None:
         files.write_text(spark, f"{folder}/{RUN_RECORD}", json.dumps(record, default=int) + "\n")
 
-    with ExitStack() as caches:
-        hits = parse_hits(lines.select("raw_line"))
-        if UNIQUE_URL in outputs:
-            sessions = measures.sessions_with_urls(caches.enter_context(cached(hits)), options.rule)
+    sessions = _sessions_for(outputs, parse_hits(lines.select("raw_line")), options.rule)
+    save_record()
+    for output in outputs:
+        path = f"{folder}/{output}"
+        if output == SESSIONIZED_COUNTS:
+            session_counts(sessions).write.mode("overwrite").parquet(path)
+        elif output == ENGAGED_CLIENTS:
+            engagement_ranking(sessions, options).write.mode("overwrite").parquet(path)
         else:
-            sessions = sessionize(hits, options.rule)
-        if len(outputs) > 1:
-            sessions = caches.enter_context(cached(sessions))
-
+            record["totals"] = record["totals"] or summary(sessions, options).first().asDict()
+            line = record["totals"]["duration_line" if output == AVG_DURATION else "url_line"]
+            files.write_text(spark, path, line + "\n")
+        record["outputs"].append(output)
         save_record()
-        for output in outputs:
-            path = f"{folder}/{output}"
-            if output == SESSIONIZED_COUNTS:
-                session_counts(sessions).write.mode("overwrite").parquet(path)
-            elif output == ENGAGED_CLIENTS:
-                engagement_ranking(sessions, options).write.mode("overwrite").parquet(path)
-            else:
-                record["totals"] = record["totals"] or summary(sessions, options).first().asDict()
-                line = record["totals"]["duration_line" if output == AVG_DURATION else "url_line"]
-                files.write_text(spark, path, line + "\n")
-            record["outputs"].append(output)
-            save_record()
-            yield output
+        yield output
 
 
 def session_counts(sessions: DataFrame) -> DataFrame:
@@ -250,6 +246,15 @@ def balancer_summaries(
     return _with_summary_lines(totals, options).select("balancer", "duration_line", "url_line")
 
 
+def _sessions_for(outputs: Sequence[str], hits: DataFrame, rule: SessionRule) -> DataFrame:
+    """Sessions with URL counts only if an output needs them, and kept only if several do."""
+    if UNIQUE_URL in outputs:
+        with cached(hits):
+            return checkpoint(measures.sessions_with_urls(hits, rule))
+    sessions = sessionize(hits, rule)
+    return checkpoint(sessions) if len(outputs) > 1 else sessions
+
+
 def _with_summary_lines(totals: DataFrame, options: ReportOptions) -> DataFrame:
     duration, divisor = F.col("total_duration_us"), options.column("average_per")
     added = {

@@ -32,7 +32,7 @@ def daily_sketches(hits: DataFrame) -> DataFrame:
 
 
 def active_clients(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct clients and URLs per date, and clients over trailing ``days``, from sketches alone."""
+    """Distinct clients and URLs per date, and clients of the last ``days``, from the sketches."""
     counted_on = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     trailing = (
         sketches.withColumn("days_later", counted_on)
@@ -48,7 +48,9 @@ def active_clients(sketches: DataFrame, days: int = 7) -> DataFrame:
     return daily.join(trailing, "hit_date")
 
 
-def session_quantiles(sessions: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
+def session_quantiles(
+    sessions: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS
+) -> DataFrame:
     """Estimated quantiles of multi-hit duration, size and once-only URLs; each is a real value."""
     measured = F.create_map(
         F.lit("duration_us"),

@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.measures import sessions_with_urls
 from footfall.operators.sessions import sessionize, tag_sessions
-from footfall.plans import (
-    conversion,
-    identity,
-    navigation,
-    page_graph,
-    quality,
-    sketches,
-    traffic,
-    tuning,
-)
+from footfall.plans import conversion, identity, navigation, quality, sketches, traffic, tuning
+from footfall.plans.page_graph import PageGraph
 from footfall.runtime import scratch_folder
 from footfall.sources.tables import read_hits, read_table
 
@@ -97,17 +89,17 @@ def item_covisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every page over the moves that sessions make."""
-    return page_graph.page_importance(page_graph.move_counts(_tagged(spark, data_dir)))
+    return PageGraph(_tagged(spark, data_dir)).importance()
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observed moves, up to ten, separate each page from the home page."""
-    return page_graph.click_depth(page_graph.move_counts(_tagged(spark, data_dir)))
+    return PageGraph(_tagged(spark, data_dir)).click_depth()
 
 
 def page_order_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a session on each page goes on to an order."""
-    return page_graph.order_chance(page_graph.move_counts(_tagged(spark, data_dir)))
+    return PageGraph(_tagged(spark, data_dir)).order_chance()
 
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +107,11 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.funnel(read_hits(spark, data_dir))
 
 
+def site_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each search term leads on to an item and to an order in the same session."""
+    return conversion.search_outcomes(read_hits(spark, data_dir))
+
+
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering sessions credited to the campaign source that their client last arrived from."""
     return conversion.campaign_attribution(read_hits(spark, data_dir))
@@ -130,7 +127,7 @@ def approx_active_clients(
 ) -> DataFrame:
     """Daily and weekly distinct clients and daily distinct URLs, from stored daily sketches."""
     path = f"{folder or scratch_folder(spark, 'sketches')}/daily_sketches"
-    sketches.daily_sketches(read_hits(spark, data_dir)).write.mode("overwrite").parquet(path)
+    sketches.daily_sketches(read_hits(spark, data_dir)).write.parquet(path)
     return sketches.active_clients(spark.read.parquet(path))
 
 

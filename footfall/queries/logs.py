@@ -8,11 +8,16 @@ from footfall.models import anomalies
 from footfall.operators import parsing
 from footfall.plans import identity, quality, reliability
 from footfall.runtime import scratch_folder
-from footfall.sources.archive import read_named_lines
-from footfall.sources.log_files import read_deliveries, write_deliveries
+from footfall.sources.archive import read_named_lines, restore_log
+from footfall.sources.log_files import read_deliveries, read_log, write_deliveries
 from footfall.sources.tables import read_table
 
 
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the log as scanned from plain and gzip files, malformed ones included."""
+    return read_log(spark, restore_log(spark, data_dir))
+
+
 def parse_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client, time and URI of every well-formed line."""
     return parsing.parse_hits(_lines(spark, data_dir).drop("file_id"))
@@ -37,6 +42,11 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_deliveries(read_deliveries(spark, restored), deliveries)
 
 
+def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each balancer's hits take to be delivered, which tells when to run a report."""
+    return quality.delivery_lag(_lines(spark, data_dir), read_table(spark, data_dir, "log_files"))
+
+
 def agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by address and user agent, to tell apart people who share an address."""
     return identity.agent_sessions(_lines(spark, data_dir))
@@ -47,6 +57,11 @@ def backend_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.backend_health(_lines(spark, data_dir))
 
 
+def backend_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which one backend failed unusually often, with the clients that it failed."""
+    return reliability.backend_incidents(_lines(spark, data_dir))
+
+
 def session_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that met server errors beside clean ones: size, duration and return rate."""
     return reliability.error_impact(_lines(spark, data_dir))

@@ -1,20 +1,23 @@
-"""Stored tables built run by run. Given the same ``folder`` again, a job resumes or does nothing."""
+"""Stored tables built run by run. Given the same ``folder`` again, a job does what is left."""
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_date
 from footfall.incremental import (
+    anchored_sessions,
     distinct_hits,
     engaged_clients,
     inactivity_sessions,
     log_load,
     rollover,
 )
-from footfall.incremental.anchored_sessions import SessionTable
-from footfall.operators.instalments import cut_points, instalments
+from footfall.operators.instalments import cut_points
 from footfall.runtime import scratch_folder
 from footfall.sources.store import Store
 from footfall.sources.tables import read_hits, read_table
@@ -27,61 +30,64 @@ OFFERED_DELIVERIES = ("page_hits", "new_hits", "new_hits")
 
 def hit_table_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load log deliveries into a dated hit table in three runs, replacing redelivered files."""
-    store = _store(spark, folder)
+    open_store = _opener(spark, folder)
     lines = read_table(spark, data_dir, "access_log")
     deliveries = read_table(spark, data_dir, "log_files")
-    for arrived in instalments(deliveries, F.unix_micros("delivered_at"), RUNS):
-        log_load.load_deliveries(store, arrived, lines)
+    arrival = F.unix_micros("delivered_at")
+    listings = [deliveries.where(arrival <= now) for now in cut_points(deliveries, arrival, RUNS)]
+    for delivered_so_far in [*listings, deliveries]:
+        log_load.load_deliveries(open_store(), delivered_so_far, lines)
     columns = ["line_id", "file_name", "hit_date", "client", "ts", "uri"]
-    return store.read(log_load.HITS).select(*columns)
+    return open_store().read(log_load.HITS).select(*columns)
 
 
 def hit_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the next delivery into a stored table of distinct hits."""
-    store = _store(spark, folder)
+    open_store = _opener(spark, folder)
     for name in OFFERED_DELIVERIES:
-        distinct_hits.merge_delivery(store, name, read_table(spark, data_dir, name))
-    return store.read(distinct_hits.HITS).drop("hit_date")
+        distinct_hits.merge_delivery(open_store(), name, read_table(spark, data_dir, name))
+    return open_store().read(distinct_hits.HITS).drop("hit_date")
 
 
 def session_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the next delivery into stored sessions; returns the inserts, updates and deletes."""
-    table = SessionTable(_store(spark, folder))
+    open_store = _opener(spark, folder)
     for name in OFFERED_DELIVERIES:
-        table.merge_delivery(name, read_hits(spark, data_dir, name))
-    return table.changes("new_hits")
+        anchored_sessions.merge_delivery(open_store(), name, read_hits(spark, data_dir, name))
+    return anchored_sessions.read_changes(open_store(), "new_hits")
 
 
 def inactivity_session_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Merge the next delivery into stored inactivity sessions, extending and bridging them."""
-    store = _store(spark, folder)
+    open_store = _opener(spark, folder)
     for name in OFFERED_DELIVERIES:
-        inactivity_sessions.merge_delivery(store, name, read_hits(spark, data_dir, name))
-    return inactivity_sessions.read_sessions(store)
+        inactivity_sessions.merge_delivery(open_store(), name, read_hits(spark, data_dir, name))
+    return inactivity_sessions.read_sessions(open_store())
 
 
 def engaged_clients_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Update the stored engagement table for the clients that the next delivery touches."""
-    store = _store(spark, folder)
+    open_store = _opener(spark, folder)
     for name in OFFERED_DELIVERIES:
-        engaged_clients.merge_delivery(store, name, read_hits(spark, data_dir, name))
-    return store.read(engaged_clients.CLIENTS)
+        engaged_clients.merge_delivery(open_store(), name, read_hits(spark, data_dir, name))
+    return open_store().read(engaged_clients.CLIENTS)
 
 
 def daily_session_rollover(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Sessionize in three runs of whole days, carrying open sessions across midnight."""
-    store, hits = _store(spark, folder), read_hits(spark, data_dir)
+    open_store, hits = _opener(spark, folder), read_hits(spark, data_dir)
     dates = hits.select(utc_date("ts").alias("date")).distinct()
     for until in [*cut_points(dates, F.col("date"), RUNS), None]:
-        rollover.roll_over(store, hits, until)
-    return store.read(rollover.CLOSED)
+        rollover.roll_over(open_store(), hits, until)
+    return open_store().read(rollover.CLOSED)
 
 
-def _store(spark: SparkSession, folder: str | None) -> Store:
-    return Store(spark, folder or scratch_folder(spark, "store"))
+def _opener(spark: SparkSession, folder: str | None) -> Callable[[], Store]:
+    """Each run opens the store afresh, and so knows only what earlier runs have committed."""
+    return functools.partial(Store, spark, folder or scratch_folder(spark, "store"))

@@ -1,4 +1,4 @@
-"""Models of the collector's hits. Predictions come with held-out truth to judge them by."""
+"""Models of the collector's hits. Predictions come with held-out truth to check them by."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import bots, duration, gap_mixture, load, next_page, segments, unique_urls
-from footfall.operators.measures import sessions_with_urls
-from footfall.operators.sessions import tag_sessions
+from footfall.operators.measures import client_tally, sessions_with_urls
+from footfall.operators.sessions import sessionize, tag_sessions
+from footfall.plans.engagement import top_clients
+from footfall.runtime import checkpoint
 from footfall.sources.tables import read_hits, read_table
 
 # The default split: traffic and labels from these UTC dates on are held out.
@@ -50,8 +52,17 @@ def bot_classifier(
     spark: SparkSession, data_dir: str, held_out_from: dt.date = LABELS_HELD_OUT_FROM
 ) -> DataFrame:
     """Every client scored as program or person from its behaviour."""
-    labels = read_table(spark, data_dir, "client_labels")
-    return bots.score_clients(read_hits(spark, data_dir), labels, held_out_from)
+    hits, labels = read_hits(spark, data_dir), read_table(spark, data_dir, "client_labels")
+    return bots.score_clients(hits, sessionize(hits), labels, held_out_from)
+
+
+def human_engaged_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most engaged clients once known and likely programs are left out."""
+    hits, labels = read_hits(spark, data_dir), read_table(spark, data_dir, "client_labels")
+    sessions = checkpoint(sessionize(hits))
+    people = bots.people(bots.score_clients(hits, sessions, labels, test_from=dt.date.max))
+    leaders = top_clients(client_tally(sessions).join(people, "client"))
+    return leaders.select("place", "client", "session_count", "avg_duration_s", "bot_score")
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import SECOND_US
 from footfall.operators.parsing import parse_hits
-from footfall.operators.sessions import SessionRule, sessionize
+from footfall.operators.sessions import DEFAULT_WINDOW_S, INACTIVITY, SessionRule, sessionize
 from footfall.plans import report
 from footfall.plans.report import (
     AVG_DURATION,
@@ -20,15 +20,17 @@ from footfall.plans.report import (
     ReportOptions,
 )
 from footfall.runtime import scratch_folder
-from footfall.sources.archive import read_named_lines
-from footfall.sources.log_files import read_log, write_log
+from footfall.sources.archive import restore_log
+from footfall.sources.log_files import read_log
 from footfall.sources.tables import read_table
 
 
-def session_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def session_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, window_s: int = DEFAULT_WINDOW_S
+) -> DataFrame:
     """The whole report, from plain and gzip log files; returns its four outputs as read back."""
     folder = folder or scratch_folder(spark, "report")
-    written = report.run_report(spark, _restore_log(spark, data_dir), folder)
+    written = report.run_report(spark, restore_log(spark, data_dir), folder, window_s)
     written.show()
     columns = ["result_name", "client", "hit_count", "avg_duration_s", "summary_line"]
     return written.stacked().select(*columns)
@@ -37,24 +39,28 @@ def session_report(spark: SparkSession, data_dir: str, folder: str | None = None
 def session_report_rerun(
     spark: SparkSession, data_dir: str, folder: str | None = None, window_s: int = 1_800
 ) -> DataFrame:
-    """Stop a report after its first output and rerun it with another window; returns its figures."""
+    """The figures of a report rerun with another window over the outputs of a stopped one."""
     options = ReportOptions(SessionRule(window_s=window_s))
     folder = folder or scratch_folder(spark, "report")
-    log_path = _restore_log(spark, data_dir)
+    log_path = restore_log(spark, data_dir)
     with closing(report.report_steps(read_log(spark, log_path), folder)) as first_run:
         next(first_run)
-    figures = report.run_report(spark, log_path, folder, options).figures()
+    figures = report.write_report(read_log(spark, log_path), folder, options).figures()
     names = {"seconds": "seconds_per_hit", "unique_urls": "once_only_urls"}
     return figures.withColumnsRenamed(names)
 
 
 def inactivity_session_report(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    window_s: int = DEFAULT_WINDOW_S,
+    rule: str = INACTIVITY,
 ) -> DataFrame:
     """The report with inactivity sessions, time per session, distinct URLs and longest sessions."""
+    options = ReportOptions(SessionRule(rule, window_s), **report.CONVENTIONAL)
     lines = read_table(spark, data_dir, "access_log")
-    folder = folder or scratch_folder(spark, "report")
-    written = report.write_report(lines, folder, ReportOptions.conventional())
+    written = report.write_report(lines, folder or scratch_folder(spark, "report"), options)
     totals, output = written.record()["totals"], F.col("result_name")
     amount = (
         F.when(output == "AvgDuration", totals["seconds"])
@@ -113,12 +119,6 @@ def balancer_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.balancer_summaries(lines, read_table(spark, data_dir, "log_files"))
 
 
-def _restore_log(spark: SparkSession, data_dir: str) -> str:
-    log_path = scratch_folder(spark, "log")
-    write_log(read_named_lines(spark, data_dir), log_path)
-    return log_path
-
-
 def _write_one(spark: SparkSession, data_dir: str, folder: str | None, output: str) -> Report:
     lines = read_table(spark, data_dir, "access_log")
     return report.write_report(lines, folder or scratch_folder(spark, "report"), outputs=[output])

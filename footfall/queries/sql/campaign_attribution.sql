@@ -1,7 +1,10 @@
 WITH hits AS (@feed_hits),
 tagged AS (@anchored_hits),
 ordering AS (
-    SELECT client, min(t) AS ordered FROM tagged WHERE ends_with(page, '/order/done') GROUP BY client, s
+    SELECT client, min(t) AS ordered
+    FROM tagged
+    WHERE ends_with(page, '/order/done')
+    GROUP BY client, s
 ),
 arrivals AS (
     SELECT client, t, regexp_extract(uri, '[?&]utm_source=([^&#]*)', 1) AS source

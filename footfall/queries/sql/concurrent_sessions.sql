@@ -7,7 +7,9 @@ open_in AS (
     ) AS minute_start
     FROM sessions
 ),
-moments AS (SELECT DISTINCT minute_start, greatest(minute_start, session_start) AS moment FROM open_in),
+moments AS (
+    SELECT DISTINCT minute_start, greatest(minute_start, session_start) AS moment FROM open_in
+),
 crowds AS (
     SELECT minute_start, count(*) AS crowd
     FROM moments JOIN open_in USING (minute_start)

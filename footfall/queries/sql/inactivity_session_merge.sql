@@ -9,6 +9,7 @@ SELECT
     client, make_timestamp(s) AS session_start, make_timestamp(e) AS session_end,
     hit_count, added_hits,
     (
-        SELECT count(*) FROM earlier x WHERE x.client = later.client AND x.s BETWEEN later.s AND later.e
+        SELECT count(*) FROM earlier x
+        WHERE x.client = later.client AND x.s BETWEEN later.s AND later.e
     ) AS stored_sessions
 FROM later

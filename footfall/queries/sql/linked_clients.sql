@@ -18,4 +18,5 @@ pooled AS (
     FROM (@anchored_hits)
     GROUP BY group_client
 )
-SELECT client, group_client, group_size, group_sessions FROM members JOIN pooled USING (group_client)
+SELECT client, group_client, group_size, group_sessions
+FROM members JOIN pooled USING (group_client)

@@ -8,7 +8,7 @@ chances (step, page, hits, chance) AS (
         here.step + 1,
         here.page,
         count(*),
-        CASE WHEN ends_with(here.page, '/order/done') THEN 1 ELSE avg(coalesce(onward.chance, 0)) END
+        if(ends_with(here.page, '/order/done'), 1, avg(coalesce(onward.chance, 0)))
     FROM chances here
     JOIN moves ON moves.page = here.page
     LEFT JOIN chances onward ON onward.page = moves.next_page

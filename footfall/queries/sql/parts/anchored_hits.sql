@@ -7,6 +7,7 @@ successors AS MATERIALIZED (
 anchors (visitor, s) AS (
     SELECT visitor, min(t) FROM instants GROUP BY visitor
     UNION ALL
-    SELECT a.visitor, n.next_t FROM anchors a JOIN successors n ON n.visitor = a.visitor AND n.t = a.s
+    SELECT a.visitor, n.next_t
+    FROM anchors a JOIN successors n ON n.visitor = a.visitor AND n.t = a.s
 )
 SELECT h.*, a.s FROM hits h ASOF JOIN anchors a ON h.visitor = a.visitor AND h.t >= a.s

@@ -1,6 +1,8 @@
 -- Every archived line with its tokens (numbered from 1), its time in microseconds and a verdict.
 WITH split AS (
-    SELECT *, regexp_split_to_array(regexp_replace(raw_line, '[ \t-\r]+$', ''), '[ \t-\r]+') AS tokens
+    SELECT
+        *,
+        regexp_split_to_array(regexp_replace(raw_line, '[ \t-\r]+$', ''), '[ \t-\r]+') AS tokens
     FROM access_log
 ),
 timed AS (

@@ -1,6 +1,9 @@
 WITH windows AS (SELECT unnest([0, 60, 300, 900, 1800, 3600, 86400]) AS window_s),
 hits AS (
-    SELECT client, t, uri, window_s || ' ' || client AS visitor, window_s * 1000000::BIGINT AS window_us
+    SELECT
+        client, t, uri,
+        window_s || ' ' || client AS visitor,
+        window_s * 1000000::BIGINT AS window_us
     FROM (@feed_hits), windows
 ),
 tagged AS (@anchored_hits),

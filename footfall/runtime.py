@@ -38,14 +38,16 @@ def build_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ import copy
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -108,6 +109,16 @@ class Store:
         keep = [folder for folder in self.folders(table) if _date_of(folder) not in dates]
         return self._write(table, rows, keep)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite each date that appends have scattered, or an undivided table, as one folder."""
+        rows = self.read(table)
+        if table.divided_by:
+            pieces = Counter(map(_date_of, self.folders(table)))
+            dates = [date for date, count in pieces.items() if count > 1]
+            self.replace_dates(table, dates, rows.where(F.col(table.divided_by).isin(dates)))
+        else:
+            self.overwrite(table, rows.hint("rebalance"))
+
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
         write = f"write_id=w{uuid.uuid4().hex}"
         fields = StructType.fromDDL(table.schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources import files
+
 HIT_FEED_SCHEMA = "client string, ts timestamp, uri string, received_at timestamp"
 
 SCHEMAS = {
@@ -19,7 +21,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _read(spark, data_dir, name, SCHEMAS[name])
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str = "page_hits") -> DataFrame:
+    """All rows of a collector delivery of any name."""
+    return _read(spark, data_dir, name, HIT_FEED_SCHEMA)
 
 
 def is_complete() -> Column:
@@ -28,5 +35,12 @@ def is_complete() -> Column:
 
 
 def read_hits(spark: SparkSession, data_dir: str, name: str = "page_hits") -> DataFrame:
-    """The complete rows of a collector table, as hits: ``client``, ``ts`` and ``uri``."""
-    return read_table(spark, data_dir, name).where(is_complete()).select("client", "ts", "uri")
+    """The complete rows of a collector delivery, as hits: ``client``, ``ts`` and ``uri``."""
+    return read_feed(spark, data_dir, name).where(is_complete()).select("client", "ts", "uri")
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no table found at {path!r}")
+    return spark.read.schema(schema).parquet(path)

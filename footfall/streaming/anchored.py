@@ -11,7 +11,7 @@ from footfall.functions.times import SECOND_US
 from footfall.operators.measures import add_tallies, client_tally, count_urls
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
 from footfall.plans.engagement import top_clients
-from footfall.runtime import cached
+from footfall.runtime import checkpoint
 from footfall.sources.store import Store, Table
 from footfall.streaming.feed import DEFAULT_TOLERANCE_S, SET_ASIDE_SCHEMA, set_aside_reason
 from footfall.streaming.jobs import StoreJob
@@ -66,11 +66,11 @@ class AnchoredJob(StoreJob):
         horizon_us = F.lit(store.notes["horizon_us"]).cast("long")
         unsettled_from = F.timestamp_micros(horizon_us - self.rule.window_us)
         hits = store.read(PENDING).select(*arrived.columns).union(arrived)
-        with cached(sessionize(hits, self.rule)) as sessions:
-            is_open = F.col("session_start") >= unsettled_from
-            recent = hits.where(F.col("ts") >= unsettled_from)
-            store.overwrite(PENDING, join_sessions(recent, sessions.where(is_open), self.rule))
-            self.publish(store, hits, sessions.where(~is_open), sessions.where(is_open))
+        sessions = checkpoint(sessionize(hits, self.rule))
+        is_open = F.col("session_start") >= unsettled_from
+        recent = hits.where(F.col("ts") >= unsettled_from)
+        store.overwrite(PENDING, join_sessions(recent, sessions.where(is_open), self.rule))
+        self.publish(store, hits, sessions.where(~is_open), sessions.where(is_open))
 
     def _admit(self, store: Store, batch: DataFrame) -> DataFrame:
         """Set aside unusable rows, advance the horizon and return the batch's hits."""

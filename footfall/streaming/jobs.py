@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources.store import Store
+from footfall.streaming.feed import stream_feed
 
 
 class StreamJob(ABC):
@@ -28,6 +30,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's output would be if the stream ended now."""
 
+    def read_inbox(self, inbox: str) -> DataFrame:
+        """The files that arrive in a folder as the stream that the job expects: the hit feed."""
+        return stream_feed(self.spark, inbox)
+
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
         return [
@@ -60,17 +66,18 @@ class StoreJob(StreamJob):
         return Store(self.spark, self.folder)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"tables": stream.writeStream.foreachBatch(self._apply_once)}
+        apply_once = functools.partial(self._apply_once, self.store())
+        return {"tables": stream.writeStream.foreachBatch(apply_once)}
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply_once(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         # Spark offers a batch again if it stopped between the store's commit and its own.
-        store = Store(batch.sparkSession, self.folder)
         last = store.notes.get("batch_id", -1)
         if batch_id == last:
             return
         if batch_id != last + 1:
             raise RuntimeError(f"{self.folder} holds batch {last} but was offered {batch_id}")
         with store.transaction():
+            store.pin(job=type(self).__name__)
             self.apply(store, batch)
             store.notes["batch_id"] = batch_id
 

@@ -12,6 +12,7 @@ from footfall.operators.measures import mean_seconds, session_totals
 from footfall.operators.parsing import is_hit, parse_hits, rejected_lines, triage_lines
 from footfall.operators.sessions import DEFAULT_WINDOW_S
 from footfall.runtime import cached
+from footfall.sources.log_files import stream_log
 from footfall.sources.store import Store, Table
 from footfall.streaming.jobs import StoreJob
 
@@ -24,7 +25,14 @@ FIGURES = Table(
 )
 
 
-class LogIngest(StoreJob):
+class LogJob(StoreJob):
+    """A job whose stream is lines of text."""
+
+    def read_inbox(self, inbox: str) -> DataFrame:
+        return stream_log(self.spark, inbox)
+
+
+class LogIngest(LogJob):
     """Parses arriving lines into a dated hit table and a quarantine, which commit together."""
 
     def apply(self, store: Store, batch: DataFrame) -> None:
@@ -40,7 +48,7 @@ class LogIngest(StoreJob):
         return self.store().read(HITS)
 
 
-class LiveReport(StoreJob):
+class LiveReport(LogJob):
     """Keeps the session report's overall figures current, correcting them for late lines.
 
     The totals are additive: each batch takes out the sessions that it revised and adds their

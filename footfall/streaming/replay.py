@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.instalments import instalments
-from footfall.sources.log_files import stream_log, write_log
-from footfall.streaming.feed import stream_feed
+from footfall.sources.log_files import write_log
 from footfall.streaming.jobs import StreamJob
 
 
@@ -20,11 +19,11 @@ def replay_feed(job: StreamJob, feed: DataFrame, inbox: str, batches: int = 3) -
     """Feed archived collector rows to ``job`` in order of arrival."""
     for rows in instalments(feed, F.unix_micros("received_at"), batches):
         rows.write.mode("append").parquet(inbox)
-        job.catch_up(stream_feed(job.spark, inbox))
+        job.catch_up(job.read_inbox(inbox))
 
 
 def replay_log(job: StreamJob, lines: DataFrame, inbox: str, batches: int = 3) -> None:
     """Feed archived log lines to ``job`` in order of ``line_id``, as plain and gzip files."""
     for rows in instalments(lines, F.col("line_id"), batches):
         write_log(rows, inbox)
-        job.catch_up(stream_log(job.spark, inbox))
+        job.catch_up(job.read_inbox(inbox))

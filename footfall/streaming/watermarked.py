@@ -17,7 +17,8 @@ from footfall.functions.shop import is_basket, is_order
 from footfall.functions.times import plus_seconds
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import DEFAULT_WINDOW_S
-from footfall.runtime import empty_table, session_setting
+from footfall.operators.skew import hot_key_splits
+from footfall.runtime import empty_table, session_settings
 from footfall.sources import files
 from footfall.streaming.feed import (
     CLOCK_LEAD_S,
@@ -28,6 +29,7 @@ from footfall.streaming.feed import (
 )
 from footfall.streaming.jobs import StreamJob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
@@ -46,6 +48,14 @@ class WatermarkedJob(StreamJob):
     def transform(self, hits: DataFrame) -> DataFrame:
         """The output's rows, from a watermarked stream of hits."""
 
+    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        # Every state partition saves files in every batch, and Spark never coalesces them, so
+        # their number follows the size of the cluster.
+        spark = stream.sparkSession
+        partitions = min(int(spark.conf.get(_PARTITIONS)), hot_key_splits(spark))
+        with session_settings(spark, {_PARTITIONS: partitions, _MERGE_BEFORE_SHUFFLE: True}):
+            return super().start(stream, **trigger)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         unusable = stream.withColumn("reason", set_aside_reason(self.tolerance_s))
         tables = {
@@ -153,10 +163,6 @@ class SessionWindowJob(WatermarkedJob):
         """How long each hit keeps its session open. Spark leaves out hits with no gap at all."""
         return F.lit(f"{self.window_s} seconds")
 
-    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        with session_setting(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            return super().start(stream, **trigger)
-
     def transform(self, hits: DataFrame) -> DataFrame:
         measures = (value.alias(name) for name, value in self.measures().items())
         sessions = hits.groupBy(F.session_window("clock", self.gap()), "client").agg(*measures)

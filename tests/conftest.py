@@ -56,5 +56,5 @@ def small_tables(request, sample_data, empty_tables, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def large_tables(request, sample_data) -> str:
-    """Enough traffic to judge models and estimates on."""
+    """Enough traffic to test models and estimates on."""
     return request.config.getoption("--tables") or str(sample_data / "sf0.1")

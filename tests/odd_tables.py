@@ -112,8 +112,9 @@ def _feed_rows(chance: random.Random, count: int) -> list[tuple]:
             made.append((client, at(known_time), uri, at(time + chance.choice(LAGS))))
     chain = chance.sample(range(200), 20)
     for no, address in enumerate(chain):
+        time = at(100 * no)
         for token in (no, no + 1):
-            made.append((f"198.18.0.{address}", at(100 * no), f"{SHOP}/?vid=c{token}", at(100 * no)))
+            made.append((f"198.18.0.{address}", time, f"{SHOP}/?vid=c{token}", time))
     return made
 
 
@@ -139,5 +140,6 @@ def _event_rows(chance: random.Random, count: int) -> list[tuple]:
     for _ in range(count):
         time = 9 * DAY + 9_000 + chance.randint(-6, 6) * DAY / 2 + chance.choice([0, 0, 1e-6])
         zoneless = chance.choice([at(time).replace(tzinfo=None)] * 9 + [None])
-        made.append((0, zoneless, chance.choice([-1, -2, -3, None]), chance.choice([*"abcA", None])))
+        user = chance.choice([-1, -2, -3, None])
+        made.append((0, zoneless, user, chance.choice([*"abcA", None])))
     return made

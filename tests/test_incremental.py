@@ -3,6 +3,7 @@
 import pytest
 
 from footfall.incremental import (
+    anchored_sessions,
     distinct_hits,
     engaged_clients,
     inactivity_sessions,
@@ -38,6 +39,19 @@ def test_a_stopped_transaction_is_invisible_and_its_folders_are_reported(spark,
     assert [folder[-15:] for folder in store.unused_folders(NUMBERS)] == ["date=2024-03-02"]
 
 
+def test_compaction_keeps_the_rows_and_rewrites_only_scattered_dates(spark, reopen):
+    store = reopen()
+    with store.transaction():
+        store.append(NUMBERS, table(spark, NUMBERS.schema, [(1, day(0)), (2, day(1))]))
+        store.append(NUMBERS, table(spark, NUMBERS.schema, [(3, day(1))]))
+    first_day = store.folders(NUMBERS)[0]
+    with store.transaction():
+        store.compact(NUMBERS)
+    assert rows(reopen().read(NUMBERS)) == [(1, day(0)), (2, day(1)), (3, day(1))]
+    assert store.folders(NUMBERS)[:-1] == [first_day]
+    assert len(store.unused_folders(NUMBERS)) == 2
+
+
 def test_the_slower_of_two_writers_is_refused(reopen):
     one, other = reopen(), reopen()
     with one.transaction("a"):
@@ -97,18 +111,19 @@ def test_one_late_hit_moves_every_later_start_and_a_stopped_merge_changes_nothin
     stored = [("a", DAY + time) for time in (100, 700, 1_300, 1_900)]
     stored += [("a", -5 * DAY), ("b", DAY - 300), ("c", DAY)]
     late = [("a", DAY - 500), ("b", DAY + 600)]
-    SessionTable(reopen()).merge_delivery("stored", hits(spark, stored))
+    anchored_sessions.merge_delivery(reopen(), "stored", hits(spark, stored))
     with stopped_before_commit():
-        SessionTable(reopen()).merge_delivery("late", hits(spark, late))
+        anchored_sessions.merge_delivery(reopen(), "late", hits(spark, late))
     sessions = SessionTable(reopen())
     assert rows(sessions.read(), *SPAN) == brute_force.sessions(stored)
     oldest = sessions.store.folders(sessions.sessions)[0]
 
-    assert sessions.merge_delivery("late", hits(spark, late))
-    assert not sessions.merge_delivery("late", hits(spark, late))
-    assert sessions.merge_delivery("nothing", hits(spark, []))
+    assert anchored_sessions.merge_delivery(sessions.store, "late", hits(spark, late))
+    assert not anchored_sessions.merge_delivery(sessions.store, "late", hits(spark, late))
+    assert anchored_sessions.merge_delivery(sessions.store, "nothing", hits(spark, []))
     assert rows(sessions.read(), *SPAN) == brute_force.sessions(stored + late)
-    assert rows(sessions.changes("late"), "client", "session_start", "change_type") == [
+    changes = anchored_sessions.read_changes(reopen(), "late")
+    assert rows(changes, "client", "session_start", "change_type") == [
         ("a", DAY - 500, "insert"),
         ("a", DAY + 100, "delete"),
         ("a", DAY + 700, "insert"),

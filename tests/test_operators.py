@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import by_descending_ratio, ratio_text
 from footfall.operators import graphs, ranking, skew, timeline
 from footfall.operators.percentiles import exact_percentiles
-from footfall.runtime import session_setting
+from footfall.runtime import session_settings
 from tests.builders import hits, rows, rows_in_order, table
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Small inputs would otherwise end up in one task, hiding mistakes between tasks."""
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield
 
 
@@ -137,6 +137,6 @@ def test_values_pass_through_a_hub_that_is_split_into_pieces(spark):
         table(spark, "node string, value double", [("hub", 1.0)]),
         table(spark, "source string, target string, weight double", links),
         steps=3,
-        links_per_piece=3,
+        hub_degree=3,
     )
     assert dict(rows(values)) == {f"leaf {no}": 2.5 for no in range(40)}

@@ -5,10 +5,16 @@ from contextlib import closing
 
 import pytest
 
-from footfall import Report, ReportOptions, SessionRule, read_log, run_report
+from footfall import INACTIVITY, Report, ReportOptions, SessionRule, read_log, run_report
 from footfall.cli import main
 from footfall.plans import report
-from footfall.plans.report import AVG_DURATION, ENGAGED_CLIENTS, SESSIONIZED_COUNTS, UNIQUE_URL
+from footfall.plans.report import (
+    AVG_DURATION,
+    CONVENTIONAL,
+    ENGAGED_CLIENTS,
+    SESSIONIZED_COUNTS,
+    UNIQUE_URL,
+)
 from footfall.sources.log_files import read_deliveries, write_deliveries, write_log
 from tests.builders import line, lines, rows, rows_in_order, table
 
@@ -32,7 +38,8 @@ def log_folder(tmp_path):
     texts = [line(*visit) for visit in VISITS] + ["", "damaged"]
     (tmp_path / "logs/older").mkdir(parents=True)
     (tmp_path / "logs/one.log").write_text("\n".join(texts[::2]))
-    (tmp_path / "logs/older/two.log.gz").write_bytes(gzip.compress("\r\n".join(texts[1::2]).encode()))
+    packed = gzip.compress("\r\n".join(texts[1::2]).encode())
+    (tmp_path / "logs/older/two.log.gz").write_bytes(packed)
     return str(tmp_path / "logs")
 
 
@@ -61,7 +68,7 @@ def test_the_command_writes_and_shows_the_default_report(spark, log_folder, tmp_
 
 
 def test_the_conventional_definitions(spark, log_folder, tmp_path):
-    written = run_report(spark, log_folder, str(tmp_path / "out"), ReportOptions.conventional())
+    written = run_report(spark, log_folder, f"{tmp_path}/out", rule=INACTIVITY, **CONVENTIONAL)
     assert summary_lines(tmp_path / "out") == [
         "1300.000000 seconds\n",
         "8 4 => avg unique per session 2.0000\n",
@@ -98,18 +105,20 @@ def test_leftovers_of_a_stopped_run_are_refused_and_a_rerun_replaces_them(
     with pytest.raises(FileNotFoundError):
         written.table(ENGAGED_CLIENTS)
 
-    run_report(spark, log_folder, output, ReportOptions(SessionRule(window_s=1_800)))
+    run_report(spark, log_folder, output, window_s=1_800)
     assert rows(written.figures()) == [(4, 10, 2, 325.0, 6)]
 
 
 def test_bad_arguments_are_refused_before_any_output_is_touched(spark, log_folder, tmp_path):
     output = tmp_path / "out"
     assert main(["report", log_folder + "/missing", str(output)]) == 2
-    assert main(["report", log_folder, str(output), "-5"]) == 2
-    with pytest.raises(SystemExit):
-        main(["report", log_folder, str(output), "1.5"])
-    with pytest.raises(ValueError):
-        ReportOptions(engagement="median")
+    for window in (-5, 1.5):
+        with pytest.raises(SystemExit, match="2"):
+            main(["report", log_folder, str(output), str(window)])
+        with pytest.raises(ValueError, match="whole seconds"):
+            run_report(spark, log_folder, str(output), window)
+    with pytest.raises(ValueError, match="mean, longest"):
+        run_report(spark, log_folder, str(output), engagement="median")
     assert not output.exists()
 
 
@@ -125,13 +134,3 @@ def test_archived_lines_survive_a_trip_through_plain_and_gzip_files(spark, tmp_p
     write_deliveries(archive, f"{tmp_path}/apart")
     assert rows(read_deliveries(spark, f"{tmp_path}/apart")) == rows(archive, "raw_line", "file_id")
     assert {path.parent.name for path in tmp_path.glob("apart/*/*.gz")} == {"file_id=1"}
-
-
-def test_the_command_lists_and_runs_ready_made_jobs(spark, sample_data, tmp_path, capsys):
-    assert main(["list"]) == 0
-    assert "top_engaged_clients" in capsys.readouterr().out
-    tables = str(sample_data / "sf0.001")
-    assert main(["run", "top_engaged_clients", tables, "--output", f"{tmp_path}/top"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/top").count() == 20
-    assert main(["run", "no_such_job", tables]) == 2
-    assert main(["run", "parse_hits", tables, "--folder", str(tmp_path)]) == 2

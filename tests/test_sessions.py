@@ -130,7 +130,7 @@ def test_a_time_column_of_another_type_is_refused(spark):
 
 
 def test_url_counts_and_tally(spark):
-    visits = [("a", 0, "/x"), ("a", 1, "/x"), ("a", 3, ""), ("b", 7, "/x"), ("b", 7, "/x"), ("c", 0)]
+    visits = [("a", 0, "/x"), ("a", 1, "/x"), ("a", 3, ""), ("c", 0)] + [("b", 7, "/x")] * 2
     sessions = sessions_with_urls(hits(spark, visits))
     assert rows(sessions, "client", "once_only_urls", "distinct_urls") == [
         ("a", 1, 2),

@@ -2,10 +2,8 @@
 
 import pytest
 
-from footfall.runtime import session_setting
-from footfall.sources.log_files import stream_log
+from footfall.runtime import session_settings
 from footfall.streaming import anchored, logs, watermarked
-from footfall.streaming.feed import stream_feed
 from tests.builders import DAY, day, feed, line, rows
 from tests.faults import stopped_after_commit, stopped_before_commit
 
@@ -14,7 +12,7 @@ MUCH_LATER = ("other", DAY, "/", DAY)
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
@@ -25,7 +23,7 @@ def deliver(spark, tmp_path):
     def run(job, *values):
         if values:
             feed(spark, list(values)).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job.catch_up(stream_feed(spark, f"{tmp_path}/inbox"))
+        job.catch_up(job.read_inbox(f"{tmp_path}/inbox"))
 
     return run
 
@@ -38,7 +36,7 @@ def deliver_lines(spark, tmp_path):
     def run(job, *texts):
         if texts:
             (inbox / f"{len(list(inbox.iterdir()))}.log").write_text("\n".join(texts))
-        job.catch_up(stream_log(spark, str(inbox)))
+        job.catch_up(job.read_inbox(str(inbox)))
 
     return run
 
@@ -55,7 +53,8 @@ def test_an_anchored_session_is_held_until_no_hit_can_move_it(spark, tmp_path, d
         ("a", 1_200, 1_200, 1, 1),
         ("b", 4_500, 4_501, 2, 0),
     ]
-    assert rows(job.set_aside(), "uri", "reason") == [("/behind", "out_of_order"), ("/late", "late")]
+    reasons = dict(rows(job.set_aside(), "uri", "reason"))
+    assert reasons == {"/behind": "out_of_order", "/late": "late"}
 
 
 def test_the_list_of_engaged_clients_is_replaced_after_each_batch(spark, tmp_path, deliver):
