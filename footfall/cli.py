@@ -8,6 +8,8 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from footfall.incremental import (
     anchored_sessions,
     distinct_hits,
@@ -45,6 +47,7 @@ STREAM_JOBS = {
     "distinct-hits": watermarked.DistinctHits,
     "abandoned-baskets": watermarked.AbandonedBaskets,
 }
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -52,7 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_ERRORS:
+            raise
         print(f"footfall: error: {error}", file=sys.stderr)
         return 2
     return 0

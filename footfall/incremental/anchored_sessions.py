@@ -7,7 +7,6 @@ that it can affect. Earlier dates and other clients are not sessionized again.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from footfall.operators.measures import sessions_with_urls
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, sessionize
 from footfall.operators.skew import lookup
 from footfall.runtime import checkpoint
-from footfall.sources.store import Store, Table, dates_in
+from footfall.sources.store import Store, Table, dates_in, earliest_date
 
 CHANGES = Table(
     "changes",
@@ -94,7 +93,7 @@ class SessionTable:
                 plus_seconds(earliest, -self.rule.window_s).alias("unsettled_from"),
             )
         )
-        since = touched.agg(F.min(utc_date("unsettled_from"))).first()[0] or dt.date.max
+        since = earliest_date(touched, utc_date("unsettled_from"))
         recent = stored.where(F.col("session_date") >= since).join(touched, "client", "left")
         unsettled = F.coalesce(F.col("session_start") >= F.col("unsettled_from"), F.lit(False))
         before = checkpoint(recent.where(unsettled).select(*stored.columns))

@@ -7,14 +7,12 @@ only affect sessions that end no more than one window before its earliest hit.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import plus_seconds, utc_date
 from footfall.operators.sessions import DEFAULT_WINDOW_S, INACTIVITY, SessionRule, sessionize
-from footfall.sources.store import Store, Table
+from footfall.sources.store import Store, Table, dates_in, earliest_date
 
 SESSIONS = Table(
     "sessions",
@@ -32,8 +30,7 @@ def merge_delivery(
     store.pin(job="inactivity sessions", window_s=window_s)
     if name in store.deliveries:
         return False
-    since = hits.agg(utc_date(plus_seconds(F.min("ts"), -window_s))).first()[0] or dt.date.max
-    dates = [date for date in store.dates(SESSIONS) if date >= since]
+    since = earliest_date(hits, utc_date(plus_seconds("ts", -window_s)))
     reachable = store.read(SESSIONS).where(F.col("end_date") >= since)
     merged = sessionize(
         hits,
@@ -42,7 +39,7 @@ def merge_delivery(
         extending=reachable.withColumns({"added_hits": F.lit(0), "stored_sessions": F.lit(1)}),
     ).withColumns({"delivery": F.lit(name), "end_date": utc_date("session_end")})
     with store.transaction(name):
-        store.replace_dates(SESSIONS, dates, merged)
+        store.replace_dates(SESSIONS, dates_in(reachable, "end_date"), merged)
     return True
 
 

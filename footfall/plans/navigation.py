@@ -45,17 +45,34 @@ def url_reach(tagged: DataFrame) -> DataFrame:
     )
 
 
-def entry_exit_pages(tagged: DataFrame) -> DataFrame:
-    """Per page: its hits and the sessions that begin, end and bounce on it."""
-    return (
-        tagged.withColumn("hit_no", F.row_number().over(_in_session_order()))
+def entry_exit_pages(hits: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Per page: its hits and the sessions that begin, end and bounce on it.
+
+    Only hits at a session's first or last instant are grouped by session, so none are sorted.
+    """
+    is_first, is_last = F.col("ts") == F.col("session_start"), F.col("ts") == F.col("session_end")
+    ends = F.create_map(F.lit(True), "entry", F.lit(False), "exit")
+    is_entry = F.col("is_entry")
+    doors = (
+        tagged.where(is_first | is_last)
+        .groupBy(*_SESSION, "hit_count")
+        .agg(
+            F.min(F.when(is_first, F.col("uri"))).alias("entry"),
+            F.max(F.when(is_last, F.col("uri"))).alias("exit"),
+        )
+        .select("hit_count", F.explode(ends).alias("is_entry", "uri"))
         .groupBy(page_of("uri").alias("page"))
         .agg(
-            F.count("*").alias("hits"),
-            F.count_if(F.col("hit_no") == 1).alias("entries"),
-            F.count_if(F.col("hit_no") == F.col("hit_count")).alias("exits"),
-            F.count_if(F.col("hit_count") == 1).alias("bounces"),
+            F.count_if(is_entry).alias("entries"),
+            F.count_if(~is_entry).alias("exits"),
+            F.count_if(is_entry & (F.col("hit_count") == 1)).alias("bounces"),
         )
+    )
+    return (
+        hits.groupBy(page_of("uri").alias("page"))
+        .agg(F.count("*").alias("hits"))
+        .join(doors, "page", "left")
+        .fillna(0)
         .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
     )
 

@@ -149,11 +149,15 @@ def run_report(
 ) -> Report:
     """Write the whole report for the log files at ``log_path``, replacing an earlier one.
 
-    ``definitions`` are the further attributes of :class:`ReportOptions`. A missing log or a
-    senseless option is refused before any output is touched.
+    ``definitions`` are the further attributes of :class:`ReportOptions`. A missing log, a senseless
+    option or an output that overlaps the log is refused before anything is written.
     """
     options = ReportOptions(SessionRule(rule, window_s), **definitions)
-    return write_report(read_log(spark, log_path), folder, options)
+    lines = read_log(spark, log_path)
+    for path in (f"{folder}/{output}" for output in OUTPUTS):
+        if files.lies_within(spark, path, log_path) or files.lies_within(spark, log_path, path):
+            raise ValueError(f"the output {path} overlaps the log {log_path}")
+    return write_report(lines, folder, options)
 
 
 def write_report(

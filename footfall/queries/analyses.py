@@ -69,7 +69,8 @@ def url_session_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where sessions begin, end and bounce, page by page."""
-    return navigation.entry_exit_pages(_tagged(spark, data_dir))
+    hits = read_hits(spark, data_dir)
+    return navigation.entry_exit_pages(hits, tag_sessions(hits))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

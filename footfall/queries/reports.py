@@ -40,12 +40,12 @@ def session_report_rerun(
     spark: SparkSession, data_dir: str, folder: str | None = None, window_s: int = 1_800
 ) -> DataFrame:
     """The figures of a report rerun with another window over the outputs of a stopped one."""
-    options = ReportOptions(SessionRule(window_s=window_s))
+    second_rule = SessionRule(window_s=window_s)
     folder = folder or scratch_folder(spark, "report")
     log_path = restore_log(spark, data_dir)
     with closing(report.report_steps(read_log(spark, log_path), folder)) as first_run:
         next(first_run)
-    figures = report.write_report(read_log(spark, log_path), folder, options).figures()
+    figures = report.run_report(spark, log_path, folder, second_rule.window_s).figures()
     names = {"seconds": "seconds_per_hit", "unique_urls": "once_only_urls"}
     return figures.withColumnsRenamed(names)
 

@@ -24,6 +24,16 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+
+    def spelled_out(name: str) -> str:
+        system, location = _locate(spark, name)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return spelled_out(path).startswith(spelled_out(folder))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

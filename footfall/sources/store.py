@@ -9,7 +9,6 @@ One job writes to a store at a time.
 from __future__ import annotations
 
 import copy
-import datetime as dt
 import json
 import uuid
 from collections import Counter
@@ -17,7 +16,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,10 +80,6 @@ class Store:
         """The folders that make up a table now, relative to its own."""
         return self._state["folders"].get(table.name, [])
 
-    def dates(self, table: Table) -> list[dt.date]:
-        """The dates for which a divided table has rows."""
-        return sorted({_date_of(folder) for folder in self.folders(table)})
-
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove between runs."""
         writes = files.matching_names(self.spark, f"{self.root}/{table.name}/write_id=*")
@@ -104,8 +99,8 @@ class Store:
         """Replace all of a table's rows, and return them as written."""
         return self._write(table, rows, keep=[])
 
-    def replace_dates(self, table: Table, dates: Collection[dt.date], rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of some dates, leaving the files of other dates untouched."""
+    def replace_dates(self, table: Table, dates: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of some ISO dates, leaving the files of other dates untouched."""
         keep = [folder for folder in self.folders(table) if _date_of(folder) not in dates]
         return self._write(table, rows, keep)
 
@@ -147,10 +142,18 @@ class Store:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*fields.names)
 
 
-def _date_of(folder: str) -> dt.date:
-    return dt.date.fromisoformat(folder.rpartition("=")[2])
+def dates_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a date column, of which the calendar allows only a few.
+
+    They are ISO text, because a broken clock can report years that Python's dates cannot hold.
+    """
+    return [date for (date,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def earliest_date(rows: DataFrame, date: Column) -> Column:
+    """The least ``date`` as a constant, by which a read can skip folders; null without rows."""
+    return F.lit(rows.agg(F.min(date).cast("string")).first()[0]).cast("date")
 
 
-def dates_in(rows: DataFrame, column: str) -> list[dt.date]:
-    """The distinct values of a date column, of which the calendar allows only a few."""
-    return sorted(date for (date,) in rows.select(column).distinct().collect())
+def _date_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

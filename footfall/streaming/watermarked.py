@@ -1,8 +1,8 @@
 """Jobs on the hit feed that Spark's own stateful operators can express.
 
 Rows are appended to a table once the watermark shows that they can no longer change, and their
-state is then dropped. What is still open is read from the saved state, so a result can be taken
-at any time without ending the stream.
+state is then dropped. What is still open is read from the saved state, so a full result can be
+taken whenever the job is stopped, and the stream can go on afterwards.
 """
 
 from __future__ import annotations

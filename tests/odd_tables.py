@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from pathlib import Path
 
@@ -33,6 +34,7 @@ PATHS = [
 ]
 URIS = [SHOP + path for path in PATHS] + ["", "-", "?", "#"]
 LAGS = [0, 1, 1, 1, 2, 40, 1_800, 3_600, 3_600.000001, -3_600, -3_600.000001, 3 * DAY]
+BROKEN_CLOCKS = [end.replace(tzinfo=dt.timezone.utc) for end in (dt.datetime.min, dt.datetime.max)]
 
 DAMAGE = [
     lambda text: "",
@@ -47,6 +49,8 @@ DAMAGE = [
     lambda text: text[:25] + "😀Zjunk" + text[27:],
     lambda text: text[:26] + text[27:],
     lambda text: "2024-02-30" + text[10:],
+    lambda text: "0001-01-01T00:00:00" + text[19:],
+    lambda text: "9999-12-31T23:59:59" + text[19:],
     lambda text: text[:11] + "24" + text[13:],
     lambda text: text[:17] + "60" + text[19:],
     lambda text: text.replace(":4000", ":80::"),
@@ -110,6 +114,7 @@ def _feed_rows(chance: random.Random, count: int) -> list[tuple]:
         uri = chance.choice(URIS + [None])
         for _ in range(chance.choice([1, 1, 1, 2, 3])):
             made.append((client, at(known_time), uri, at(time + chance.choice(LAGS))))
+    made += [(CLIENTS[0], time, SHOP + "/basket", at(DAY)) for time in BROKEN_CLOCKS]
     chain = chance.sample(range(200), 20)
     for no, address in enumerate(chain):
         time = at(100 * no)

@@ -19,10 +19,11 @@ def test_ready_made_jobs_are_listed_and_run(spark, tables, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 20
 
 
-def test_unknown_jobs_missing_tables_and_needless_folders_are_refused(tables, tmp_path):
+def test_unknown_jobs_missing_tables_and_wrong_folders_are_refused(tables, tmp_path):
     assert main(["run", "no_such_job", tables]) == 2
     assert main(["run", "parse_hits", str(tmp_path)]) == 2
     assert main(["run", "parse_hits", tables, "--folder", str(tmp_path)]) == 2
+    assert main(["run", "parse_hits", tables, "--output", str(tmp_path)]) == 2
 
 
 @pytest.mark.parametrize(

@@ -31,7 +31,7 @@ def test_a_stopped_transaction_is_invisible_and_its_folders_are_reported(spark,
     with store.transaction("first"):
         store.append(NUMBERS, table(spark, NUMBERS.schema, [(1, day(0)), (2, day(1))]))
     with stopped_before_commit(), store.transaction("second"):
-        store.replace_dates(NUMBERS, [day(1)], table(spark, NUMBERS.schema, [(3, day(1))]))
+        store.replace_dates(NUMBERS, ["2024-03-02"], table(spark, NUMBERS.schema, [(3, day(1))]))
         assert rows(store.read(NUMBERS), "number") == [(1,), (3,)]
     for view in (store, reopen()):
         assert rows(view.read(NUMBERS), "number") == [(1,), (2,)]

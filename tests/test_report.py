@@ -120,6 +120,7 @@ def test_bad_arguments_are_refused_before_any_output_is_touched(spark, log_folde
     with pytest.raises(ValueError, match="mean, longest"):
         run_report(spark, log_folder, str(output), engagement="median")
     assert not output.exists()
+    assert main(["report", log_folder, f"file://{log_folder}/older/../report"]) == 2
 
 
 def test_archived_lines_survive_a_trip_through_plain_and_gzip_files(spark, tmp_path):
