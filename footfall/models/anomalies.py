@@ -11,15 +11,16 @@ import json
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.log_fields import Token, has_status_class
 from footfall.functions.times import MINUTE_S, SECOND_US, micros_between
 from footfall.functions.urls import page_of, section_of
+from footfall.operators.ordering import SessionOrdering
 from footfall.operators.parsing import parse_hits
 from footfall.operators.ranking import with_place
-from footfall.operators.sessions import DEFAULT_RULE, SessionRule, tag_sessions
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule
 from footfall.operators.skew import lookup
 from footfall.runtime import checkpoint
 
@@ -56,15 +57,16 @@ def session_signals(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
     )
     sections = checkpoint(hits.groupBy("section").agg(F.count_distinct("client").alias("audience")))
     widest = sections.agg(F.max("audience")).first()[0]
-    in_order = Window.partitionBy(*rule.session_key).orderBy("ts", "uri")
-    pause_s = micros_between(F.lag("ts").over(in_order), "ts") / SECOND_US
+    ordering = SessionOrdering(hits, rule)
+    pause_s = micros_between("previous_ts", "ts") / SECOND_US
     steps = (
-        lookup(tag_sessions(hits, rule), sections, "section", salt=["client", "ts"])
+        ordering.with_position(ordering.hits, previous_ts=("ts", -1))
+        .transform(lookup, sections, "section", salt=["client", "position"])
         .withColumn("pause_s", F.when(pause_s > 0, pause_s))
-        .withColumn("page_no", F.dense_rank().over(in_order.orderBy(page_of("uri"))))
     )
 
-    size, pauses, pages = F.count("*") + _ORDINARY_HITS, F.count("pause_s"), F.max("page_no")
+    size, pauses = F.count("*") + _ORDINARY_HITS, F.count("pause_s")
+    pages = F.count_distinct(page_of("uri"))
     evenness = 1 / (1 + F.stddev_samp(F.log("pause_s")))
 
     def beyond_the_first(error: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import utc_midnight
 from footfall.functions.urls import section_of
 from footfall.operators.ranking import top_within
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule
 from footfall.operators.skew import lookup
 from footfall.plans.navigation import page_moves
 from footfall.runtime import checkpoint
@@ -42,7 +43,9 @@ def predict_next_pages(pages: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_prefetch(tagged: DataFrame, test_from: dt.date) -> DataFrame:
+def evaluate_prefetch(
+    hits: DataFrame, test_from: dt.date, rule: SessionRule = DEFAULT_RULE
+) -> DataFrame:
     """Learn from sessions starting before ``test_from``, and count right guesses in the others.
 
     One row per page that a later session leaves: ``test_transitions``, ``predicted_page`` and how
@@ -50,7 +53,7 @@ def evaluate_prefetch(tagged: DataFrame, test_from: dt.date) -> DataFrame:
     """
     is_test = (F.col("session_start") >= utc_midnight(test_from)).alias("is_test")
     moves = checkpoint(
-        page_moves(tagged)
+        page_moves(hits, rule)
         .where(F.col("to_page").isNotNull())
         .groupBy(is_test, F.col("from_page").alias("page"), "to_page")
         .agg(F.count("*").alias("moves"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import with_group_aggregate
+from footfall.operators.skew import lookup, with_group_aggregate
 from footfall.runtime import checkpoint
 
 # An id from monotonically_increasing_id is the partition number followed by this many bits that
@@ -38,7 +38,7 @@ def top_within(
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort all rows and number them from 1 in ``place``. ``order`` must leave no ties.
+    """Sort all rows and number them from 1 in ``place``. Ties fall in no set order.
 
     Each range of the sort numbers its own rows; only the sizes of the ranges are collected.
     """
@@ -55,8 +55,9 @@ def with_place_within(
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``place``, however large the groups are."""
     placed = with_place(rows, [*group, *order])
-    placed = with_group_aggregate(placed, "_first", F.min, "place", by=group, salt=["place"])
-    return placed.withColumn("place", F.col("place") - F.col("_first") + 1).drop("_first")
+    firsts = checkpoint(placed.groupBy(*group).agg(F.min("place").alias("_first")))
+    place = (F.col("place") - F.col("_first") + 1).alias("place")
+    return lookup(placed, firsts, list(group), salt=["place"]).select(*rows.columns, place)
 
 
 def with_shared_place(rows: DataFrame, value: str, identity: Sequence[str]) -> DataFrame:

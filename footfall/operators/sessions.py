@@ -38,7 +38,7 @@ MAX_WINDOW_S = 2**31 - 1
 
 _LAST = "_last_us"
 _BANDS_MERGED_PER_PASS = 128
-_AGGREGATES = {"sum": F.sum, "max": F.max}
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,7 @@ def sessionize(
     rule: SessionRule = DEFAULT_RULE,
     *,
     sums: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     extending: DataFrame | None = None,
     splits: int | None = None,
@@ -104,16 +105,18 @@ def sessionize(
 
     Args:
         sums: Further result columns, each the sum of an expression over the session's events.
+        minima: Likewise, for the least value.
         maxima: Likewise, for the greatest value.
         extending: Sessions from an earlier call with the same measures, which ``events`` may
             extend or, under the inactivity rule, bridge. Under the anchored rule no event may
             precede the start of one of its key's earlier sessions.
         splits: Over how many tasks to spread one key; by default, the whole cluster.
     """
-    sums = {"hit_count": F.lit(1), **(sums or {})}
-    maxima = dict(maxima or {})
-    measures = {**sums, **maxima}
-    reducers = {**dict.fromkeys(sums, "sum"), **dict.fromkeys([_LAST, *maxima], "max")}
+    wanted = {"sum": {"hit_count": F.lit(1), **(sums or {})}, "min": minima, "max": maxima}
+    measures, reducers = {}, {_LAST: "max"}
+    for reducer, columns in wanted.items():
+        for name, value in (columns or {}).items():
+            measures[name], reducers[name] = value, reducer
 
     kind = events.schema[rule.time].dataType
     time = to_micros(F.col(rule.time), kind)

@@ -53,7 +53,7 @@ def with_group_aggregate(
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | list[str],
     *,
     salt: Sequence[str],
     how: str = "left",
@@ -68,9 +68,10 @@ def lookup(
     size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), key, how)
+    piece = [key, "_salt"] if isinstance(key, str) else [*key, "_salt"]
     salted = _salted(rows, salt)
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(piece).distinct().join(table, key)
+    return salted.join(copies, piece, how).drop("_salt")
 
 
 def _salted(rows: DataFrame, salt: Sequence[str]) -> DataFrame:

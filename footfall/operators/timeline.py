@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import SECOND_US, micros_between, period_number, plus_seconds
+from footfall.operators.ordering import Ordering
+from footfall.runtime import checkpoint
 
 _CHUNK_S = 1_800
+_SPANS_PER_CHUNK = 8
 
 
 def with_neighbours(
@@ -23,25 +26,28 @@ def with_neighbours(
 
     Events are ordered by ``ts``, then ``ties``. Identical events take consecutive positions.
     """
-    chunk = [*keys, "_chunk"]
+    chunk = ["_chunk", *keys]
     chunked = events.withColumn("_chunk", period_number("ts", _CHUNK_S))
     across = Window.partitionBy(*keys).orderBy("_chunk")
-    borders = (
+    borders = checkpoint(
         chunked.groupBy(*chunk)
         .agg(F.count("*").alias("_size"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
         .select(
             *chunk,
+            "_size",
             (F.sum("_size").over(across) - F.col("_size")).alias("_earlier"),
             F.lag("_last").over(across).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
         )
     )
-    within = Window.partitionBy(*chunk).orderBy("ts", *ties)
-    return chunked.join(borders, chunk).select(
+    within = Ordering(borders, chunk, ["ts", *ties], "_size").with_position(
+        chunked.join(borders, chunk), previous_ts=("ts", -1), next_ts=("ts", 1)
+    )
+    return within.select(
         *events.columns,
-        (F.col("_earlier") + F.row_number().over(within)).alias("position"),
-        F.coalesce(F.lag("ts").over(within), "_before").alias("previous_ts"),
-        F.coalesce(F.lead("ts").over(within), "_after").alias("next_ts"),
+        (F.col("_earlier") + F.col("position")).alias("position"),
+        F.coalesce("previous_ts", "_before").alias("previous_ts"),
+        F.coalesce("next_ts", "_after").alias("next_ts"),
     )
 
 
@@ -54,45 +60,16 @@ def gaps(hits: DataFrame) -> DataFrame:
     )
 
 
-def with_latest_mark(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str] = ("client",)
-) -> DataFrame:
-    """As-of join: add to each probe the struct ``mark``, its key's latest mark up to its ``ts``.
-
-    ``marks`` has at most one row per key and ``ts``. Without an earlier mark the struct is null.
-    """
-    chunk = [*keys, "_chunk"]
-    details = [name for name in marks.columns if name not in (*keys, "ts")]
-    both = (
-        marks.select(*keys, "ts", F.struct("ts", *details).alias("_mark"))
-        .unionByName(probes, allowMissingColumns=True)
-        .withColumn("_chunk", period_number("ts", _CHUNK_S))
-    )
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    borders = (
-        both.groupBy(*chunk)
-        .agg(F.max("_mark").alias("_last"))
-        .select(*chunk, F.max("_last").over(across).alias("_before"))
-    )
-    within = Window.partitionBy(*chunk).orderBy("ts")
-    return (
-        both.join(borders, chunk)
-        .withColumn("mark", F.coalesce(F.max("_mark").over(within), "_before"))
-        .where(F.col("_mark").isNull())
-        .select(*probes.columns, "mark")
-    )
-
-
 def sliding_counts(hits: DataFrame, span_s: int) -> DataFrame:
     """Per client and distinct ``ts``: its ``hits``, and ``span_hits`` from it to ``span_s`` later.
 
     The span's end is excluded. Instants early in a chunk are lent to the chunk before it, and a
     span's count is the difference of two running sums, so the cost is linear in dense traffic too.
     """
-    chunk_s = max(_CHUNK_S, span_s)
+    chunk_s = _SPANS_PER_CHUNK * span_s
     own_chunk = period_number("ts", chunk_s)
     chunks = F.sequence(period_number(plus_seconds("ts", -span_s), chunk_s), own_chunk)
-    in_order = Window.partitionBy("client", "_chunk").orderBy("_us")
+    in_order = Window.partitionBy("_chunk", "client").orderBy("_us")
     until_end = in_order.rangeBetween(Window.unboundedPreceding, span_s * SECOND_US - 1)
     before = F.sum("hits").over(in_order) - F.col("hits")
     return (

@@ -1,6 +1,5 @@
 """Batch analyses composed from the operators.
 
 Unless a function says otherwise, ``hits`` has non-null ``client``, ``ts`` and ``uri``,
-``sessions`` comes from ``sessionize``, ``tagged`` from ``tag_sessions``, and ``lines`` has
-``raw_line``. Passing sessions in leaves the rule and the window to the caller.
+``sessions`` comes from ``sessionize``, and ``lines`` has ``raw_line``.
 """

@@ -11,8 +11,9 @@ from footfall.functions import shop
 from footfall.functions.times import DAY_S, SECOND_US, micros_between, utc_date
 from footfall.functions.urls import page_of
 from footfall.operators.measures import mean_seconds, summed_micros
+from footfall.operators.ordering import SessionOrdering
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
-from footfall.operators.timeline import with_latest_mark
+from footfall.runtime import checkpoint
 
 CHECKOUT_STAGES = {
     "item": shop.is_item,
@@ -33,16 +34,13 @@ def funnel(
     ``stages`` maps names to tests of a page. Taking each stage at its earliest chance after the
     one before never hurts a later stage, so one minimum per stage decides.
     """
-    sessions = sessionize(hits, rule)
+    ordering = SessionOrdering(hits, rule)
     flags = {f"at_{name}": test(page_of("uri")) for name, test in stages.items()}
-    in_funnel = hits.withColumns(flags).where(F.array_contains(F.array(*flags), True))
-    progress = join_sessions(in_funnel, sessions, rule)
+    progress = ordering.hits.withColumns(flags).where(F.array_contains(F.array(*flags), True))
     in_turn = F.lit(True)
     for name in stages:
-        earliest = F.min(F.when(F.col(f"at_{name}") & in_turn, F.col("ts")))
-        progress = progress.withColumn(
-            f"reached_{name}", earliest.over(Window.partitionBy(*rule.session_key))
-        )
+        chance = F.when(F.col(f"at_{name}") & in_turn, F.col("ts"))
+        progress = ordering.with_minimum(progress, f"reached_{name}", chance)
         in_turn = F.col("ts") > F.col(f"reached_{name}")
 
     reached = [f"reached_{name}" for name in stages]
@@ -53,7 +51,7 @@ def funnel(
         .groupBy(session_date)
         .agg(*(F.count(name).alias(name) for name in reached))
     )
-    started = sessions.groupBy(session_date).agg(F.count("*").alias("sessions"))
+    started = ordering.sessions.groupBy(session_date).agg(F.count("*").alias("sessions"))
     return started.join(reaching, "session_date", "left").fillna(0)
 
 
@@ -90,24 +88,37 @@ def campaign_attribution(
     The arrival may lie in any session up to ``lookback_s`` before the session's first order hit.
     Of simultaneous arrivals the smallest source wins, and without any the order is ``(direct)``.
     """
-    order_hits = hits.where(shop.is_order(page_of("uri")))
-    orders = (
-        join_sessions(order_hits, sessionize(hits, rule), rule)
-        .groupBy(*rule.session_key)
-        .agg(F.min("ts").alias("ts"))
-    )
+    order_time = F.when(shop.is_order(page_of("uri")), F.col("ts"))
+    sessions = checkpoint(sessionize(hits, rule, minima={"ordered_at": order_time}))
     arrivals = (
         hits.withColumn("source", shop.campaign_source("uri"))
         .where(F.col("source").isNotNull())
         .groupBy(*rule.keys, "ts")
         .agg(F.min("source").alias("source"))
     )
-    lead_us = micros_between("mark.ts", "ts")
+
+    # Each session is reduced to its last arrival and its last one before the order, so that
+    # looking back takes one row per session rather than one per hit.
+    arrival, has_order = F.struct("ts", "source"), F.col("ordered_at").isNotNull()
+    in_order = Window.partitionBy(*rule.keys).orderBy("session_start")
+    earlier = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    orders = (
+        join_sessions(arrivals, sessions, rule)
+        .unionByName(sessions.where(has_order), allowMissingColumns=True)
+        .groupBy(*rule.session_key, "ordered_at")
+        .agg(
+            F.max(arrival).alias("last"),
+            F.max(F.when(F.col("ts") <= F.col("ordered_at"), arrival)).alias("before_order"),
+        )
+        .withColumn("credited", F.coalesce("before_order", earlier))
+        .where(has_order)
+    )
+
+    lead_us = micros_between("credited.ts", "ordered_at")
     recent = lead_us <= lookback_s * SECOND_US
     return (
-        with_latest_mark(orders, arrivals, rule.keys)
-        .withColumn("lead_us", F.when(recent, lead_us))
-        .groupBy(F.when(recent, F.col("mark.source")).otherwise(DIRECT).alias("traffic_source"))
+        orders.withColumn("lead_us", F.when(recent, lead_us))
+        .groupBy(F.when(recent, F.col("credited.source")).otherwise(DIRECT).alias("traffic_source"))
         .agg(
             F.count("*").alias("sessions"),
             F.count_distinct(*rule.keys).alias("client_count"),

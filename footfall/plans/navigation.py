@@ -2,60 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.shop import is_item
 from footfall.functions.times import micros_between
 from footfall.functions.urls import page_of
 from footfall.operators.measures import mean_seconds, summed_micros
+from footfall.operators.ordering import SessionOrdering
 from footfall.operators.ranking import top, top_within
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule, tag_sessions
 from footfall.operators.skew import with_group_aggregate
 from footfall.runtime import checkpoint
 
-_SESSION = ("client", "session_start")
 
-
-def _in_session_order() -> WindowSpec:
-    return Window.partitionBy(*_SESSION).orderBy("ts", "uri")
-
-
-def page_moves(tagged: DataFrame) -> DataFrame:
+def page_moves(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per hit: its ``from_page``, and the session's next ``to_page`` after ``gap_us``, or null."""
-    return tagged.select(
-        *_SESSION,
-        page_of("uri").alias("from_page"),
-        page_of(F.lead("uri").over(_in_session_order())).alias("to_page"),
-        micros_between("ts", F.lead("ts").over(_in_session_order())).alias("gap_us"),
+    ordering = SessionOrdering(hits, rule)
+    views = ordering.hits.withColumn("from_page", page_of("uri"))
+    return ordering.with_position(views, to_page=("from_page", 1), next_ts=("ts", 1)).select(
+        *rule.session_key, "from_page", "to_page", micros_between("ts", "next_ts").alias("gap_us")
     )
 
 
-def url_reach(tagged: DataFrame) -> DataFrame:
+def url_reach(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per URL: its hits, the sessions with any and with exactly one of them, and its clients."""
     return (
-        tagged.groupBy("uri", *_SESSION)
+        tag_sessions(hits, rule)
+        .groupBy("uri", *rule.session_key)
         .agg(F.count("*").alias("visits"))
         .groupBy("uri")
         .agg(
             F.sum("visits").alias("hits"),
             F.count("*").alias("sessions"),
             F.count_if(F.col("visits") == 1).alias("once_only_sessions"),
-            F.count_distinct("client").alias("client_count"),
+            F.count_distinct(*rule.keys).alias("client_count"),
         )
     )
 
 
-def entry_exit_pages(hits: DataFrame, tagged: DataFrame) -> DataFrame:
+def entry_exit_pages(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per page: its hits and the sessions that begin, end and bounce on it.
 
-    Only hits at a session's first or last instant are grouped by session, so none are sorted.
+    Only hits at a session's first or last instant are grouped by session; none need an order.
     """
     is_first, is_last = F.col("ts") == F.col("session_start"), F.col("ts") == F.col("session_end")
     ends = F.create_map(F.lit(True), "entry", F.lit(False), "exit")
     is_entry = F.col("is_entry")
     doors = (
-        tagged.where(is_first | is_last)
-        .groupBy(*_SESSION, "hit_count")
+        tag_sessions(hits, rule)
+        .where(is_first | is_last)
+        .groupBy(*rule.session_key, "hit_count")
         .agg(
             F.min(F.when(is_first, F.col("uri"))).alias("entry"),
             F.max(F.when(is_last, F.col("uri"))).alias("exit"),
@@ -77,10 +74,10 @@ def entry_exit_pages(hits: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(tagged: DataFrame) -> DataFrame:
+def page_transitions(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The navigation graph: moves between two pages, their share and the mean time they took."""
     pairs = checkpoint(
-        page_moves(tagged)
+        page_moves(hits, rule)
         .where(F.col("to_page").isNotNull())
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("transitions"), summed_micros(F.col("gap_us")).alias("gaps_us"))
@@ -96,17 +93,19 @@ def page_transitions(tagged: DataFrame) -> DataFrame:
     )
 
 
-def top_paths(tagged: DataFrame, length: int = 3, count: int = 100) -> DataFrame:
+def top_paths(
+    hits: DataFrame, rule: SessionRule = DEFAULT_RULE, length: int = 3, count: int = 100
+) -> DataFrame:
     """The paths of ``length`` pages that the most sessions follow. Reloads count as one page."""
-    in_order = _in_session_order()
-    steps = {f"page_{no + 1}": F.lead("page", no).over(in_order) for no in range(length)}
+    ordering = SessionOrdering(hits, rule)
+    views = ordering.hits.withColumn("page", page_of("uri"))
+    moves_on = ~F.col("page").eqNullSafe(F.col("next_page"))
+    views = ordering.with_position(views, next_page=("page", 1)).where(moves_on)
+    steps = {f"page_{no + 1}": ("page", no) for no in range(length)}
     paths = (
-        tagged.withColumn("page", page_of("uri"))
-        .withColumn("reloaded", F.col("page").eqNullSafe(F.lag("page").over(in_order)))
-        .where(~F.col("reloaded"))
-        .withColumns(steps)
+        ordering.with_position(views, **steps)
         .where(F.col(f"page_{length}").isNotNull())
-        .groupBy(*_SESSION, *steps)
+        .groupBy(*rule.session_key, *steps)
         .agg(F.count("*").alias("occurrences"))
         .groupBy(*steps)
         .agg(F.count("*").alias("sessions"), F.sum("occurrences").alias("occurrences"))
@@ -114,22 +113,24 @@ def top_paths(tagged: DataFrame, length: int = 3, count: int = 100) -> DataFrame
     return top(paths, [F.desc("sessions"), *steps], count).select("place", *paths.columns)
 
 
-def item_covisits(tagged: DataFrame, distance: int = 5, count: int = 5) -> DataFrame:
+def item_covisits(
+    hits: DataFrame, rule: SessionRule = DEFAULT_RULE, distance: int = 5, count: int = 5
+) -> DataFrame:
     """For each item page, the ``count`` others that the most sessions view close to it.
 
     Close means at most ``distance`` item views apart, so each view looks only that far ahead and
     the work stays linear in long sessions. Pairs are counted once and mirrored afterwards.
     """
-    ahead = [F.lead("page", step).over(_in_session_order()) for step in range(1, distance + 1)]
+    ordering = SessionOrdering(hits, rule)
+    views = ordering.hits.withColumn("page", page_of("uri")).where(is_item(F.col("page")))
+    ahead = {f"ahead_{steps}": ("page", steps) for steps in range(1, distance + 1)}
     pair = (F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
-    both_ways = F.explode(F.create_map("low", "high", "high", "low")).alias("page", "other_page")
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("page", "other_page")
     partners = (
-        tagged.withColumn("page", page_of("uri"))
-        .where(is_item(F.col("page")))
-        .withColumn("ahead", F.array_distinct(F.array(*ahead)))
-        .select(*_SESSION, "page", F.explode("ahead").alias("other"))
+        ordering.with_position(views, **ahead)
+        .select(*rule.session_key, "page", F.explode(F.array(*ahead)).alias("other"))
         .where(F.col("other") != F.col("page"))
-        .select(*_SESSION, *pair)
+        .select(*rule.session_key, *pair)
         .distinct()
         .groupBy("low", "high")
         .agg(F.count("*").alias("sessions"))

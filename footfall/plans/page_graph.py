@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import total
 from footfall.functions.shop import HOME_PAGE, is_order
 from footfall.operators.graphs import propagate
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule
 from footfall.plans.navigation import page_moves
 from footfall.runtime import staged
 
@@ -18,15 +19,15 @@ _EVERY_PAGE = -1
 
 
 class PageGraph:
-    """The moves within the sessions of tagged hits, with pages numbered for cheap iteration.
+    """The moves between pages within sessions, with pages numbered for cheap iteration.
 
     Attributes:
         pages: Each ``page`` with its ``node`` number, its ``hits`` and the moves ``leaving`` it.
         links: The ``moves`` from a ``source`` to a ``target`` node, with the source's figures.
     """
 
-    def __init__(self, tagged: DataFrame) -> None:
-        moves = page_moves(tagged).groupBy(F.col("from_page").alias("page"), "to_page")
+    def __init__(self, hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> None:
+        moves = page_moves(hits, rule).groupBy(F.col("from_page").alias("page"), "to_page")
         moves = staged(moves.agg(F.count("*").alias("moves")))
         leaving = total(F.when(F.col("to_page").isNotNull(), F.col("moves")))
         self.pages = staged(

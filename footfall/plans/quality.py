@@ -12,6 +12,7 @@ from footfall.functions.times import HOUR_S, MINUTE_S, SECOND_US, micros_between
 from footfall.operators.measures import is_multi_hit, mean_seconds, summed_micros
 from footfall.operators.parsing import check_lines, is_hit, parse_hits, rejected_lines, triage_lines
 from footfall.operators.percentiles import exact_percentiles
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule, tag_sessions
 from footfall.operators.skew import lookup
 from footfall.runtime import checkpoint
 from footfall.sources.tables import is_complete
@@ -98,14 +99,15 @@ def feed_quality(feed: DataFrame, late_after_s: int = HOUR_S) -> DataFrame:
     )
 
 
-def repeated_hit_impact(tagged: DataFrame) -> DataFrame:
+def repeated_hit_impact(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The report's figures with repeated hits ``kept`` and ``removed``: always two rows.
 
     Copies share an instant and so never move a session's borders. One sessionization serves
     both rows, and only the counting differs.
     """
     variants = ("kept", "removed")
-    session = ["client", "session_start", "duration_us"]
+    session = [*rule.session_key, "duration_us"]
+    tagged = tag_sessions(hits, rule)
     urls = tagged.groupBy(*session, "uri").agg(
         F.count("*").alias("kept"), F.count_distinct("ts").alias("removed")
     )
@@ -115,12 +117,12 @@ def repeated_hit_impact(tagged: DataFrame) -> DataFrame:
     )
 
     def client_totals(variant: str) -> Column:
-        hits = F.col(f"{variant}_hits")
+        size = F.col(f"{variant}_hits")
         return F.struct(
-            F.sum(hits).alias("hits"),
+            F.sum(size).alias("hits"),
             F.count("*").alias("sessions"),
-            F.count_if(is_multi_hit(hits)).alias("multi_hit_sessions"),
-            F.sum(F.when(is_multi_hit(hits), hits)).alias("multi_hit_hits"),
+            F.count_if(is_multi_hit(size)).alias("multi_hit_sessions"),
+            F.sum(F.when(is_multi_hit(size), size)).alias("multi_hit_hits"),
             F.sum(f"{variant}_urls").alias("once_only_urls"),
             F.sum("duration_us").alias("duration_us"),
         ).alias(variant)
@@ -139,7 +141,7 @@ def repeated_hit_impact(tagged: DataFrame) -> DataFrame:
         )
 
     return (
-        sessions.groupBy("client")
+        sessions.groupBy(*rule.keys)
         .agg(*map(client_totals, variants))
         .agg(F.array(*map(figures, variants)).alias("figures"))
         .select(F.inline("figures"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import micros_between
 from footfall.operators.measures import is_multi_hit, sessions_with_urls
-from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
+from footfall.operators.ordering import SessionOrdering
+from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, tag_sessions
 from footfall.operators.timeline import with_neighbours
 
 
@@ -22,12 +23,13 @@ def client_timeline(hits: DataFrame) -> DataFrame:
     )
 
 
-def nested_sessions(tagged: DataFrame) -> DataFrame:
+def nested_sessions(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row per session that holds its ``hits`` in order of time, then URI.
 
     A session has to fit in one row. :func:`numbered_hits` gives the same content flat.
     """
-    return tagged.groupBy("client", "session_start").agg(
+    tagged = tag_sessions(hits, rule)
+    return tagged.groupBy(*rule.session_key).agg(
         F.count("*").alias("hit_count"),
         F.sort_array(F.collect_list(F.struct("ts", "uri"))).alias("hits"),
     )
@@ -36,11 +38,11 @@ def nested_sessions(tagged: DataFrame) -> DataFrame:
 def numbered_hits(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Every hit with its session, that session's number, and its own number and offset in it."""
     session_no = F.row_number().over(Window.partitionBy(*rule.keys).orderBy("session_start"))
-    sessions = sessionize(hits, rule).withColumn("session_no", session_no.cast("long"))
-    hit_no = F.row_number().over(Window.partitionBy(*rule.session_key).orderBy("ts", "uri"))
-    return join_sessions(hits, sessions, rule).select(
+    ordering = SessionOrdering(hits, rule)
+    sessions = ordering.sessions.withColumn("session_no", session_no.cast("long"))
+    return ordering.with_position(join_sessions(hits, sessions, rule)).select(
         *rule.session_key,
-        hit_no.cast("long").alias("hit_no"),
+        F.col("position").alias("hit_no"),
         "session_no",
         "ts",
         "uri",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.measures import sessions_with_urls
-from footfall.operators.sessions import sessionize, tag_sessions
+from footfall.operators.sessions import sessionize
 from footfall.plans import conversion, identity, navigation, quality, sketches, traffic, tuning
 from footfall.plans.page_graph import PageGraph
 from footfall.runtime import scratch_folder
@@ -19,7 +19,7 @@ def hit_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_hit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's figures with and without resent hits."""
-    return quality.repeated_hit_impact(_tagged(spark, data_dir))
+    return quality.repeated_hit_impact(read_hits(spark, data_dir))
 
 
 def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,43 +64,42 @@ def client_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_session_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions and clients visited each URL."""
-    return navigation.url_reach(_tagged(spark, data_dir))
+    return navigation.url_reach(read_hits(spark, data_dir))
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where sessions begin, end and bounce, page by page."""
-    hits = read_hits(spark, data_dir)
-    return navigation.entry_exit_pages(hits, tag_sessions(hits))
+    return navigation.entry_exit_pages(read_hits(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's navigation graph, with the time spent before each move."""
-    return navigation.page_transitions(_tagged(spark, data_dir))
+    return navigation.page_transitions(read_hits(spark, data_dir))
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 three-page paths that the most sessions follow."""
-    return navigation.top_paths(_tagged(spark, data_dir))
+    return navigation.top_paths(read_hits(spark, data_dir))
 
 
 def item_covisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item page, the five item pages most often viewed close to it."""
-    return navigation.item_covisits(_tagged(spark, data_dir))
+    return navigation.item_covisits(read_hits(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every page over the moves that sessions make."""
-    return PageGraph(_tagged(spark, data_dir)).importance()
+    return PageGraph(read_hits(spark, data_dir)).importance()
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observed moves, up to ten, separate each page from the home page."""
-    return PageGraph(_tagged(spark, data_dir)).click_depth()
+    return PageGraph(read_hits(spark, data_dir)).click_depth()
 
 
 def page_order_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a session on each page goes on to an order."""
-    return PageGraph(_tagged(spark, data_dir)).order_chance()
+    return PageGraph(read_hits(spark, data_dir)).order_chance()
 
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,3 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients and URLs with at least 0.5% of all hits."""
     return sketches.heavy_hitters(read_hits(spark, data_dir))
-
-
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_sessions(read_hits(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import bots, duration, gap_mixture, load, next_page, segments, unique_urls
 from footfall.operators.measures import client_tally, sessions_with_urls
-from footfall.operators.sessions import sessionize, tag_sessions
+from footfall.operators.sessions import sessionize
 from footfall.plans.engagement import top_clients
 from footfall.runtime import checkpoint
 from footfall.sources.tables import read_hits, read_table
@@ -45,7 +45,7 @@ def next_page_prediction(
     spark: SparkSession, data_dir: str, held_out_from: dt.date = TRAFFIC_HELD_OUT_FROM
 ) -> DataFrame:
     """The page to prefetch after each page, tried out on later sessions."""
-    return next_page.evaluate_prefetch(tag_sessions(read_hits(spark, data_dir)), held_out_from)
+    return next_page.evaluate_prefetch(read_hits(spark, data_dir), held_out_from)
 
 
 def bot_classifier(

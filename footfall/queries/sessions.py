@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import DAY_S
 from footfall.operators.measures import client_tally, sessions_with_urls
-from footfall.operators.sessions import INACTIVITY, SessionRule, sessionize, tag_sessions
+from footfall.operators.sessions import INACTIVITY, SessionRule, sessionize
 from footfall.plans import engagement, session_tables
 from footfall.sources.tables import read_hits, read_table
 
@@ -18,7 +18,7 @@ def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed session table: one row per session, holding its ordered hits."""
-    return session_tables.nested_sessions(tag_sessions(read_hits(spark, data_dir)))
+    return session_tables.nested_sessions(read_hits(spark, data_dir))
 
 
 def session_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Hand-worked cases for the rules at the borders of the analyses."""
 
-from footfall import sessionize, tag_sessions
+from footfall import sessionize
 from footfall.plans import conversion, identity, reliability, traffic, tuning
 from footfall.plans.page_graph import PageGraph
 from tests.builders import DAY, day, hits, line, lines, rows
@@ -68,7 +68,7 @@ def test_a_pause_on_a_bucket_limit_stays_in_that_bucket(spark):
 
 
 def test_click_depth_ends_after_ten_moves(spark):
-    graph = PageGraph(tag_sessions(hits(spark, [("a", no, f"/{no:02}?x") for no in range(12)])))
+    graph = PageGraph(hits(spark, [("a", no, f"/{no:02}?x") for no in range(12)]))
     assert [depth for _, depth in rows(graph.click_depth(home="/00"))] == [*range(11), None]
 
 

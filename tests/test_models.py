@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import sessionize, sessions_with_urls, tag_sessions
+from footfall import sessionize, sessions_with_urls
 from footfall.models import (
     anomalies,
     bots,
@@ -89,13 +89,12 @@ def test_next_page_falls_back_from_the_page_to_its_section_to_the_site(spark):
         *[("/basket", "/")] * 5,
     )
     test = moves(DAY, ("/item/a?x", "/help/size"), ("/item/new", "/"), ("/unseen", "/#top"))
-    tagged = tag_sessions(hits(spark, training + test))
-    assert rows(next_page.evaluate_prefetch(tagged, day(1))) == [
+    assert rows(next_page.evaluate_prefetch(hits(spark, training + test), day(1))) == [
         (f"{SHOP}/item/a", 1, f"{SHOP}/help/size", 1),
         (f"{SHOP}/item/new", 1, f"{SHOP}/basket", 0),
         (f"{SHOP}/unseen", 1, f"{SHOP}/", 1),
     ]
-    untrained = next_page.evaluate_prefetch(tag_sessions(hits(spark, test)), day(1))
+    untrained = next_page.evaluate_prefetch(hits(spark, test), day(1))
     assert rows(untrained, "predicted_page", "correct") == [(None, 0)] * 3
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import by_descending_ratio, ratio_text
 from footfall.operators import graphs, ranking, skew, timeline
+from footfall.operators.ordering import BLOCK_ROWS_SETTING, Ordering
 from footfall.operators.percentiles import exact_percentiles
 from footfall.runtime import session_settings
 from tests.builders import hits, rows, rows_in_order, table
@@ -75,15 +76,22 @@ def test_neighbours_and_sliding_counts_across_chunk_borders(spark):
     ]
 
 
-def test_a_probe_gets_the_latest_mark_up_to_its_own_instant(spark):
-    marks = hits(spark, [("a", 10, "old"), ("a", 50_000, "new"), ("b", 0, "other")])
-    probes = hits(spark, [("a", 9), ("a", 10), ("a", 49_999), ("a", 90_000), ("c", 5)]).drop("uri")
-    assert rows(timeline.with_latest_mark(probes, marks), "client", "ts", "mark.uri") == [
-        ("a", 9, None),
-        ("a", 10, "old"),
-        ("a", 49_999, "old"),
-        ("a", 90_000, "new"),
-        ("c", 5, None),
+@pytest.mark.parametrize("block_rows", [2, 7, 1_000])
+def test_blocks_give_the_same_positions_and_neighbours_as_one_window(spark, block_rows):
+    groups = {"large": sorted([5] * 20 + list(range(30))), "small": [1, 2]}
+    sizes = table(spark, "name string, size int", [(name, len(groups[name])) for name in groups])
+    values = [(name, value) for name in groups for value in reversed(groups[name])]
+    given = table(spark, "name string, value int", values).repartition(5).join(sizes, "name")
+    with session_settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        ordering = Ordering(sizes, ["name"], ["value"], "size")
+    found = ordering.with_position(given, before=("value", -1), third=("value", 3))
+    found = ordering.with_minimum(found, "least", F.col("value"))
+    assert rows(found, "name", "position", "before", "value", "third", "least") == [
+        (name, position, *around, ordered[0])
+        for name, ordered in groups.items()
+        for position, around in enumerate(
+            zip([None, *ordered], ordered, [*ordered[3:], None, None, None]), 1
+        )
     ]
 
 

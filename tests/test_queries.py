@@ -2,8 +2,10 @@
 
 import pytest
 
+from footfall.operators.ordering import BLOCK_ROWS_SETTING
 from footfall.queries import catalog
 from footfall.queries.sql import statements
+from footfall.runtime import session_settings
 from tests.comparison import assert_matches_statement
 
 
@@ -12,6 +14,14 @@ def test_job_returns_what_its_statement_says(spark, small_tables, name):
     assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)
 
 
+@pytest.mark.parametrize(
+    "name", ["client_timeline", "session_hits", "top_session_paths", "checkout_funnel"]
+)
+def test_job_is_unchanged_when_long_sessions_are_cut_into_blocks(spark, small_tables, name):
+    with session_settings(spark, {BLOCK_ROWS_SETTING: 8}):
+        assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)
+
+
 @pytest.mark.parametrize(
     "name", ["session_report", "avg_time_per_session", "repeated_hit_impact", "hit_table_merge"]
 )

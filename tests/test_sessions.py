@@ -142,7 +142,7 @@ def test_url_counts_and_tally(spark):
 
 def test_nested_sessions_order_their_hits_by_time_then_uri(spark):
     given = hits(spark, [("a", 5, "/b"), ("a", 5, "/a"), ("a", 1, "/z"), ("a", 5, "/a")])
-    assert rows(session_tables.nested_sessions(tag_sessions(given))) == [
+    assert rows(session_tables.nested_sessions(given)) == [
         ("a", 1, 4, [(1, "/z"), (5, "/a"), (5, "/a"), (5, "/b")])
     ]
 
