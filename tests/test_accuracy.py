@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.queries import analyses, predictions, sessions
+from footfall.queries import analyses, logs, predictions, sessions
 from footfall.queries.sql import statements
 from tests.comparison import run_sql
 
@@ -104,6 +104,16 @@ def test_bot_scores_separate_held_out_verdicts(run, exact_sessions):
     assert area_under_roc >= 0.8
 
 
+def test_self_declared_programs_gather_at_the_top_of_the_anomalies(run, large_tables):
+    # The ranking never sees user agents, so they serve as held-out labels.
+    agents = run_sql(statements()["agent_sessions"], large_tables).to_pandas()
+    is_browser = agents.user_agent.str.startswith("Webglass").groupby(agents.client).any()
+    ranked = run(logs.session_anomalies).sort_values("place")
+    is_program = ~ranked.client.map(is_browser)
+    assert ranked.anomaly_score.is_monotonic_decreasing
+    assert is_program[: len(ranked) // 50].mean() >= 3 * is_program.mean()
+
+
 def test_segments_are_compact_and_every_client_is_near_its_own(run, exact_sessions):
     clients = run(predictions.client_segments).set_index("client").sort_index()
     profiles = exact_sessions.groupby("client").agg(
