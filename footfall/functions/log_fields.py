@@ -105,22 +105,18 @@ def method_of(tokens: Column) -> Column:
     return F.when(text.startswith('"'), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _after_third_quote(line: Column) -> Column:
-    return F.get(F.split(line, '"', 4), 3)
+def quoted_parts_of(line: Column) -> Column:
+    """The line split at every double quote."""
+    return F.split(line, '"')
 
 
-def _after_last_quote(line: Column) -> Column:
-    return F.substring_index(line, '"', -1)
-
-
-def user_agent_of(line: Column) -> Column:
+def user_agent_of(parts: Column) -> Column:
     """The text between the third and the last double quote; null with fewer than four."""
-    rest = _after_third_quote(line)
-    length = F.length(rest) - F.length(_after_last_quote(line)) - 1
-    return F.when(rest.contains('"'), F.left(rest, length))
+    inside = F.size(parts) - 4
+    return F.when(inside > 0, F.array_join(F.slice(parts, 4, inside), '"'))
 
 
-def trailing_tokens_of(line: Column) -> Column:
-    """The tokens after the user agent, TLS cipher and protocol first; null without an agent."""
-    tokens = F.regexp_extract_all(_after_last_quote(line), F.lit(r"\S+"), 0)
-    return F.when(_after_third_quote(line).contains('"'), tokens)
+def trailing_token_of(parts: Column, position: int) -> Column:
+    """A token after the user agent, where 0 is the TLS cipher and 1 the protocol; else null."""
+    tokens = F.regexp_extract_all(F.element_at(parts, -1), F.lit(r"\S+"), 0)
+    return F.when(F.size(parts) > 4, F.get(tokens, position))

@@ -60,16 +60,20 @@ def rejected_lines(checked: DataFrame, *keep: str) -> DataFrame:
 def parse_hits(lines: DataFrame, **extra: Column) -> DataFrame:
     """One hit (``client``, ``ts``, ``uri``) per well-formed line; repeated lines stay.
 
-    ``extra`` names further columns to compute from ``raw_line`` and ``tokens``.
+    ``extra`` names further columns to compute from the line's ``tokens`` and ``quoted_parts``.
     """
     extras = [value.alias(name) for name, value in extra.items()]
-    hits = check_lines(lines).where(is_hit())
-    return hits.select(*_other_columns(lines), "client", "ts", "uri", *extras)
+    return (
+        check_lines(lines)
+        .where(is_hit())
+        .withColumn("quoted_parts", fields.quoted_parts_of(F.col("raw_line")))
+        .select(*_other_columns(lines), "client", "ts", "uri", *extras)
+    )
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
     """Hits with all the log's other fields, typed. A field that cannot be read is null."""
-    line = F.col("raw_line")
+    parts = F.col("quoted_parts")
     details = {
         "balancer": Token.BALANCER.of(),
         "backend": fields.unless_dash(Token.BACKEND.of()),
@@ -81,9 +85,9 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         "received_bytes": fields.as_count(Token.RECEIVED_BYTES.of()),
         "sent_bytes": fields.as_count(Token.SENT_BYTES.of()),
         "http_method": fields.method_of(F.col("tokens")),
-        "user_agent": fields.user_agent_of(line),
-        "tls_cipher": fields.unless_dash(F.get(fields.trailing_tokens_of(line), 0)),
-        "tls_protocol": fields.unless_dash(F.get(fields.trailing_tokens_of(line), 1)),
+        "user_agent": fields.user_agent_of(parts),
+        "tls_cipher": fields.unless_dash(fields.trailing_token_of(parts, 0)),
+        "tls_protocol": fields.unless_dash(fields.trailing_token_of(parts, 1)),
     }
     requests = parse_hits(lines, **details)
     return requests.select(*_other_columns(lines), "ts", "client", "uri", *details)

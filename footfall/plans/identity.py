@@ -19,7 +19,8 @@ from footfall.runtime import checkpoint
 def agent_sessions(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Sessions per address and user agent, with the number of agents behind the address."""
     visitor = ("client", "user_agent")
-    hits = parse_hits(lines, user_agent=F.coalesce(user_agent_of(F.col("raw_line")), F.lit("-")))
+    agent = F.coalesce(user_agent_of(F.col("quoted_parts")), F.lit("-"))
+    hits = parse_hits(lines, user_agent=agent)
     session_no = F.row_number().over(Window.partitionBy(*visitor).orderBy("session_start"))
     sessions = sessionize(hits, replace(rule, keys=visitor))
     sessions = checkpoint(sessions.withColumn("new_agent", (session_no == 1).cast("int")))
