@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="the folder in which log or feed files arrive")
     stream.add_argument("folder", help="the folder of the job's tables and saved progress")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--window", type=_window, help="for session jobs, the window in seconds")
     return parser
 
 
@@ -157,9 +158,7 @@ def _run(options: argparse.Namespace) -> None:
     job = catalog().get(options.job)
     if job is None:
         raise ValueError(f"there is no job {options.job!r}; see the list command")
-    if options.folder and "folder" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} takes no folder")
-    stored_in = {"folder": options.folder} if options.folder else {}
+    stored_in = _given(options.job, job, folder=options.folder)
     result = job(build_session(), options.data_dir, **stored_in)
     if options.output:
         result.write.parquet(options.output)
@@ -195,7 +194,9 @@ def _roll_over(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job; without --every it catches up and stops."""
-    job = STREAM_JOBS[options.job](build_session(), options.folder)
+    kind = STREAM_JOBS[options.job]
+    settings = _given(options.job, kind, window_s=options.window)
+    job = kind(build_session(), options.folder, **settings)
     if options.every:
         wait_for(job.start(job.read_inbox(options.inbox), processingTime=options.every))
     else:
@@ -203,5 +204,13 @@ def _stream(options: argparse.Namespace) -> None:
         job.result().show(truncate=False)
 
 
+def _given(name: str, job: Callable, **optional: object) -> dict[str, object]:
+    """The optional arguments that were given, refusing any that the job does not take."""
+    given = {argument: value for argument, value in optional.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{name} takes no {', '.join(sorted(unknown))}")
+    return given
+
+
 def _tell(changed: bool) -> None:
     print("committed" if changed else "nothing to do")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import SECOND_US
 from footfall.operators.sessions import DEFAULT_WINDOW_S
 from footfall.operators.timeline import gaps
-from footfall.runtime import checkpoint, empty_table
+from footfall.runtime import cached, empty_table
 
 _SCHEMA = "component string, weight double, mean_log double, sd_log double, beyond_window double"
 _MIN_SD = 0.01
@@ -63,18 +63,12 @@ def fit_gap_mixture(
     expectation-maximization is one aggregation, which returns six numbers.
     """
     pauses = gaps(hits).where(F.col("gap_us") >= SECOND_US)
-    logs = checkpoint(pauses.select(F.log(F.col("gap_us") / SECOND_US).alias("x")))
-    if logs.isEmpty():
-        return empty_table(hits.sparkSession, _SCHEMA)
-
-    x = F.col("x")
-    within, between = FIRST_GUESS
-    for _ in range(iterations):
-        odds = F.exp(between.log_density(x) - within.log_density(x))
-        shared = logs.withColumn("share", 1 / (1 + odds))
-        share = F.col("share")
-        near, far = shared.agg(within.moments(x, share), between.moments(x, 1 - share)).first()
-        within, between = within.refit(*near), between.refit(*far)
+    components = FIRST_GUESS
+    with cached(pauses.select(F.log(F.col("gap_us") / SECOND_US).alias("x"))) as logs:
+        if not logs.count():
+            return empty_table(hits.sparkSession, _SCHEMA)
+        for _ in range(iterations):
+            components = _improve(logs, *components)
 
     def row(part: Component) -> Column:
         beyond = 1 - NormalDist(part.mean, part.sd).cdf(math.log(window_s))
@@ -82,4 +76,12 @@ def fit_gap_mixture(
         return F.struct(*map(F.lit, values)).cast(f"struct<{_SCHEMA}>")
 
     one_row = hits.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.array(row(within), row(between))))
+    return one_row.select(F.inline(F.array(*map(row, components))))
+
+
+def _improve(logs: DataFrame, one: Component, other: Component) -> tuple[Component, Component]:
+    """Share every pause between the components by weighted density, and refit both."""
+    x, share = F.col("x"), F.col("share")
+    shared = logs.withColumn("share", 1 / (1 + F.exp(other.log_density(x) - one.log_density(x))))
+    of_one, of_other = shared.agg(one.moments(x, share), other.moments(x, 1 - share)).first()
+    return one.refit(*of_one), other.refit(*of_other)

@@ -26,7 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Write timestamps with statistics, so that later reads can skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Let Spark remove checkpoints that the application no longer uses.
+}
+
+# Settings that Spark reads only when the application starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,11 +39,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Open a session with the recommended settings, overridden by ``settings``."""
+    """Open a session with ``settings``, and the recommended ones wherever nothing else is set."""
     builder = SparkSession.builder.appName("footfall")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

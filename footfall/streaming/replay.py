@@ -17,7 +17,7 @@ from footfall.streaming.jobs import StreamJob
 
 def replay_feed(job: StreamJob, feed: DataFrame, inbox: str, batches: int = 3) -> None:
     """Feed archived collector rows to ``job`` in order of arrival."""
-    for rows in instalments(feed, F.unix_micros("received_at"), batches):
+    for rows in instalments(feed, F.col("received_at"), batches):
         rows.write.mode("append").parquet(inbox)
         job.catch_up(job.read_inbox(inbox))
 

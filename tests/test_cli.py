@@ -19,11 +19,12 @@ def test_ready_made_jobs_are_listed_and_run(spark, tables, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 20
 
 
-def test_unknown_jobs_missing_tables_and_wrong_folders_are_refused(tables, tmp_path):
+def test_unknown_jobs_missing_tables_and_wrong_options_are_refused(tables, tmp_path):
     assert main(["run", "no_such_job", tables]) == 2
     assert main(["run", "parse_hits", str(tmp_path)]) == 2
     assert main(["run", "parse_hits", tables, "--folder", str(tmp_path)]) == 2
     assert main(["run", "parse_hits", tables, "--output", str(tmp_path)]) == 2
+    assert main(["stream", "log-ingest", tables, str(tmp_path), "--window", "60"]) == 2
 
 
 @pytest.mark.parametrize(
@@ -48,3 +49,9 @@ def test_a_stream_catches_up_and_shows_its_result(tables, tmp_path, capsys):
     shutil.copy(f"{tables}/new_hits.parquet", tmp_path / "inbox")
     assert main(["stream", "distinct-hits", f"{tmp_path}/inbox", f"{tmp_path}/job"]) == 0
     assert "shop.example.com" in capsys.readouterr().out
+
+
+def test_commands_leave_the_users_own_settings_alone(spark, tables):
+    assert main(["run", "parse_hits", tables]) == 0
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
