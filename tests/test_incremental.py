@@ -1,5 +1,7 @@
 """Stored tables under late, repeated and replaced deliveries, and under stopped runs."""
 
+import random
+
 import pytest
 
 from footfall.incremental import (
@@ -162,6 +164,21 @@ def test_a_late_hit_bridges_inactivity_sessions_across_midnight(spark, reopen):
     ]
 
 
+@pytest.mark.parametrize("kind", ["anchored", "inactivity"])
+def test_deliveries_in_any_order_add_up_to_one_run_over_everything(spark, reopen, kind):
+    chance, so_far = random.Random(8), []
+    job = anchored_sessions if kind == "anchored" else inactivity_sessions
+    for number, midnights in enumerate([(1, 2, 3), (3,), (2, 3), (1,)]):
+        delivery = [
+            (f"c{chance.randrange(25)}", chance.choice(midnights) * DAY + 300 * step)
+            for step in chance.choices(range(-9, 10), k=150)
+        ]
+        job.merge_delivery(reopen(), str(number), hits(spark, delivery))
+        so_far += delivery
+    stored = SessionTable(reopen()).read() if kind == "anchored" else job.read_sessions(reopen())
+    assert rows(stored, *SPAN) == brute_force.sessions(so_far, kind=kind)
+
+
 def test_rollover_carries_open_sessions_and_a_repeated_run_doubles_nothing(spark, reopen):
     times = [DAY - 900, DAY, DAY + 1, 2 * DAY - 5, 2 * DAY + 1, 2 * DAY + 2]
     given = hits(spark, [("a", time) for time in times] + [("b", DAY - 900.000001)])
