@@ -22,7 +22,7 @@ from footfall.operators.parsing import parse_hits
 from footfall.operators.ranking import with_place
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule
 from footfall.operators.skew import lookup
-from footfall.runtime import checkpoint
+from footfall.runtime import checkpoint, staged
 
 # Signals of one aspect are related, so an aspect scores only the highest of its signals.
 ASPECTS = {
@@ -47,7 +47,7 @@ def session_signals(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
     ``off_the_map`` how few clients visit the same sections of the site. The error signals are
     shares of hits that forgive one error, which any visitor may meet.
     """
-    hits = checkpoint(
+    hits = staged(
         parse_hits(
             lines.select("raw_line"),
             section=section_of("uri"),

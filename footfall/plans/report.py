@@ -31,7 +31,7 @@ from footfall.operators.sessions import (
     sessionize,
 )
 from footfall.operators.skew import lookup
-from footfall.runtime import cached, checkpoint
+from footfall.runtime import cached, checkpoint, staged
 from footfall.sources import files
 from footfall.sources.log_files import read_log
 
@@ -242,7 +242,7 @@ def balancer_summaries(
     """Both summary lines for every balancer in ``deliveries``, each sessionized by itself."""
     senders = deliveries.select("file_id", "balancer")
     listed = lookup(lines, senders, "file_id", salt=["line_id"], how="inner")
-    hits = checkpoint(parse_hits(listed.select("balancer", "raw_line")))
+    hits = staged(parse_hits(listed.select("balancer", "raw_line")))
     rule = replace(options.rule, keys=("balancer", *options.rule.keys))
     sessions = measures.sessions_with_urls(hits, rule)
     balancers = deliveries.select("balancer").distinct()

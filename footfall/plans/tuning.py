@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total, whole_quotient
+from footfall.functions.numbers import whole_quotient
 from footfall.functions.times import SECOND_US, micros_between, period_number
 from footfall.operators.measures import mean_seconds, session_totals
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
 from footfall.operators.timeline import gaps, with_neighbours
-from footfall.runtime import checkpoint
+from footfall.runtime import staged
 
 SWEEP_WINDOWS_S = (0, 60, 300, 900, 1_800, 3_600, 86_400)
 
@@ -25,36 +25,47 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
     the same URL; it is once-only in a session exactly if neither time lies inside.
     """
     revisits = with_neighbours(hits, keys=["client", "uri"])
-    revisits = checkpoint(revisits.select("client", "ts", "previous_ts", "next_ts"))
-    rows = [_sweep_row(revisits, SessionRule(window_s=window_s)) for window_s in windows_s]
-    return functools.reduce(DataFrame.union, rows)
-
-
-def _sweep_row(revisits: DataFrame, rule: SessionRule) -> DataFrame:
-    sessions = sessionize(revisits, rule)
-    nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
-    repeated = (F.col("previous_ts") >= F.col("session_start")) | (
-        F.col("next_ts") <= F.col("session_end")
-    )
-    repeats = join_sessions(revisits.where(nearest <= rule.window_us), sessions, rule).agg(
-        F.count_if(repeated).alias("repeated_hits")
-    )
-    once_only = total("hits") - total("repeated_hits")
+    revisits = staged(revisits.select("client", "ts", "previous_ts", "next_ts"))
+    parts = [
+        totals.withColumn("window_s", F.lit(window_s))
+        for window_s in dict.fromkeys(windows_s)
+        for totals in _sweep_totals(revisits, SessionRule(window_s=window_s))
+    ]
+    seconds = mean_seconds(F.sum("total_duration_us"), F.sum("multi_hit_hits"))
+    once_only = F.sum("hits") - F.sum("repeated_hits")
     return (
-        session_totals(sessions)
-        .unionByName(repeats, allowMissingColumns=True)
+        functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("window_s")
         .agg(
-            F.lit(rule.window_s).alias("window_s"),
-            total("sessions").alias("sessions"),
-            total("multi_hit_sessions").alias("multi_hit_sessions"),
-            mean_seconds(F.sum("total_duration_us"), F.sum("multi_hit_hits")).alias(
-                "seconds_per_hit"
-            ),
+            F.sum("sessions").alias("sessions"),
+            F.sum("multi_hit_sessions").alias("multi_hit_sessions"),
+            seconds.alias("seconds_per_hit"),
             F.try_divide(once_only, F.sum("sessions")).alias("avg_once_only_urls"),
         )
     )
 
 
+def _sweep_totals(revisits: DataFrame, rule: SessionRule) -> list[DataFrame]:
+    """One-row tables: the sessions' totals, and counts of hits whose URL recurs in their session.
+
+    Most hits need no join to tell. A session cannot fit between two revisits that are at most a
+    window apart, and cannot reach a revisit that is further away than that.
+    """
+    nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
+    hemmed_in = micros_between("previous_ts", "next_ts") <= rule.window_us
+    certain = (hemmed_in | (nearest == 0)).eqNullSafe(True)
+    in_doubt = revisits.where(~certain & (nearest <= rule.window_us))
+
+    sessions = sessionize(revisits, rule)
+    start, end = F.col("session_start"), F.col("session_end")
+    recurs = (F.col("previous_ts") >= start) | (F.col("next_ts") <= end)
+    return [
+        session_totals(sessions),
+        revisits.agg(F.count_if(certain).alias("repeated_hits")),
+        join_sessions(in_doubt, sessions, rule).agg(F.count_if(recurs).alias("repeated_hits")),
+    ]
+
+
 def rule_comparison(hits: DataFrame, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
     """Per client, the number of sessions under the anchored, inactivity and fixed-clock rules.
 

@@ -101,8 +101,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
-    Dearer than :func:`checkpoint`, but the optimizer then sees the table's true size. Loops need
-    that, because a checkpoint inherits size estimates that multiply with every join.
+    Slower to set up than :func:`checkpoint`, but quicker to read, and the optimizer sees its true
+    size. Loops need that, because a checkpoint inherits estimates that multiply with every join.
     """
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
