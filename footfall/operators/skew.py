@@ -63,7 +63,8 @@ def lookup(
 
     The table is measured first, so it should be cheap to read twice. A small one is broadcast.
     Beyond that, keys are split by a hash of the ``salt`` columns, and a row of the table is copied
-    once for each piece that its key has. ``how`` is ``left`` or ``inner``.
+    once for each piece that its key has, which takes a second pass over ``rows``.
+    ``how`` is ``left`` or ``inner``.
     """
     size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= max_broadcast_bytes:
