@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import hot_key_splits, with_group_aggregate
-from footfall.runtime import staged
+from footfall.runtime import release, staged
 
 HUB_DEGREE = 100_000
 # Only the largest hubs need splitting: any other node has under a thousandth of the links.
@@ -70,16 +70,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = staged(_small_star(staged(_large_star(edges))))
+        shortened = _large_star(edges)
+        release(edges)
+        edges = staged(_small_star(shortened))
+        release(shortened)
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
-    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(staged(smallest), "root", "left").select(
-        "node", F.coalesce("smallest", "root").alias("root")
-    )
+    smallest = staged(edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest"))
+    moved = edges.join(smallest, "root", "left")
+    shortened = staged(moved.select("node", F.coalesce("smallest", "root").alias("root")))
+    release(smallest)
+    return shortened
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

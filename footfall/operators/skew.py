@@ -50,6 +50,11 @@ def with_group_aggregate(
     return salted.join(results, piece).select(*rows.columns, name)
 
 
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure ``table``, which takes one pass over it, against the limit for a broadcast."""
+    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= max_bytes
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -66,8 +71,7 @@ def lookup(
     once for each piece that its key has, which takes a second pass over ``rows``.
     ``how`` is ``left`` or ``inner``.
     """
-    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if size <= max_broadcast_bytes:
+    if fits_broadcast(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
     piece = [key, "_salt"] if isinstance(key, str) else [*key, "_salt"]
     salted = _salted(rows, salt)

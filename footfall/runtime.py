@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.sources import files
+
 # Every job gives the same rows without these settings; they make it faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +38,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -106,7 +111,20 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`staged` wrote in this run and that nothing will read again.
+
+    Any other DataFrame is left alone, so no path of the caller's can be removed.
+    """
+    for table in tables:
+        if path := _staged_folders.pop(table, None):
+            system, location = files.locate(table.sparkSession, path)
+            system.delete(location, True)
 
 
 @contextmanager

@@ -7,20 +7,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last components of the paths that match a path or glob."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -28,7 +29,7 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
 
     def spelled_out(name: str) -> str:
-        system, location = _locate(spark, name)
+        system, location = locate(spark, name)
         return system.makeQualified(location).toString().rstrip("/") + "/"
 
     return spelled_out(path).startswith(spelled_out(folder))
@@ -36,7 +37,7 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,20 +45,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write or overwrite a small UTF-8 file, creating its folder if need be."""
-    system, location = _locate(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or overwrite a small file, creating its folder if need be."""
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or overwrite a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new small file appear whole or not at all, by renaming a finished draft."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was published by another run")
