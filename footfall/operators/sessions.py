@@ -14,6 +14,8 @@ is the band's first event in its slot. One task can therefore list all possible
 without seeing the others, and merge the remaining events into them. Chains of anchors soon run
 together, so few spans survive, and their number is bounded by the length of the log rather than
 by its traffic. A last scan over a key's surviving spans picks the true anchors.
+
+Only keys that are measured to be hot go through bands. All others take just that last scan.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql.types import StructField, StructType
 from footfall.functions.numbers import floor_quotient, whole_quotient
 from footfall.functions.times import SECOND_US, from_micros, to_micros
 from footfall.operators.anchor_scan import FIRST, merge_into_anchors
-from footfall.operators.skew import hot_key_splits
+from footfall.operators.skew import HotKeys, hot_key_splits
 
 ANCHORED = "anchored"
 INACTIVITY = "inactivity"
@@ -97,6 +99,7 @@ def sessionize(
     maxima: Mapping[str, Column] | None = None,
     extending: DataFrame | None = None,
     splits: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per session, with its keys, ``duration_us`` and ``hit_count``.
 
@@ -111,6 +114,8 @@ def sessionize(
             extend or, under the inactivity rule, bridge. Under the anchored rule no event may
             precede the start of one of its key's earlier sessions.
         splits: Over how many tasks to spread one key; by default, the whole cluster.
+        hot: Which keys to spread under the anchored rule; any choice gives the same rows. By
+            default they are measured at once, so cache ``events`` if it is dear to compute.
     """
     wanted = {"sum": {"hit_count": F.lit(1), **(sums or {})}, "min": minima, "max": maxima}
     measures, reducers = {}, {_LAST: "max"}
@@ -135,8 +140,14 @@ def sessionize(
     elif rule.kind == INACTIVITY:
         merged = _merge_until_pause(spans, rule, reducers)
     else:
+        # Sums get the wider types that Spark's own aggregation would give them.
+        spans = spans.to(_merge_simultaneous(spans, rule, reducers).schema)
         bands = splits or hot_key_splits(events.sparkSession)
-        merged = _merge_anchored(spans, rule, reducers, bands)
+        hot = HotKeys.measure(spans, rule.keys, bands) if hot is None else hot
+        if hot:
+            busy, ordinary = hot.split(spans)
+            spans = ordinary.unionByName(_merge_in_bands(busy, rule, reducers, bands))
+        merged = _scan(spans, rule, reducers, partial=False)
     return merged.select(
         *rule.keys,
         from_micros(F.col(FIRST), kind).alias("session_start"),
@@ -171,7 +182,7 @@ def join_sessions(
 def tag_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Sessionize ``events`` and add to each the columns of its session.
 
-    ``events`` is read twice, so cache it first if it is dear to compute.
+    ``events`` is read several times, so cache it first if it is dear to compute.
     """
     return join_sessions(events, sessionize(events, rule), rule)
 
@@ -202,7 +213,7 @@ def _merge_until_pause(
     )
 
 
-def _merge_anchored(
+def _merge_in_bands(
     spans: DataFrame, rule: SessionRule, reducers: Mapping[str, str], bands: int
 ) -> DataFrame:
     # Copies of one event all fall in one band, so they are combined on the map side first.
@@ -212,7 +223,7 @@ def _merge_anchored(
         banded = spans.withColumn("_band", whole_quotient(phase, rule.slot_us // bands + 1))
         spans = _scan(banded, rule, reducers, partial=True).drop("_band")
         bands //= _BANDS_MERGED_PER_PASS
-    return _scan(spans, rule, reducers, partial=False)
+    return spans
 
 
 def _scan(

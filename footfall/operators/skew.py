@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
+from footfall.runtime import staged
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+HOT_ROWS = 200_000
 _MIN_SPLITS = 16
 _PARTITIONS_PER_CORE = 8
 
@@ -25,6 +28,36 @@ def hot_key_splits(spark: SparkSession) -> int:
     return max(_MIN_SPLITS, cores, partitions // _PARTITIONS_PER_CORE)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Some values of the columns ``keys``, known by their hashes. False if there are none."""
+
+    keys: Sequence[str]
+    hashes: Sequence[int] = ()
+
+    @classmethod
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], splits: int, min_rows: int | None = None
+    ) -> HotKeys:
+        """The keys above ``min_rows`` and above half of what one of ``splits`` tasks should get.
+
+        Fewer than ``2 * splits`` keys can be that large, however many rows there are.
+        """
+        counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+        large = counts.where(F.col("count") > (HOT_ROWS if min_rows is None else min_rows))
+        sizes = dict(large.orderBy(F.desc("count"), "key").take(2 * splits))
+        share = sizes.pop(None, 0) / (2 * splits)
+        return cls(keys, [key for key, size in sizes.items() if size > share])
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with one of these keys, and all others."""
+        is_hot = F.xxhash64(*self.keys).isin(list(self.hashes))
+        return rows.where(is_hot), rows.where(~is_hot)
+
+
 def with_group_aggregate(
     rows: DataFrame,
     name: str,
@@ -55,6 +88,12 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= max_bytes
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and measure one side of a join. If it is small, the other side is not shuffled."""
+    table = staged(rows)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -67,12 +106,21 @@ def lookup(
     """Join ``rows``, in which one ``key`` may dominate, to a table with one row per key.
 
     The table is measured first, so it should be cheap to read twice. A small one is broadcast.
-    Beyond that, keys are split by a hash of the ``salt`` columns, and a row of the table is copied
-    once for each piece that its key has, which takes a second pass over ``rows``.
-    ``how`` is ``left`` or ``inner``.
+    Beyond that, it takes a :func:`salted_join`. ``how`` is ``left`` or ``inner``.
     """
     if fits_broadcast(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, salt=salt, how=how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str | list[str], *, salt: Sequence[str], how: str
+) -> DataFrame:
+    """Like :func:`lookup`, for a table that is known to grow with ``rows``.
+
+    Keys are split by a hash of the ``salt`` columns, and a row of the table is copied once for
+    each piece that its key has, which takes a second pass over ``rows``.
+    """
     piece = [key, "_salt"] if isinstance(key, str) else [*key, "_salt"]
     salted = _salted(rows, salt)
     copies = salted.select(piece).distinct().join(table, key)

@@ -13,17 +13,17 @@ from footfall.operators.graphs import connected_components
 from footfall.operators.parsing import parse_hits
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, sessionize
 from footfall.operators.skew import lookup, with_group_aggregate
-from footfall.runtime import checkpoint
+from footfall.runtime import cached, checkpoint
 
 
 def agent_sessions(lines: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Sessions per address and user agent, with the number of agents behind the address."""
     visitor = ("client", "user_agent")
     agent = F.coalesce(user_agent_of(F.col("quoted_parts")), F.lit("-"))
-    hits = parse_hits(lines, user_agent=agent)
     session_no = F.row_number().over(Window.partitionBy(*visitor).orderBy("session_start"))
-    sessions = sessionize(hits, replace(rule, keys=visitor))
-    sessions = checkpoint(sessions.withColumn("new_agent", (session_no == 1).cast("int")))
+    with cached(parse_hits(lines, user_agent=agent).select(*visitor, "ts")) as hits:
+        sessions = sessionize(hits, replace(rule, keys=visitor))
+        sessions = checkpoint(sessions.withColumn("new_agent", (session_no == 1).cast("int")))
     return with_group_aggregate(
         sessions, "client_agents", F.sum, "new_agent", by=["client"], salt=["user_agent"]
     ).select(*visitor, "session_start", "hit_count", "duration_us", "client_agents")

@@ -251,12 +251,10 @@ def balancer_summaries(
 
 
 def _sessions_for(outputs: Sequence[str], hits: DataFrame, rule: SessionRule) -> DataFrame:
-    """Sessions with URL counts only if an output needs them, and kept only if several do."""
-    if UNIQUE_URL in outputs:
-        with cached(hits):
-            return checkpoint(measures.sessions_with_urls(hits, rule))
-    sessions = sessionize(hits, rule)
-    return checkpoint(sessions) if len(outputs) > 1 else sessions
+    """Sessions, with URL counts only if an output needs them. Each line is parsed once."""
+    with_urls = UNIQUE_URL in outputs
+    with cached(hits if with_urls else hits.select(*rule.keys, rule.time)) as parsed:
+        return checkpoint((measures.sessions_with_urls if with_urls else sessionize)(parsed, rule))
 
 
 def _with_summary_lines(totals: DataFrame, options: ReportOptions) -> DataFrame:

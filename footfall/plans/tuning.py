@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import whole_quotient
+from footfall.functions.numbers import total, whole_quotient
 from footfall.functions.times import SECOND_US, micros_between, period_number
 from footfall.operators.measures import mean_seconds, session_totals
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
+from footfall.operators.skew import HotKeys, hot_key_splits
 from footfall.operators.timeline import gaps, with_neighbours
 from footfall.runtime import staged
 
@@ -22,48 +23,61 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
     """The report's figures under anchored sessions of each window: one row per window.
 
     URLs are shuffled for all windows together. Each hit learns when its client last and next hit
-    the same URL; it is once-only in a session exactly if neither time lies inside.
+    the same URL; it is once-only in a session exactly if neither time lies inside. Most hits need
+    no join to tell. A session cannot fit between two revisits that are at most a window apart,
+    and cannot reach a revisit that is further away than that.
     """
-    revisits = with_neighbours(hits, keys=["client", "uri"])
-    revisits = staged(revisits.select("client", "ts", "previous_ts", "next_ts"))
-    parts = [
-        totals.withColumn("window_s", F.lit(window_s))
-        for window_s in dict.fromkeys(windows_s)
-        for totals in _sweep_totals(revisits, SessionRule(window_s=window_s))
-    ]
+    rules = [SessionRule(window_s=window_s) for window_s in dict.fromkeys(windows_s)]
+    hot = HotKeys.measure(hits, ["client"], hot_key_splits(hits.sparkSession))
+    revisits = staged(_revisits(hits, hot))
+    sessions = staged(_stacked(_labelled(sessionize(revisits, r, hot=hot), r) for r in rules))
+    nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
+
+    def is_certain(rule: SessionRule) -> Column:
+        hemmed_in = micros_between("previous_ts", "next_ts") <= rule.window_us
+        return (hemmed_in | (nearest == 0)).eqNullSafe(True)
+
+    def doubtful_repeats(rule: SessionRule) -> DataFrame:
+        in_doubt = revisits.where(~is_certain(rule) & (nearest <= rule.window_us))
+        tagged = join_sessions(in_doubt, sessions.where(F.col("window_s") == rule.window_s), rule)
+        recurs = tagged.where("previous_ts >= session_start OR next_ts <= session_end")
+        return recurs.select("window_s", F.lit(1).alias("repeated_hits"))
+
+    counts = F.array(*(F.struct(F.lit(r.window_s), F.count_if(is_certain(r))) for r in rules))
+    certain = revisits.agg(counts.alias("counts")).select(F.inline("counts"))
+    parts = [session_totals(sessions, "window_s"), certain.toDF("window_s", "repeated_hits")]
     seconds = mean_seconds(F.sum("total_duration_us"), F.sum("multi_hit_hits"))
     once_only = F.sum("hits") - F.sum("repeated_hits")
     return (
-        functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        _stacked([*parts, *(doubtful_repeats(rule) for rule in rules if rule.window_s)])
         .groupBy("window_s")
         .agg(
-            F.sum("sessions").alias("sessions"),
-            F.sum("multi_hit_sessions").alias("multi_hit_sessions"),
+            total("sessions").alias("sessions"),
+            total("multi_hit_sessions").alias("multi_hit_sessions"),
             seconds.alias("seconds_per_hit"),
             F.try_divide(once_only, F.sum("sessions")).alias("avg_once_only_urls"),
         )
     )
 
 
-def _sweep_totals(revisits: DataFrame, rule: SessionRule) -> list[DataFrame]:
-    """One-row tables: the sessions' totals, and counts of hits whose URL recurs in their session.
+def _revisits(hits: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each hit's ``client`` and ``ts``, and the ``previous_ts`` and ``next_ts`` of its URL."""
+    busy, ordinary = hot.split(hits)
+    along = Window.partitionBy("client", "uri").orderBy("ts")
+    neighbours = {"previous_ts": F.lag("ts").over(along), "next_ts": F.lead("ts").over(along)}
+    parts = [ordinary.withColumns(neighbours)]
+    if hot:
+        parts.append(with_neighbours(busy, keys=["client", "uri"]))
+    return _stacked(part.select("client", "ts", *neighbours) for part in parts)
 
-    Most hits need no join to tell. A session cannot fit between two revisits that are at most a
-    window apart, and cannot reach a revisit that is further away than that.
-    """
-    nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
-    hemmed_in = micros_between("previous_ts", "next_ts") <= rule.window_us
-    certain = (hemmed_in | (nearest == 0)).eqNullSafe(True)
-    in_doubt = revisits.where(~certain & (nearest <= rule.window_us))
-
-    sessions = sessionize(revisits, rule)
-    start, end = F.col("session_start"), F.col("session_end")
-    recurs = (F.col("previous_ts") >= start) | (F.col("next_ts") <= end)
-    return [
-        session_totals(sessions),
-        revisits.agg(F.count_if(certain).alias("repeated_hits")),
-        join_sessions(in_doubt, sessions, rule).agg(F.count_if(recurs).alias("repeated_hits")),
-    ]
+
+def _labelled(sessions: DataFrame, rule: SessionRule) -> DataFrame:
+    return sessions.withColumn("window_s", F.lit(rule.window_s))
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    return functools.reduce(union, tables)
 
 
 def rule_comparison(hits: DataFrame, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:

@@ -19,7 +19,7 @@ from footfall.plans.report import (
     Report,
     ReportOptions,
 )
-from footfall.runtime import scratch_folder
+from footfall.runtime import scratch_folder, staged
 from footfall.sources.archive import restore_log
 from footfall.sources.log_files import read_log
 from footfall.sources.tables import read_table
@@ -110,7 +110,7 @@ def unique_url_report(spark: SparkSession, data_dir: str, folder: str | None = N
 def session_counts_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 sessions that the report prints: the first by client and start time."""
     hits = parse_hits(read_table(spark, data_dir, "access_log"))
-    return report.first_session_counts(sessionize(hits))
+    return report.first_session_counts(sessionize(staged(hits.select("client", "ts"))))
 
 
 def balancer_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from footfall import (
 )
 from footfall.operators.sessions import MAX_WINDOW_S
 from footfall.plans import session_tables
+from footfall.operators.skew import HotKeys
 from tests import brute_force
 from tests.builders import hits, rows, table
 
@@ -63,10 +64,13 @@ def test_sessions_equal_the_brute_force_ones(spark, kind, window_s):
 
 
 @pytest.mark.parametrize("splits", [1, 3, 4_000, 40_000])
-def test_the_size_of_the_cluster_changes_nothing(spark, splits):
+@pytest.mark.parametrize("hot_clients", ["true", "client > 'c2'"])
+def test_neither_the_cluster_nor_the_choice_of_hot_keys_matters(spark, splits, hot_clients):
     given = random_timelines(splits)
-    sessions = sessionize(hits(spark, given), SessionRule(window_s=30), splits=splits)
-    assert rows(sessions, *SPAN) == brute_force.sessions(given, 30)
+    events = hits(spark, given)
+    hot = HotKeys.measure(events.where(hot_clients), ["client"], splits=1_000, min_rows=0)
+    sessions = sessionize(events, SessionRule(window_s=30), splits=splits, hot=hot)
+    assert len(hot.hashes) > 100 and rows(sessions, *SPAN) == brute_force.sessions(given, 30)
 
 
 def test_hits_further_apart_than_the_window_are_sessions_of_their_own(spark):
