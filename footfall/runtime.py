@@ -38,6 +38,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Once a table is written, nothing can need the shuffles behind it. By default they would stay on
+# the executors' disks until the next garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -110,7 +114,8 @@ def staged(rows: DataFrame) -> DataFrame:
     size. Loops need that, because a checkpoint inherits estimates that multiply with every join.
     """
     path = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _staged_folders[table] = path
     return table
