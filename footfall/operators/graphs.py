@@ -8,12 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_key_splits, with_group_aggregate
+from footfall.operators.skew import lookup, with_group_aggregate
 from footfall.runtime import release, staged
 
 HUB_DEGREE = 100_000
-# Only the largest hubs need splitting: any other node has under a thousandth of the links.
-_HUBS_TO_SPLIT = 1_000
 _STEPS_PER_TABLE = 10
 
 
@@ -31,29 +29,42 @@ def propagate(
     node's next value is ``gather`` over ``send(value, weight)`` of its incoming links, and a node
     that receives nothing has no row.
 
-    A hub, a node with more than ``hub_degree`` outgoing links, has them dealt into pieces, and
-    only its value is copied to each piece.
+    A hub, a node with more than ``hub_degree`` outgoing links, has them dealt into pieces of
+    about that size, and only its value is copied to each piece. Links tell their target how many
+    pieces it has, so a step needs no further join for that.
     """
     links = staged(links)
-    degrees = links.groupBy("source").count().where(F.col("count") > hub_degree)
-    hubs = [hub for hub, _ in degrees.orderBy(F.desc("count")).take(_HUBS_TO_SPLIT)]
-    pieces = F.when(F.col("source").isin(hubs), hot_key_splits(links.sparkSession)).otherwise(1)
-    key = ["source", "piece"] if hubs else ["source"]
-    links = links.withColumn("piece", F.pmod(F.hash("target"), pieces))
+    pieces = F.ceil(F.count("*") / hub_degree).alias("pieces")
+    hubs = staged(links.groupBy(F.col("source").alias("node")).agg(pieces).where("pieces > 1"))
+    stored, values, key, carried = [links, hubs], start, ["source"], []
 
-    values = start
+    def with_pieces(rows: DataFrame, node: str, salt: str) -> DataFrame:
+        return lookup(rows, hubs.toDF(node, "pieces"), node, salt=[salt]).fillna({"pieces": 1})
+
+    if not hubs.isEmpty():
+        piece = F.pmod(F.hash("target"), "pieces").alias("piece")
+        dealt = with_pieces(links, "source", "target").select(*links.columns, piece)
+        stored.append(links := staged(with_pieces(dealt, "target", "source")))
+        values, key, carried = with_pieces(start, "node", "node"), ["source", "piece"], ["pieces"]
+
+    kept = start
     for step in range(1, steps + 1):
         senders = values.withColumnRenamed("node", "source")
-        if hubs:
-            senders = senders.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        if carried:
+            every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+            senders = senders.select("source", "value", every_piece.alias("piece"))
         values = (
             senders.join(links, key)
-            .groupBy(F.col("target").alias("node"))
+            .groupBy(F.col("target").alias("node"), *carried)
             .agg(gather(send(F.col("value"), F.col("weight"))).alias("value"))
         )
         if step % _STEPS_PER_TABLE == 0 or step == steps:
             values = staged(values)
-    return values
+            if kept is not start:
+                release(kept)
+            kept = values
+    release(*stored)
+    return kept.select("node", "value")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from footfall.functions.numbers import total
 from footfall.functions.shop import HOME_PAGE, is_order
 from footfall.operators.graphs import propagate
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule
+from footfall.operators.skew import lookup
 from footfall.plans.navigation import page_moves
 from footfall.runtime import staged
 
@@ -37,7 +38,8 @@ class PageGraph:
         )
         sources = self.pages.withColumnRenamed("node", "source")
         targets = self.pages.select("page", "node").toDF("to_page", "target")
-        self.links = moves.join(sources, "page").join(targets, "to_page")
+        moves = lookup(moves, sources, "page", salt=["to_page"], how="inner")
+        self.links = lookup(moves, targets, "to_page", salt=["page"], how="inner")
 
     def importance(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """PageRank from a uniform start, weighted by moves. Dead ends spread their score evenly.
