@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.runtime import scratch_folder
-from footfall.sources.archive import read_named_lines
 from footfall.sources.tables import read_table
 from footfall.streaming import anchored, logs, watermarked
 from footfall.streaming.jobs import StreamJob
@@ -54,7 +53,7 @@ def stream_abandoned_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _from_log(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = kind(spark, scratch_folder(spark, "stream"))
-    replay_log(job, read_named_lines(spark, data_dir), f"{job.folder}/inbox")
+    replay_log(job, read_table(spark, data_dir, "access_log"), f"{job.folder}/inbox")
     return job.result()
 
 

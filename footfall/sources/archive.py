@@ -19,5 +19,5 @@ def read_named_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_log(spark: SparkSession, data_dir: str) -> str:
     """Write the whole archive as plain and gzip log files to a new folder, and return its path."""
     log_path = scratch_folder(spark, "log")
-    write_log(read_named_lines(spark, data_dir), log_path)
+    write_log(read_table(spark, data_dir, "access_log"), log_path)
     return log_path

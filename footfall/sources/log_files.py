@@ -2,40 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import total
 from footfall.runtime import empty_table
 from footfall.sources import files
 
+# By default, a stream silently skips files dated more than a week before its newest.
+NO_FILE_EXPIRES = {"maxFileAge": "1000000d"}
+
 _LINE_SCHEMA = "raw_line string"
 _GZIP_RATIO = 10
 _USUAL_TASK_BYTES = 128 * 1024 * 1024
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, task_bytes: int = _USUAL_TASK_BYTES) -> DataFrame:
     """Every line (``raw_line``) of a log file, of a glob, or of all files below a folder.
 
-    A gzip file can only be read by one task. If such a task would outlast the others, the lines
-    are dealt out again, so that parsing, the dearer step, uses every core.
+    A gzip file can only be read by one task. If it could unpack to more than ``task_bytes`` and
+    more than a core's share of the log, its lines are dealt out again, so that parsing, the dearer
+    step, uses every core. All other files reach the parser without a shuffle.
     """
     if not path or not files.exists(spark, path):
         raise FileNotFoundError(f"no log found at {path!r}")
     lines = spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
-    return lines.hint("rebalance", "raw_line") if _gzip_would_lag(spark, path) else lines
+    size, gzipped = F.col("_metadata.file_size"), F.col("_metadata.file_name").endswith(".gz")
+    unpacked = F.when(gzipped, size * _GZIP_RATIO)
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    largest, whole = listing.agg(F.max(unpacked), total(F.coalesce(unpacked, size))).first()
+    limit = max(task_bytes, whole // spark.sparkContext.defaultParallelism)
+    if (largest or 0) <= limit:
+        return lines
+    oversized = gzipped & (size * _GZIP_RATIO > limit)
+    return lines.where(~oversized).union(lines.where(oversized).hint("rebalance", "raw_line"))
 
 
 def stream_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the log files that appear below ``folder``, as a stream."""
-    return spark.readStream.schema(_LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    """The lines of the log files that appear below ``folder``, whatever their age, as a stream."""
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**NO_FILE_EXPIRES)
+    return reader.text(folder, recursiveFileLookup=True)
 
 
 def write_log(lines: DataFrame, folder: str) -> None:
     """Add archived lines, unchanged, to a folder of log files, one file per task.
 
-    Lines whose ``file_name`` ends in ``.gz`` go to gzip files, and all others to plain ones.
+    Lines with an odd ``file_id`` go to gzip files, and all others to plain ones.
     """
-    for compression, chosen in _by_compression(lines).items():
+    for compression, chosen in _by_compression(lines, F.col("file_id") % 2 != 0).items():
         chosen.select("raw_line").write.mode("append").text(folder, compression=compression)
 
 
@@ -45,7 +59,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
     ``lines`` has ``file_id``, ``file_name`` and ``raw_line``. A delivery becomes the folder
     ``file_id=<id>``, so that a very large one can be written and read as several parts.
     """
-    for compression, chosen in _by_compression(lines).items():
+    for compression, chosen in _by_compression(lines, F.col("file_name").endswith(".gz")).items():
         text = chosen.select("file_id", "raw_line").hint("rebalance", "file_id")
         text.write.mode("append").partitionBy("file_id").text(folder, compression=compression)
 
@@ -58,17 +72,5 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).text(folder)
 
 
-def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
-    gzipped = F.col("file_name").endswith(".gz").eqNullSafe(True)
-    return {"gzip": lines.where(gzipped), "none": lines.where(~gzipped)}
-
-
-def _gzip_would_lag(spark: SparkSession, path: str) -> bool:
-    """Whether one task's gzip input could unpack to more than a core's share of the log."""
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    gzip_length = F.when(F.col("path").endswith(".gz"), F.col("length"))
-    largest_gzip, total_bytes = listing.agg(F.max(gzip_length), F.sum("length")).first()
-    if largest_gzip is None:
-        return False
-    unpacked = max(largest_gzip, _USUAL_TASK_BYTES) * _GZIP_RATIO
-    return unpacked > total_bytes / spark.sparkContext.defaultParallelism
+def _by_compression(lines: DataFrame, gzipped: Column) -> dict[str, DataFrame]:
+    return {"gzip": lines.where(gzipped), "none": lines.where(~gzipped.eqNullSafe(True))}

@@ -1,7 +1,10 @@
 """Every exact ready-made job against its SQL statement."""
 
+from pathlib import Path
+
 import pytest
 
+from footfall.operators import skew
 from footfall.operators.ordering import BLOCK_ROWS_SETTING
 from footfall.queries import catalog
 from footfall.queries.sql import statements
@@ -27,3 +30,15 @@ def test_job_is_unchanged_when_long_sessions_are_cut_into_blocks(spark, small_ta
 )
 def test_job_copes_with_empty_tables(spark, empty_tables, name):
     assert_matches_statement(catalog()[name](spark, empty_tables), name, empty_tables)
+
+
+@pytest.mark.parametrize("name", ["window_sweep", "event_sessions", "daily_session_rollover"])
+def test_job_is_unchanged_when_busy_clients_count_as_hot(spark, small_tables, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_ROWS", 0)
+    assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)
+
+
+@pytest.mark.parametrize("name", ["session_report", "stream_log_ingest"])
+def test_job_needs_no_table_but_the_log(spark, small_tables, tmp_path, name):
+    (tmp_path / "access_log.parquet").symlink_to(Path(small_tables, "access_log.parquet"))
+    assert_matches_statement(catalog()[name](spark, str(tmp_path)), name, small_tables)
