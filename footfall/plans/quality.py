@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_quotient, total
@@ -22,13 +22,13 @@ def validate_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Give every archived line a verdict, and account for the malformed ones below ``folder``.
 
     ``quarantine`` receives them unchanged, with ``line_id``, ``file_id`` and ``reason``, and
-    ``verdict_counts`` the number of lines per verdict. Neither may exist yet.
+    ``verdict_counts`` the number of lines per verdict. Both replace those of an earlier run.
     """
     checked = checkpoint(triage_lines(lines).select("line_id", "file_id", "verdict", "raw_line"))
     quarantine = rejected_lines(checked, "line_id", "file_id").hint("rebalance")
-    quarantine.write.parquet(f"{folder}/quarantine")
+    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
     counts = checked.groupBy("verdict").agg(F.count("*").alias("line_count"))
-    counts.write.parquet(f"{folder}/verdict_counts")
+    counts.write.mode("overwrite").parquet(f"{folder}/verdict_counts")
     return checked.select("line_id", "verdict")
 
 
@@ -56,12 +56,26 @@ def delivery_lag(
 ) -> DataFrame:
     """Per balancer, the whole minutes within which ``pct`` percent of its hits were delivered.
 
-    A report that runs sooner than that after the end of its period misses the other hits.
+    A report that runs sooner than that after the end of its period misses the other hits. Where a
+    file was delivered again, each of its lines counts at its first arrival only.
     """
-    arrivals = deliveries.select("file_id", "balancer", "delivered_at")
-    hits = parse_hits(lookup(lines, arrivals, "file_id", salt=["line_id"], how="inner"))
+    again = (F.count("*").over(Window.partitionBy("file_name")) > 1).alias("again")
+    arrivals = deliveries.select("file_id", "file_name", "balancer", "delivered_at", again)
+    named = lookup(lines, arrivals, "file_id", salt=["line_id"], how="inner")
+    # Only the lines of such files need to be told apart; all others are just counted by minute.
+    hits = parse_hits(named.withColumn("line", F.when(F.col("again"), F.md5("raw_line"))))
     minutes = -floor_quotient(micros_between("delivered_at", "ts"), MINUTE_S * SECOND_US)
-    lags = hits.groupBy("balancer", minutes.alias("value")).agg(F.count("*").alias("frequency"))
+    in_turn = Window.partitionBy("file_name", "line").orderBy("delivered_at", "file_id")
+    earlier = F.max("count").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    known = F.coalesce(F.when(F.col("again"), earlier), F.lit(0))
+    lags = (
+        hits.groupBy(*arrivals.columns, "line", minutes.alias("value"))
+        .count()
+        .withColumn("new", F.col("count") - known)
+        .where(F.col("new") > 0)
+        .groupBy("balancer", "value")
+        .agg(F.sum("new").alias("frequency"))
+    )
     percentiles = exact_percentiles(checkpoint(lags), ["balancer"], percents)
     return percentiles.withColumnsRenamed({"size": "hits", "value": "lag_minutes"})
 

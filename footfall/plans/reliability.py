@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.log_fields import Token, as_count, as_seconds, has_status_class, unless_dash
@@ -25,8 +25,12 @@ from footfall.operators.sessions import (
     join_sessions,
     sessionize,
 )
+from footfall.operators.skew import lookup
 from footfall.runtime import checkpoint
 
+# In a period's expected error rate, the long-run rate weighs as much as this many hits.
+_LONG_RUN_HITS = 200
+
 
 def backend_health(lines: DataFrame) -> DataFrame:
     """Per backend and UTC hour: hits, server errors, bytes sent and the exact p95 of latency."""
@@ -58,12 +62,16 @@ def backend_health(lines: DataFrame) -> DataFrame:
 def backend_incidents(
     lines: DataFrame, period_s: int = 900, min_errors: int = 3, min_ratio: float = 3.0
 ) -> DataFrame:
-    """Stretches in which one backend failed far more often than the site does, and who was hit.
+    """Stretches in which one backend failed far more often than the others, and who was hit.
+
+    A period is bad if the backend has ``min_errors`` server errors, ``min_ratio`` times the odds of
+    failing that the other backends have in that period, and is over five standard deviations above
+    their rate. So an even outage of the whole site blames nobody. The less traffic the others have
+    in the period, the more their long-run rate serves as a floor. The only backend of a log is
+    compared with its own long-run rate.
 
-    A period is bad if the backend's server errors reach ``min_errors``, ``min_ratio`` times what
-    the site's overall rate predicts, and five standard deviations above that. Bad periods with at
-    most one other between them form one incident, whose figures cover its bad periods. Requests
-    that reached no backend are left out.
+    Bad periods with at most one other between them form one incident, whose figures cover its bad
+    periods. Requests that reached no backend are left out.
     """
     period = ["backend", "ts"]
     requests = parse_hits(lines, backend=unless_dash(Token.BACKEND.of()), failed=_failed())
@@ -74,12 +82,15 @@ def backend_incidents(
         .agg(F.count("*").alias("hits"), F.count_if("failed").alias("server_errors"))
     )
     hits, errors = F.col("hits"), F.col("server_errors")
-    expected = hits * by_victim.agg(F.sum(errors) / F.sum(hits)).first()[0]
-    threshold = F.greatest(F.lit(min_errors), expected * min_ratio, expected + 5 * F.sqrt(expected))
+    periods = by_victim.groupBy(*period).agg(
+        F.sum(hits).alias("hits"), F.sum(errors).alias("server_errors")
+    )
+    rate = F.col("peer_rate")
     bad = checkpoint(
-        by_victim.groupBy(*period)
-        .agg(F.sum(hits).alias("hits"), F.sum(errors).alias("server_errors"))
-        .where(errors >= threshold)
+        _with_peer_rate(checkpoint(periods))
+        .where(errors >= min_errors)
+        .where(errors * (1 - rate) >= min_ratio * rate * (hits - errors))
+        .where(errors > hits * rate + 5 * F.sqrt(hits * rate * (1 - rate)))
     )
     rule = SessionRule(INACTIVITY, 2 * period_s, keys=("backend",))
     incidents = sessionize(bad, rule, sums={"hits": hits, "server_errors": errors})
@@ -97,11 +108,31 @@ def backend_incidents(
     )
 
 
+def _with_peer_rate(periods: DataFrame) -> DataFrame:
+    """Add the error rate that each backend's period is held against."""
+
+    def of_others(name: str, together: WindowSpec) -> Column:
+        return F.sum(name).over(together) - F.col(name)
+
+    # Both windows hold one row per backend.
+    site, same_period = Window.partitionBy(), Window.partitionBy("ts")
+    others = F.try_divide(of_others("server_errors", site), of_others("hits", site))
+    long_run = (
+        periods.groupBy("backend")
+        .agg(F.sum("hits").alias("hits"), F.sum("server_errors").alias("server_errors"))
+        .select("backend", F.coalesce(others, F.expr("server_errors / hits")).alias("long_run"))
+    )
+    errors, hits = of_others("server_errors", same_period), of_others("hits", same_period)
+    floor = (errors + _LONG_RUN_HITS * F.col("long_run")) / (hits + _LONG_RUN_HITS)
+    rate = F.greatest(F.try_divide(errors, hits), floor)
+    return lookup(periods, long_run, "backend", salt=["ts"]).withColumn("peer_rate", rate)
+
+
 def error_impact(
     lines: DataFrame, rule: SessionRule = DEFAULT_RULE, return_within_s: int = DAY_S
 ) -> DataFrame:
     """Size, duration and return rate by outcome: ``clean``, ``recovered``, ``ended_on_error``."""
-    hits = parse_hits(lines, failed=_failed())
+    hits = checkpoint(parse_hits(lines, failed=_failed()).select(*rule.keys, "ts", "failed"))
     sessions = sessionize(hits, rule, maxima={"last_error": F.when(F.col("failed"), F.col("ts"))})
     outcome = (
         F.when(F.col("last_error").isNull(), "clean")

@@ -31,6 +31,14 @@ def daily_sketches(hits: DataFrame) -> DataFrame:
     )
 
 
+def update_sketches(hits: DataFrame, path: str) -> DataFrame:
+    """Store the sketches of the dates in ``hits``, in place of earlier ones, and read all dates."""
+    fresh = daily_sketches(hits)
+    writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hit_date").parquet(path)
+    return hits.sparkSession.read.schema(fresh.schema).parquet(path)
+
+
 def active_clients(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Distinct clients and URLs per date, and clients of the last ``days``, from the sketches."""
     counted_on = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))

@@ -127,8 +127,7 @@ def approx_active_clients(
 ) -> DataFrame:
     """Daily and weekly distinct clients and daily distinct URLs, from stored daily sketches."""
     path = f"{folder or scratch_folder(spark, 'sketches')}/daily_sketches"
-    sketches.daily_sketches(read_hits(spark, data_dir)).write.parquet(path)
-    return sketches.active_clients(spark.read.parquet(path))
+    return sketches.active_clients(sketches.update_sketches(read_hits(spark, data_dir), path))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def backend_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backend_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which one backend failed unusually often, with the clients that it failed."""
+    """Stretches in which one backend failed far more often than the others, and who was hit."""
     return reliability.backend_incidents(_lines(spark, data_dir))
 
 

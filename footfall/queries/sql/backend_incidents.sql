@@ -3,14 +3,34 @@ WITH requests AS (
     FROM (@log_hits)
     WHERE backend <> '-'
 ),
-bad AS (
-    SELECT
-        backend, period,
-        count(*) * (SELECT avg(failed::INT) FROM requests) AS expected,
-        period - lag(period) OVER (PARTITION BY backend ORDER BY period) AS pause
+periods AS (
+    SELECT backend, period, count(*) AS hits, count(*) FILTER (failed) AS errors
     FROM requests
     GROUP BY backend, period
-    HAVING count(*) FILTER (failed) >= greatest(3, 3 * expected, expected + 5 * sqrt(expected))
+),
+compared AS (
+    SELECT
+        *,
+        sum(hits) OVER (PARTITION BY period) - hits AS peer_hits,
+        sum(errors) OVER (PARTITION BY period) - errors AS peer_errors,
+        coalesce(
+            (SELECT sum(errors) / sum(hits) FROM periods WHERE backend <> own.backend),
+            (SELECT sum(errors) / sum(hits) FROM periods)
+        ) AS long_run
+    FROM periods AS own
+),
+rated AS (
+    SELECT *, greatest(
+        peer_errors / nullif(peer_hits, 0), (peer_errors + 200 * long_run) / (peer_hits + 200)
+    ) AS rate
+    FROM compared
+),
+bad AS (
+    SELECT backend, period, period - lag(period) OVER (PARTITION BY backend ORDER BY period) AS pause
+    FROM rated
+    WHERE errors >= 3
+        AND errors * (1 - rate) >= 3 * rate * (hits - errors)
+        AND errors > hits * rate + 5 * sqrt(hits * rate * (1 - rate))
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER w AS incident_no

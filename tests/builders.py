@@ -51,9 +51,10 @@ def line(
     latency: str = "0.020000",
     agent: str = "Test Agent/1.0",
     method: str = "GET",
+    backend: str = "10.0.0.1:80",
 ) -> str:
     return (
-        f"{at(seconds):%Y-%m-%dT%H:%M:%S.%f}Z edge {client}:4000 10.0.0.1:80 0.00003 {latency}"
+        f"{at(seconds):%Y-%m-%dT%H:%M:%S.%f}Z edge {client}:4000 {backend} 0.00003 {latency}"
         f' 0.00004 {status} {status} 0 512 "{method} {uri} HTTP/1.1" "{agent}" CIPHER TLSv1.3'
     )
 

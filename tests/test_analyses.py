@@ -1,9 +1,9 @@
 """Hand-worked cases for the rules at the borders of the analyses."""
 
 from footfall import sessionize
-from footfall.plans import conversion, identity, reliability, traffic, tuning
+from footfall.plans import conversion, identity, quality, reliability, traffic, tuning
 from footfall.plans.page_graph import PageGraph
-from tests.builders import DAY, day, hits, line, lines, rows
+from tests.builders import DAY, at, day, hits, line, lines, rows, table
 
 STAGES = ["/item/a", "/basket", "/checkout", "/order/done"]
 
@@ -88,3 +88,47 @@ def test_bursts_of_errors_form_an_incident_and_scattered_errors_do_not(spark):
     assert rows(reliability.backend_incidents(lines(spark, texts))) == [
         ("10.0.0.1:80", 1_800, 4_500, 40, 10, 3)
     ]
+
+
+def served(backend, period, good, bad):
+    codes = enumerate(["200"] * good + ["503"] * bad)
+    return [line(f"c{no}", 900 * period + no, status=code, backend=backend) for no, code in codes]
+
+
+def test_one_dead_backend_of_two_is_reported(spark):
+    texts = [text for no in (0, 1) for text in served("dead", no, 0, 9) + served("well", no, 9, 0)]
+    incidents = reliability.backend_incidents(lines(spark, texts))
+    assert rows(incidents) == [("dead", 0, 1_800, 18, 18, 9)]
+
+
+def test_an_even_outage_blames_no_backend_and_hides_no_later_failure(spark):
+    texts = []
+    for backend in "abcd":
+        texts += served(backend, 0, 200, 0) + served(backend, 1, 0, 20) + served(backend, 2, 9, 9)
+    # Alone in its period, this backend is held against the others' long-run rate.
+    texts += served("a", 9, 0, 30)
+    assert rows(reliability.backend_incidents(lines(spark, texts))) == [
+        ("a", 8_100, 9_000, 30, 30, 30)
+    ]
+
+
+def test_a_redelivered_line_counts_once_at_its_first_arrival(spark):
+    archive = (
+        lines(spark, [line("a"), line("twice")], file_id=1)
+        .union(lines(spark, [line("a"), line("twice"), line("twice"), line("b")], file_id=2))
+        .union(lines(spark, [line("a"), line("b")], file_id=3))
+        .union(lines(spark, [line("a"), line("a"), line("a", 60)], file_id=4))
+    )
+    minutes = {1: ("x.log", 10), 2: ("x.log", 50), 3: ("x.log", 900), 4: ("y.log", 5)}
+    deliveries = table(
+        spark,
+        "file_id long, file_name string, balancer string, delivered_at timestamp",
+        [(file_id, name, "edge", at(60 * minute)) for file_id, (name, minute) in minutes.items()],
+    )
+    lags = quality.delivery_lag(archive, deliveries, percents=(10, 70, 72, 100))
+    assert rows(lags, "pct", "hits", "lag_minutes") == [
+        (10, 7, 4),
+        (70, 7, 10),
+        (72, 7, 50),
+        (100, 7, 50),
+    ]
