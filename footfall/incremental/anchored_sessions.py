@@ -1,23 +1,29 @@
 """Stored anchored sessions, kept exact however late hits arrive.
 
-One late hit can move every later session start of its client, so the hits are stored beside the
-sessions. A delivery is sessionized together with its clients' stored hits, from the first session
-that it can affect. Earlier dates and other clients are not sessionized again.
+One late hit can move its client's later session starts, up to the next pause that is longer than
+the window, so the hits are stored beside the sessions. The stored sessions tell where those pauses
+are. Only the stretches up to them are sessionized again, and only their dates are rewritten.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import plus_seconds, utc_date
+from footfall.functions.times import DAY_S, plus_seconds, utc_date
 from footfall.operators.measures import sessions_with_urls
-from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, sessionize
-from footfall.operators.skew import lookup
-from footfall.runtime import checkpoint
-from footfall.sources.store import Store, Table, dates_in, earliest_date
+from footfall.operators.sessions import (
+    DEFAULT_WINDOW_S,
+    INACTIVITY,
+    SessionRule,
+    join_sessions,
+    sessionize,
+)
+from footfall.operators.skew import broadcast_if_small
+from footfall.runtime import cached, checkpoint
+from footfall.sources.store import Store, Table, dates_between, parts_in
 
 CHANGES = Table(
     "changes",
@@ -79,40 +85,67 @@ class SessionTable:
 
     def add_hits(self, hits: DataFrame) -> Revision:
         """Store further hits and revise the sessions, within the caller's transaction."""
-        store, stored = self.store, self.read()
+        store = self.store
         is_first = not store.folders(self.hits)
         added = store.append(self.hits, hits.withColumn("hit_date", utc_date("ts")))
         if is_first:
-            return Revision(stored, store.append(self.sessions, self._dated_sessions(added)))
-
-        # A session can change only if its window reaches the client's earliest new hit.
-        earliest = F.min("ts")
-        touched = checkpoint(
-            added.groupBy("client").agg(
-                earliest.alias("first_new"),
-                plus_seconds(earliest, -self.rule.window_s).alias("unsettled_from"),
-            )
-        )
-        since = earliest_date(touched, utc_date("unsettled_from"))
-        recent = stored.where(F.col("session_date") >= since).join(touched, "client", "left")
-        unsettled = F.coalesce(F.col("session_start") >= F.col("unsettled_from"), F.lit(False))
-        before = checkpoint(recent.where(unsettled).select(*stored.columns))
-
-        restarts = checkpoint(
-            touched.select("client", "first_new")
-            .union(before.select("client", "session_start"))
-            .groupBy("client")
-            .agg(F.min("first_new").alias("restart"))
+            return Revision(self.read(), store.append(self.sessions, self._dated_sessions(added)))
+
+        touched = broadcast_if_small(added.select("client").distinct())
+        nearby, stretches = self._stretches(added, touched)
+        # A session can change only if its window reaches the first new hit of its stretch.
+        reach = stretches.withColumn("session_start", self._window_before("first_new"))
+        starts = nearby.select("client", F.col("session_start").alias("ts"), F.struct("*"))
+        unsettled = checkpoint(join_sessions(starts.toDF("client", "ts", "old"), reach, self.rule))
+        redone = checkpoint(
+            stretches.select("client", "session_end", "first_new")
+            .union(unsettled.select("client", "session_end", "ts"))
+            .groupBy("client", "session_end")
+            .agg(F.min("first_new").alias("session_start"))
         )
-        recent_hits = store.read(self.hits).where(F.col("hit_date") >= since)
-        affected = lookup(recent_hits, restarts, "client", salt=["ts"], how="inner")
-        after = checkpoint(self._dated_sessions(affected.where(F.col("ts") >= F.col("restart"))))
 
-        dates = dates_in(before.unionByName(after), "session_date")
-        kept = recent.where(F.col("session_date").isin(dates) & ~unsettled)
-        store.replace_dates(self.sessions, dates, kept.select(*stored.columns).unionByName(after))
+        dates = dates_between(redone, F.col("session_start"), F.col("session_end"))
+        stored_hits = store.read_parts(self.hits, dates).join(touched, "client", "semi")
+        affected = join_sessions(stored_hits, redone, self.rule).select(*stored_hits.columns)
+        with cached(affected):
+            before, after = unsettled.select("old.*"), checkpoint(self._dated_sessions(affected))
+
+        dates = parts_in(before.unionByName(after), "session_date")
+        kept = store.read_parts(self.sessions, dates).join(before, [*self.rule.session_key], "anti")
+        store.replace_parts(self.sessions, dates, kept.unionByName(after))
         return Revision(before, after)
 
+    def _stretches(self, added: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored sessions, and the stretches without a long pause that they form with new hits.
+
+        Sessions are read up to a day beyond the new hits. Only if some client does not pause by
+        then are the later dates read too.
+        """
+        window_s, stored_dates = self.rule.window_s, self.store.parts(self.sessions)
+
+        def stretches_among(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+            own = sessions.join(touched, "client", "semi")
+            visits = sessionize(
+                added,
+                SessionRule(INACTIVITY, window_s),
+                minima={"first_new": F.col("ts")},
+                extending=own.withColumn("first_new", F.lit(None)),
+            )
+            return own, checkpoint(visits.dropna().drop("duration_us", "hit_count"))
+
+        read = dates_between(added, self._window_before("ts"), plus_seconds("ts", window_s + DAY_S))
+        nearby, stretches = stretches_among(self.store.read_parts(self.sessions, read))
+        if unread := stored_dates.difference(read):
+            beyond = plus_seconds("session_end", window_s)
+            if missed := unread.intersection(dates_between(stretches, F.col("first_new"), beyond)):
+                since = F.array_min(F.lit(sorted(missed)).cast("array<date>"))
+                later = self.store.read_parts(self.sessions, unread)
+                return stretches_among(nearby.union(later.where(F.col("session_date") >= since)))
+        return nearby, stretches
+
+    def _window_before(self, time: str) -> Column:
+        return plus_seconds(time, -self.rule.window_s)
+
     def _dated_sessions(self, hits: DataFrame) -> DataFrame:
         sessions = self._sessionize(hits, self.rule).drop("distinct_urls")
         return sessions.withColumn("session_date", utc_date("session_start"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_date
-from footfall.sources.store import Store, Table, dates_in
+from footfall.sources.store import Store, Table, parts_in
 from footfall.sources.tables import HIT_FEED_SCHEMA, is_complete
 
 HITS = Table(
@@ -36,7 +36,7 @@ def merge_delivery(store: Store, name: str, feed: DataFrame) -> bool:
         F.col("received_at").alias("last_received_at"),
         utc_date("ts").alias("hit_date"),
     )
-    dates = dates_in(arrived, "hit_date")
+    dates = parts_in(arrived, "hit_date")
     merged = (
         store.read(HITS)
         .where(F.col("hit_date").isin(dates))
@@ -50,6 +50,6 @@ def merge_delivery(store: Store, name: str, feed: DataFrame) -> bool:
     )
     incomplete = feed.where(~is_complete()).withColumn("delivery", F.lit(name))
     with store.transaction(name):
-        store.replace_dates(HITS, dates, merged)
+        store.replace_parts(HITS, dates, merged)
         store.append(QUARANTINE, incomplete.hint("rebalance"))
     return True

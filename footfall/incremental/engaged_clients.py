@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.incremental.anchored_sessions import SessionTable
+from footfall.incremental.client_table import client_table, upsert
 from footfall.operators.measures import add_tallies, client_tally
 from footfall.operators.sessions import DEFAULT_WINDOW_S
-from footfall.sources.store import Store, Table
+from footfall.sources.store import Store
 
-CLIENTS = Table(
+CLIENTS = client_table(
     "clients",
-    "client string, session_count long, total_duration_us long, avg_duration_s double,"
-    " previous_avg_s double, touched boolean",
+    "session_count long, total_duration_us long, avg_duration_s double, previous_avg_s double,"
+    " delivery string",
 )
 
 
@@ -23,24 +24,32 @@ def merge_delivery(
     """Upsert the clients of a delivery of hits, unless one of that name has been merged before.
 
     A tally is additive, so a client's row is corrected by taking out the sessions that the
-    delivery revised and adding their replacements. ``previous_avg_s`` and ``touched`` refer to
-    the latest delivery.
+    delivery revised and adding their replacements.
     """
-    store.pin(job="engaged clients")
+    store.pin(job="engaged clients by bucket")
     sessions = SessionTable(store, window_s)
     if name in store.deliveries:
         return False
-    stored = store.read(CLIENTS)
     count, duration = F.col("session_count"), F.col("total_duration_us")
-    with store.transaction(name):
-        revision = sessions.add_hits(hits)
+
+    def revise(stored: DataFrame) -> DataFrame:
         tally = add_tallies(
             stored.select("client", count, duration)
             .union(client_tally(revision.before).select("client", -count, -duration))
             .union(client_tally(revision.after).select("client", count, duration))
         )
         previous = stored.select("client", F.col("avg_duration_s").alias("previous_avg_s"))
-        touched = hits.select("client", F.lit(True).alias("touched")).distinct()
-        clients = tally.join(previous, "client", "left").join(touched, "client", "left")
-        store.overwrite(CLIENTS, clients.fillna({"touched": False}))
+        return tally.join(previous, "client", "left").withColumn("delivery", F.lit(name))
+
+    with store.transaction(name):
+        revision = sessions.add_hits(hits)
+        upsert(store, CLIENTS, revision.after, revise)
     return True
+
+
+def read_clients(store: Store) -> DataFrame:
+    """The tally, with whether the latest delivery ``touched`` a client, and the mean before it."""
+    touched = F.col("delivery").isin(store.deliveries[-1:])
+    previous = F.when(touched, F.col("previous_avg_s")).otherwise(F.col("avg_duration_s"))
+    clients = store.read(CLIENTS).withColumns({"previous_avg_s": previous, "touched": touched})
+    return clients.drop("delivery", "bucket")

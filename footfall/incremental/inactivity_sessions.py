@@ -1,8 +1,9 @@
 """Stored inactivity sessions, which new hits extend and late hits may bridge.
 
 Further hits never split such a session, so its first and last time are all that an update needs
-and no hits are stored. The table is divided by the date on which a session ends: a delivery can
-only affect sessions that end no more than one window before its earliest hit.
+and no hits are stored. The table is divided by the date on which a session ends, and the store
+notes the span of each date's sessions. A delivery reads only the dates whose span it comes near,
+and rewrites only those in which a session changes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import plus_seconds, utc_date
 from footfall.operators.sessions import DEFAULT_WINDOW_S, INACTIVITY, SessionRule, sessionize
-from footfall.sources.store import Store, Table, dates_in, earliest_date
+from footfall.runtime import checkpoint
+from footfall.sources.store import Store, Table, parts_in
 
 SESSIONS = Table(
     "sessions",
@@ -30,16 +32,29 @@ def merge_delivery(
     store.pin(job="inactivity sessions", window_s=window_s)
     if name in store.deliveries:
         return False
-    since = earliest_date(hits, utc_date(plus_seconds("ts", -window_s)))
-    reachable = store.read(SESSIONS).where(F.col("end_date") >= since)
-    merged = sessionize(
-        hits,
-        rule,
-        sums={"added_hits": F.lit(1), "stored_sessions": F.lit(0)},
-        extending=reachable.withColumns({"added_hits": F.lit(0), "stored_sessions": F.lit(1)}),
-    ).withColumns({"delivery": F.lit(name), "end_date": utc_date("session_end")})
+    reach = checkpoint(
+        hits.groupBy("client", utc_date("ts").alias("date")).agg(
+            plus_seconds(F.min("ts"), -window_s).alias("first"),
+            plus_seconds(F.max("ts"), window_s).alias("last"),
+        )
+    )
+    stored = store.read_parts(SESSIONS, _dates_near(store, reach))
+    near = (stored.session_end >= reach["first"]) & (stored.session_start <= reach["last"])
+    affected = stored.join(reach, (stored.client == reach.client) & near, "semi")
+    merged = checkpoint(
+        sessionize(
+            hits,
+            rule,
+            sums={"added_hits": F.lit(1), "stored_sessions": F.lit(0)},
+            extending=affected.withColumns({"added_hits": F.lit(0), "stored_sessions": F.lit(1)}),
+        ).withColumns({"delivery": F.lit(name), "end_date": utc_date("session_end")})
+    )
+    dates = parts_in(merged.select("end_date").union(affected.select("end_date")), "end_date")
+    kept = store.read_parts(SESSIONS, dates).join(affected, [*rule.session_key], "anti")
     with store.transaction(name):
-        store.replace_dates(SESSIONS, dates_in(reachable, "end_date"), merged)
+        written = store.replace_parts(SESSIONS, dates, kept.union(merged.select(*kept.columns)))
+        spans = _spans(written, "end_date", "session_start", "session_end")
+        store.notes["spans"] = {**store.notes.get("spans", {}), **spans}
     return True
 
 
@@ -58,3 +73,20 @@ def read_sessions(store: Store) -> DataFrame:
         F.when(is_latest, F.col("added_hits")).otherwise(0).alias("added_hits"),
         F.when(is_latest, F.col("stored_sessions")).otherwise(1).alias("stored_sessions"),
     )
+
+
+def _dates_near(store: Store, reach: DataFrame) -> list[str]:
+    """The stored dates whose span overlaps that of some day of ``reach``, or is not known."""
+    reached, spans = _spans(reach, "date", "first", "last").values(), store.notes.get("spans", {})
+    return [
+        date
+        for date in store.parts(SESSIONS)
+        if date not in spans
+        or any(first <= spans[date][1] and spans[date][0] <= last for first, last in reached)
+    ]
+
+
+def _spans(rows: DataFrame, date: str, first: str, last: str) -> dict[str, list[int]]:
+    """For each date, its least ``first`` and greatest ``last`` in microseconds."""
+    span = F.array(F.unix_micros(F.min(first)), F.unix_micros(F.max(last)))
+    return dict(rows.dropna(subset=date).groupBy(F.col(date).cast("string")).agg(span).collect())

@@ -10,7 +10,7 @@ from footfall.operators.parsing import is_hit, rejected_lines, triage_lines
 from footfall.operators.ranking import top_within
 from footfall.operators.skew import lookup
 from footfall.runtime import cached, checkpoint
-from footfall.sources.store import Store, Table, dates_in
+from footfall.sources.store import Store, Table, parts_in
 
 HITS = Table(
     "hits",
@@ -23,6 +23,8 @@ LOADED = Table(
     "loaded", "file_id long, file_name string, delivered_at timestamp, hit_dates array<date>"
 )
 
+_MAX_LISTED_IDS = 10_000
+
 
 def load_deliveries(store: Store, deliveries: DataFrame, lines: DataFrame) -> bool:
     """Load those of ``deliveries`` that are not loaded yet; return whether there were any.
@@ -41,7 +43,7 @@ def load_deliveries(store: Store, deliveries: DataFrame, lines: DataFrame) -> bo
     added = checkpoint(standing.join(new, "file_id", "semi").select("file_id", "file_name"))
     replaced = checkpoint(_latest_per_name(loaded).join(added, "file_name", "semi"))
 
-    checked = triage_lines(lookup(lines, added, "file_id", salt=["line_id"], how="inner"))
+    checked = triage_lines(lines_of(added, lines))
     with cached(checked), store.transaction():
         _remove_hits(store, replaced)
         hits = store.append(HITS, checked.where(is_hit()).withColumn("hit_date", utc_date("ts")))
@@ -51,16 +53,29 @@ def load_deliveries(store: Store, deliveries: DataFrame, lines: DataFrame) -> bo
     return True
 
 
+def lines_of(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The archived lines of some deliveries, with their ids pushed into the scan as a filter.
+
+    If there are too many ids for a list, their range is pushed instead.
+    """
+    ids = [file_id for (file_id,) in deliveries.select("file_id").take(_MAX_LISTED_IDS + 1)]
+    wanted = F.col("file_id").isin(ids)
+    if len(ids) > _MAX_LISTED_IDS:
+        least, greatest = deliveries.agg(F.min("file_id"), F.max("file_id")).first()
+        wanted = F.col("file_id").between(least, greatest)
+    return lookup(lines.where(wanted), deliveries, "file_id", salt=["line_id"], how="inner")
+
+
 def _latest_per_name(deliveries: DataFrame) -> DataFrame:
     latest_first = [F.desc("delivered_at"), F.desc("file_id")]
     return top_within(deliveries, ["file_name"], latest_first, 1)
 
 
 def _remove_hits(store: Store, replaced: DataFrame) -> None:
-    dates = dates_in(replaced.select(F.explode("hit_dates").alias("hit_date")), "hit_date")
+    dates = parts_in(replaced.select(F.explode("hit_dates").alias("hit_date")), "hit_date")
     if not dates:
         return
     affected = store.read(HITS).where(F.col("hit_date").isin(dates))
     marks = replaced.select("file_id", F.lit(True).alias("replaced"))
     kept = lookup(affected, marks, "file_id", salt=["line_id"]).where(F.col("replaced").isNull())
-    store.replace_dates(HITS, dates, kept)
+    store.replace_parts(HITS, dates, kept)

@@ -74,7 +74,7 @@ def engaged_clients_upsert(
     open_store = _opener(spark, folder)
     for name in OFFERED_DELIVERIES:
         engaged_clients.merge_delivery(open_store(), name, read_hits(spark, data_dir, name))
-    return open_store().read(engaged_clients.CLIENTS)
+    return engaged_clients.read_clients(open_store())
 
 
 def daily_session_rollover(

@@ -1,7 +1,7 @@
 """Parquet tables that a job updates together, all or nothing, and once per delivery.
 
 Overwriting Parquet in place leaves a mix of old and new files if the job stops. Here every write
-goes to a folder of its own, ``<table>/write_id=<id>/<date column>=<date>``, and counts only once
+goes to a folder of its own, ``<table>/write_id=<id>/<column>=<part>``, and counts only once
 a numbered commit file lists it. A stopped run leaves unlisted folders that no reader sees.
 One job writes to a store at a time.
 """
@@ -9,6 +9,7 @@ One job writes to a store at a time.
 from __future__ import annotations
 
 import copy
+import itertools
 import json
 import uuid
 from collections import Counter
@@ -20,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.times import utc_date
 from footfall.runtime import empty_table
 from footfall.sources import files
 
+MERGE_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns as DDL, and the date column that divides it, if any."""
+    """A stored table: its name, its columns as DDL, and the date or bucket that divides it."""
 
     name: str
     schema: str
@@ -80,6 +84,10 @@ class Store:
         """The folders that make up a table now, relative to its own."""
         return self._state["folders"].get(table.name, [])
 
+    def parts(self, table: Table) -> set[str]:
+        """The dates or buckets in which a divided table has rows."""
+        return set(map(_part_of, self.folders(table)))
+
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove between runs."""
         writes = files.matching_names(self.spark, f"{self.root}/{table.name}/write_id=*")
@@ -92,30 +100,46 @@ class Store:
         return self._read_folders(table, self.folders(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        return self._write(table, rows, keep=self.folders(table))
+        """Add rows to a table, and return them as written.
+
+        Whenever ``MERGE_FOLDERS`` folders of a part have been merged equally often, they are
+        merged into one. Both the folders of a part and the rewrites of a row therefore grow only
+        with the logarithm of the number of appends.
+        """
+        added = self._write(table, rows, keep=self.folders(table))
+        for merges in itertools.count():
+            alike = [folder for folder in self.folders(table) if _merges_of(folder) == merges]
+            if not self._merge(table, alike, MERGE_FOLDERS):
+                return added
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all of a table's rows, and return them as written."""
         return self._write(table, rows, keep=[])
 
-    def replace_dates(self, table: Table, dates: Collection[str], rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of some ISO dates, leaving the files of other dates untouched."""
-        keep = [folder for folder in self.folders(table) if _date_of(folder) not in dates]
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows of some ISO dates or buckets. Other folders are not even listed."""
+        chosen = [folder for folder in self.folders(table) if _part_of(folder) in parts]
+        return self._read_folders(table, chosen)
+
+    def replace_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of some ISO dates or buckets, leaving other files untouched."""
+        keep = [folder for folder in self.folders(table) if _part_of(folder) not in parts]
         return self._write(table, rows, keep)
 
     def compact(self, table: Table) -> None:
-        """Rewrite each date that appends have scattered, or an undivided table, as one folder."""
-        rows = self.read(table)
-        if table.divided_by:
-            pieces = Counter(map(_date_of, self.folders(table)))
-            dates = [date for date, count in pieces.items() if count > 1]
-            self.replace_dates(table, dates, rows.where(F.col(table.divided_by).isin(dates)))
-        else:
-            self.overwrite(table, rows.hint("rebalance"))
-
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
-        write = f"write_id=w{uuid.uuid4().hex}"
+        """Rewrite each part that appends have scattered, or an undivided table, as one folder."""
+        self._merge(table, self.folders(table), 2)
+
+    def _merge(self, table: Table, folders: list[str], at_least: int) -> bool:
+        pieces = Counter(map(_part_of, folders))
+        if merged := [folder for folder in folders if pieces[_part_of(folder)] >= at_least]:
+            keep = [folder for folder in self.folders(table) if folder not in merged]
+            rows = self._read_folders(table, merged).hint("rebalance")
+            self._write(table, rows, keep, merges=max(map(_merges_of, merged)) + 1)
+        return bool(merged)
+
+    def _write(self, table: Table, rows: DataFrame, keep: list[str], merges: int = 0) -> DataFrame:
+        write = f"write_id=w{uuid.uuid4().hex}-{merges}"
         fields = StructType.fromDDL(table.schema)
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         division = [table.divided_by] if table.divided_by else []
@@ -142,18 +166,24 @@ class Store:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*fields.names)
 
 
-def dates_in(rows: DataFrame, column: str) -> list[str]:
-    """The distinct values of a date column, of which the calendar allows only a few.
+def parts_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a date or bucket column, of which there can only be a few.
 
-    They are ISO text, because a broken clock can report years that Python's dates cannot hold.
+    They are text, because a broken clock can report years that Python's dates cannot hold.
     """
-    return [date for (date,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+    return [part for (part,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def dates_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
+    """The UTC dates that any row's span from the instant ``first`` to ``last`` touches."""
+    spans = rows.select(utc_date(first).alias("first"), utc_date(last).alias("last")).distinct()
+    days = spans.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
+    return parts_in(days.select(F.date_from_unix_date("col").alias("date")), "date")
 
 
-def earliest_date(rows: DataFrame, date: Column) -> Column:
-    """The least ``date`` as a constant, by which a read can skip folders; null without rows."""
-    return F.lit(rows.agg(F.min(date).cast("string")).first()[0]).cast("date")
+def _part_of(folder: str) -> str:
+    return folder.partition("/")[2].rpartition("=")[2]
 
 
-def _date_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _merges_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)

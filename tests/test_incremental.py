@@ -13,6 +13,8 @@ from footfall.incremental import (
     rollover,
 )
 from footfall.incremental.anchored_sessions import SessionTable
+from footfall.plans import quality, sketches
+from footfall.sources import store as store_module
 from footfall.sources.store import Store, Table
 from tests import brute_force
 from tests.builders import DAY, at, day, feed, hits, line, lines, rows, table
@@ -33,7 +35,7 @@ def test_a_stopped_transaction_is_invisible_and_its_folders_are_reported(spark,
     with store.transaction("first"):
         store.append(NUMBERS, table(spark, NUMBERS.schema, [(1, day(0)), (2, day(1))]))
     with stopped_before_commit(), store.transaction("second"):
-        store.replace_dates(NUMBERS, ["2024-03-02"], table(spark, NUMBERS.schema, [(3, day(1))]))
+        store.replace_parts(NUMBERS, ["2024-03-02"], table(spark, NUMBERS.schema, [(3, day(1))]))
         assert rows(store.read(NUMBERS), "number") == [(1,), (3,)]
     for view in (store, reopen()):
         assert rows(view.read(NUMBERS), "number") == [(1,), (2,)]
@@ -143,7 +145,7 @@ def test_engagement_upsert_revises_touched_clients_only(spark, reopen):
     engaged_clients.merge_delivery(reopen(), "stored", hits(spark, stored))
     for _ in range(2):
         engaged_clients.merge_delivery(reopen(), "new", hits(spark, [("a", 0), ("c", 4), ("d", 0)]))
-    assert rows(reopen().read(engaged_clients.CLIENTS).drop("total_duration_us")) == [
+    assert rows(engaged_clients.read_clients(reopen()).drop("total_duration_us")) == [
         ("a", 1, 500, 800, True),
         ("b", 1, 10, 10, False),
         ("c", 1, 4, None, True),
@@ -196,3 +198,70 @@ def test_rollover_carries_open_sessions_and_a_repeated_run_doubles_nothing(spark
         ("a", 2 * DAY - 5, day(1), 3, 2),
         ("b", DAY - 900.000001, day(0), 1, 0),
     ]
+
+
+@pytest.mark.parametrize("kind", ["anchored", "inactivity"])
+def test_one_old_hit_neither_reads_nor_rewrites_later_dates(spark, tmp_path, reopen, kind):
+    job = anchored_sessions if kind == "anchored" else inactivity_sessions
+    stored = [("a", number * DAY + time) for number in range(6) for time in (5_000, 5_800)]
+    late = [("a", 4_500), ("unknown", 9_000)]
+    job.merge_delivery(reopen(), "stored", hits(spark, stored))
+    sessions = SessionTable(reopen()).sessions if kind == "anchored" else job.SESSIONS
+    later_folders = reopen().folders(sessions)[1:]
+
+    # The files are deliberately spoiled for the length of the merge, so that any read would fail.
+    patterns = ("hits/*/*-0[2-6]/*.parquet", "sessions/*/*-0[3-6]/*.parquet")
+    contents = {file: file.read_bytes() for pattern in patterns for file in tmp_path.glob(pattern)}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    job.merge_delivery(reopen(), "late", hits(spark, late))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert contents and reopen().folders(sessions)[:-1] == later_folders
+    assert rows(reopen().read(sessions), *SPAN) == brute_force.sessions(stored + late, kind=kind)
+
+
+@pytest.mark.parametrize("kind", ["anchored", "inactivity"])
+def test_an_old_hit_is_followed_for_as_long_as_its_client_never_pauses(spark, reopen, kind):
+    job = anchored_sessions if kind == "anchored" else inactivity_sessions
+    stored = [("gateway", time) for time in (*range(900, 4 * DAY, 900), 6 * DAY)]
+    for name, delivery in {"stored": stored, "late": [("gateway", 0)]}.items():
+        job.merge_delivery(reopen(), name, hits(spark, delivery))
+    found = SessionTable(reopen()).read() if kind == "anchored" else job.read_sessions(reopen())
+    assert rows(found, *SPAN) == brute_force.sessions([("gateway", 0), *stored], kind=kind)
+
+
+def test_a_delivery_for_one_client_rewrites_one_bucket(spark, reopen):
+    stored = [(f"c{number}", time) for number in range(60) for time in (0, 10)]
+    engaged_clients.merge_delivery(reopen(), "stored", hits(spark, stored))
+    before = set(reopen().folders(engaged_clients.CLIENTS))
+    engaged_clients.merge_delivery(reopen(), "new", hits(spark, [("c7", 30)]))
+    assert len(before) > 10 and len(before - set(reopen().folders(engaged_clients.CLIENTS))) == 1
+    means = rows(engaged_clients.read_clients(reopen()), "touched", "avg_duration_s")
+    assert means == [(False, 10)] * 59 + [(True, 30)]
+
+
+@pytest.mark.parametrize("divided_by", ["date", None])
+def test_many_appends_leave_few_folders(spark, reopen, monkeypatch, divided_by):
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 3)
+    store, numbers = reopen(), Table("numbers", NUMBERS.schema, divided_by)
+    for number in range(10):
+        with store.transaction():
+            store.append(numbers, table(spark, numbers.schema, [(number, day(0))]))
+    assert len(reopen().folders(numbers)) == 2
+    assert rows(reopen().read(numbers), "number") == [(number,) for number in range(10)]
+
+
+def test_validation_and_sketches_can_run_again_into_one_folder(spark, tmp_path):
+    for texts in (["damaged", "too"], [line(), "damaged"]):
+        quality.validate_lines(lines(spark, texts), str(tmp_path))
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine"), "raw_line") == [("damaged",)]
+
+    for visits in ([("a", 0), ("b", DAY)], [("b", DAY), ("c", DAY), ("a", 2 * DAY)]):
+        stored = sketches.update_sketches(hits(spark, visits), f"{tmp_path}/sketches")
+    assert rows(sketches.active_clients(stored), "hit_date", "hits", "est_clients_7d") == [
+        (day(0), 1, 1),
+        (day(1), 2, 3),
+        (day(2), 1, 3),
+    ]

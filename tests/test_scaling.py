@@ -1,15 +1,21 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+import gzip
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import INACTIVITY, SessionRule, runtime, sessionize
+from footfall import INACTIVITY, SessionRule, read_log, runtime, sessionize
+from footfall.incremental import log_load
 from footfall.operators import sessions as session_operators
+from footfall.plans import tuning
 from footfall.queries import analyses, logs, sessions
-from footfall.sources.tables import read_hits
+from footfall.sources import files
+from footfall.sources.tables import read_hits, read_table
+from tests.builders import table
 
 
 @pytest.fixture
@@ -73,3 +79,60 @@ def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one():
     assert first.startswith("hdfs:///shared/footfall/job-") and first != second
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(cluster({}), "job")
+
+
+def test_ordinary_clients_take_one_shuffle_and_one_scan(spark, small_tables, plan):
+    text = plan(sessionize(read_hits(spark, small_tables)))
+    assert re.findall(r"\) (Exchange|MapInArrow)", text) == ["Exchange", "MapInArrow"]
+
+
+def test_the_sweep_sessionizes_each_window_once(spark, small_tables, plan, monkeypatch):
+    plans = []
+
+    def staged(rows):
+        plans.append(plan(rows))
+        return runtime.staged(rows)
+
+    monkeypatch.setattr(tuning, "staged", staged)
+    plans.append(plan(analyses.window_sweep(spark, small_tables)))
+    # The window of no length needs no scan.
+    assert [text.count(") MapInArrow") for text in plans] == [0, 6, 0]
+
+
+def test_only_the_lines_of_an_oversized_gzip_file_are_shuffled(spark, tmp_path, plan):
+    (tmp_path / "plain.log").write_text("plain\n" * 10)
+    (tmp_path / "small.log.gz").write_bytes(gzip.compress(b"small\n"))
+    assert "Exchange" not in plan(read_log(spark, str(tmp_path)))
+
+    large = "".join(f"{number}\n" for number in range(5_000))
+    (tmp_path / "large.log.gz").write_bytes(gzip.compress(large.encode()))
+    lines = read_log(spark, str(tmp_path), task_bytes=10_000)
+    unshuffled, shuffled = plan(lines).split("\n\n")[0].split("Scan text")[:2]
+    assert "Exchange" not in unshuffled and "Exchange" in shuffled
+    assert lines.count() == 5_011
+
+
+def test_a_load_pushes_its_file_ids_into_the_scan(spark, small_tables, plan):
+    new = table(spark, "file_id long", [(3,), (5,)]).coalesce(1)
+    assert "In(file_id, [3,5])" in plan(
+        log_load.lines_of(new, read_table(spark, small_tables, "access_log"))
+    )
+
+
+def test_release_removes_only_what_was_staged(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own = spark.read.parquet(f"{tmp_path}/own")
+    copy = runtime.staged(own)
+    runtime.release(own, copy)
+    assert own.count() == 3 and not files.exists(spark, copy.inputFiles()[0])
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    assert runtime.staged(spark.range(1_000).repartition(3)).inputFiles()
+    assert shuffle_files() <= before
