@@ -7,16 +7,16 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import SECOND_US
+from footfall.incremental.client_table import client_table, upsert
 from footfall.operators.measures import add_tallies, client_tally, count_urls
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
+from footfall.operators.skew import broadcast_if_small
 from footfall.plans.engagement import top_clients
 from footfall.runtime import checkpoint
 from footfall.sources.store import Store, Table
-from footfall.streaming.feed import DEFAULT_TOLERANCE_S, SET_ASIDE_SCHEMA, set_aside_reason
-from footfall.streaming.jobs import StoreJob
+from footfall.streaming.feed import DEFAULT_TOLERANCE_S
+from footfall.streaming.jobs import FeedJob
 
-SET_ASIDE = Table("set_aside", SET_ASIDE_SCHEMA)
 PENDING = Table(
     "pending_hits",
     "client string, ts timestamp, uri string, session_start timestamp, session_end timestamp,"
@@ -27,16 +27,17 @@ SESSIONS = Table(
     "client string, session_start timestamp, session_end timestamp, hit_count long,"
     " once_only_urls long",
 )
-TALLY = Table("finished_tally", "client string, session_count long, total_duration_us long")
+TALLY = client_table(
+    "finished_tally", "session_count long, total_duration_us long, avg_duration_s double"
+)
 LEADERS = Table("leaders", "place long, client string, session_count long, avg_duration_s double")
 
 
-class AnchoredJob(StoreJob):
+class AnchoredJob(FeedJob):
     """Holds hits back until their session is final.
 
-    The *horizon* lies one tolerance before the latest arrival; no on-time hit can precede it any
-    more. A session whose window ends before the horizon is final. The hits of all others stay
-    pending and are sessionized again with the next batch, so the state covers a few hours at most.
+    A session whose window ends before the horizon is final. The hits of all others stay pending
+    and are sessionized again with the next batch, so the state covers a few hours at most.
     """
 
     def __init__(
@@ -46,8 +47,7 @@ class AnchoredJob(StoreJob):
         tolerance_s: int = DEFAULT_TOLERANCE_S,
         window_s: int = DEFAULT_WINDOW_S,
     ) -> None:
-        super().__init__(spark, folder)
-        self.tolerance_s = tolerance_s
+        super().__init__(spark, folder, tolerance_s)
         self.rule = SessionRule(window_s=window_s)
 
     @abstractmethod
@@ -56,13 +56,9 @@ class AnchoredJob(StoreJob):
     ) -> None:
         """Update the output from a batch's newly final and still open sessions of ``hits``."""
 
-    def set_aside(self) -> DataFrame:
-        """The feed's rows that were incomplete, not on time or out of order, with the reason."""
-        return self.store().read(SET_ASIDE)
-
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.pin(window_s=self.rule.window_s, tolerance_s=self.tolerance_s)
-        arrived = self._admit(store, batch)
+        store.pin(window_s=self.rule.window_s)
+        arrived = self.admit(store, batch)
         horizon_us = F.lit(store.notes["horizon_us"]).cast("long")
         unsettled_from = F.timestamp_micros(horizon_us - self.rule.window_us)
         hits = store.read(PENDING).select(*arrived.columns).union(arrived)
@@ -72,17 +68,6 @@ class AnchoredJob(StoreJob):
         store.overwrite(PENDING, join_sessions(recent, sessions.where(is_open), self.rule))
         self.publish(store, hits, sessions.where(~is_open), sessions.where(is_open))
 
-    def _admit(self, store: Store, batch: DataFrame) -> DataFrame:
-        """Set aside unusable rows, advance the horizon and return the batch's hits."""
-        horizon_us = F.lit(store.notes.get("horizon_us"))
-        overtaken = F.when(F.unix_micros("ts") < horizon_us, "out_of_order")
-        rows = batch.withColumn("reason", F.coalesce(set_aside_reason(self.tolerance_s), overtaken))
-        store.append(SET_ASIDE, rows.where(F.col("reason").isNotNull()).hint("rebalance"))
-        usable = rows.where(F.col("reason").isNull())
-        reached_us = F.unix_micros(F.max("received_at")) - self.tolerance_s * SECOND_US
-        store.notes["horizon_us"] = usable.agg(F.greatest(horizon_us, reached_us)).first()[0]
-        return usable.select("client", "ts", "uri")
-
 
 class AnchoredSessions(AnchoredJob):
     """Appends each anchored session once, when it can no longer change."""
@@ -108,12 +93,13 @@ class EngagedClients(AnchoredJob):
     def publish(
         self, store: Store, hits: DataFrame, finished: DataFrame, unfinished: DataFrame
     ) -> None:
-        settled = store.overwrite(TALLY, _plus(store.read(TALLY), finished))
-        store.overwrite(LEADERS, top_clients(_plus(settled, unfinished)))
+        gains = client_tally(finished)
+        upsert(store, TALLY, gains, lambda stored: add_tallies(stored.union(gains)))
+        # Clients without an open session are only scanned for their best, not added up again.
+        settled, pending = store.read(TALLY).drop("bucket"), client_tally(unfinished)
+        active = broadcast_if_small(pending.select("client"))
+        current = add_tallies(settled.join(active, "client", "semi").union(pending))
+        store.overwrite(LEADERS, top_clients(settled.join(active, "client", "anti").union(current)))
 
     def result(self) -> DataFrame:
         return self.store().read(LEADERS)
-
-
-def _plus(tally: DataFrame, sessions: DataFrame) -> DataFrame:
-    return add_tallies(tally.union(client_tally(sessions).select(*tally.columns)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY_S, HOUR_S, SECOND_US, micros_between, plus_seconds
+from footfall.sources.log_files import NO_FILE_EXPIRES
 from footfall.sources.tables import HIT_FEED_SCHEMA, is_complete
 
 DEFAULT_TOLERANCE_S = HOUR_S
@@ -21,8 +22,8 @@ CLOCK_LEAD_S = 730_485 * DAY_S
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the feed files that appear in ``folder``, as a stream."""
-    return spark.readStream.schema(HIT_FEED_SCHEMA).parquet(folder)
+    """The rows of the feed files that appear in ``folder``, whatever their age, as a stream."""
+    return spark.readStream.schema(HIT_FEED_SCHEMA).options(**NO_FILE_EXPIRES).parquet(folder)
 
 
 def set_aside_reason(tolerance_s: int) -> Column:
@@ -35,14 +36,11 @@ def set_aside_reason(tolerance_s: int) -> Column:
     )
 
 
-def on_time_hits(feed: DataFrame, tolerance_s: int) -> DataFrame:
-    """The hits that are on time, with a watermark on ``clock`` that can drop none of them.
+def with_watermark(hits: DataFrame, tolerance_s: int) -> DataFrame:
+    """Give admitted hits a ``clock``, with a watermark that can drop none of them.
 
     The newest ``ts`` seen may be one tolerance early, and a hit still to come one tolerance late.
     A further second keeps a hit exactly on that limit ahead of the watermark.
     """
-    return (
-        feed.where(set_aside_reason(tolerance_s).isNull())
-        .select("client", "ts", "uri", plus_seconds("ts", CLOCK_LEAD_S).alias("clock"))
-        .withWatermark("clock", f"{2 * tolerance_s + 1} seconds")
-    )
+    clocked = hits.withColumn("clock", plus_seconds("ts", CLOCK_LEAD_S))
+    return clocked.withWatermark("clock", f"{2 * tolerance_s + 1} seconds")

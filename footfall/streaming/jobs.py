@@ -6,14 +6,23 @@ import functools
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.sources.store import Store
-from footfall.streaming.feed import stream_feed
+from footfall.functions.times import SECOND_US
+from footfall.sources.store import Store, Table
+from footfall.streaming.feed import (
+    DEFAULT_TOLERANCE_S,
+    SET_ASIDE_SCHEMA,
+    set_aside_reason,
+    stream_feed,
+)
+
+SET_ASIDE = Table("set_aside", SET_ASIDE_SCHEMA)
 
 
 class StreamJob(ABC):
-    """One or more streaming queries over the same stream, stored below ``folder``.
+    """One or more streaming queries, stored below ``folder``.
 
     A job started again on the same folder resumes where it stopped.
     """
@@ -24,7 +33,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks by name, ready to be started."""
+        """The job's sinks by name, ready to be started. A later one may read an earlier one."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,14 +45,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
-        return [
-            writer.option("checkpointLocation", self.progress(name)).trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
-        ]
+        return [self.start_sink(*sink, **trigger) for sink in self.writers(stream).items()]
+
+    def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
+        """Process everything that has arrived so far, then stop. Returns the finished queries."""
+        queries = []
+        for name, writer in self.writers(stream).items():
+            queries.append(self.start_sink(name, writer, availableNow=True))
+            wait_for(queries[-1:])
+        return queries
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
-        wait_for(self.start(stream, availableNow=True))
+    def start_sink(self, name: str, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+        """Start or resume one of the job's queries."""
+        return writer.option("checkpointLocation", self.progress(name)).trigger(**trigger).start()
 
     def progress(self, name: str) -> str:
         """The folder in which one sink's offsets and state are saved."""
@@ -61,6 +75,9 @@ class StoreJob(StreamJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         """Update the tables with one batch."""
 
+    def after_commit(self, store: Store) -> None:
+        """Act on the latest committed batch. After a stop, this may be called for it again."""
+
     def store(self) -> Store:
         """The job's tables as of the latest finished batch."""
         return Store(self.spark, self.folder)
@@ -72,14 +89,44 @@ class StoreJob(StreamJob):
     def _apply_once(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         # Spark offers a batch again if it stopped between the store's commit and its own.
         last = store.notes.get("batch_id", -1)
-        if batch_id == last:
-            return
-        if batch_id != last + 1:
+        if batch_id not in (last, last + 1):
             raise RuntimeError(f"{self.folder} holds batch {last} but was offered {batch_id}")
-        with store.transaction():
-            store.pin(job=type(self).__name__)
-            self.apply(store, batch)
-            store.notes["batch_id"] = batch_id
+        if batch_id > last:
+            with store.transaction():
+                store.pin(job=type(self).__name__)
+                self.apply(store, batch)
+                store.notes["batch_id"] = batch_id
+        self.after_commit(store)
+
+
+class FeedJob(StoreJob):
+    """A job on the hit feed that accounts for every row: it is either admitted or set aside.
+
+    The *horizon* lies one tolerance before the latest arrival; no on-time hit can precede it any
+    more. A hit that does, because its file landed out of order, is set aside too.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, tolerance_s: int = DEFAULT_TOLERANCE_S
+    ) -> None:
+        super().__init__(spark, folder)
+        self.tolerance_s = tolerance_s
+
+    def set_aside(self) -> DataFrame:
+        """The feed's rows that were incomplete, not on time or out of order, with the reason."""
+        return self.store().read(SET_ASIDE)
+
+    def admit(self, store: Store, batch: DataFrame) -> DataFrame:
+        """Set aside unusable rows, advance the horizon and return the batch's hits."""
+        store.pin(tolerance_s=self.tolerance_s)
+        horizon_us = F.lit(store.notes.get("horizon_us"))
+        overtaken = F.when(F.unix_micros("ts") < horizon_us, "out_of_order")
+        rows = batch.withColumn("reason", F.coalesce(set_aside_reason(self.tolerance_s), overtaken))
+        store.append(SET_ASIDE, rows.where(F.col("reason").isNotNull()).hint("rebalance"))
+        usable = rows.where(F.col("reason").isNull())
+        reached_us = F.unix_micros(F.max("received_at")) - self.tolerance_s * SECOND_US
+        store.notes["horizon_us"] = usable.agg(F.greatest(horizon_us, reached_us)).first()[0]
+        return usable.select("client", "ts", "uri")
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:

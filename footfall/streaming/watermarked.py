@@ -7,6 +7,7 @@ taken whenever the job is stopped, and the stream can go on afterwards.
 
 from __future__ import annotations
 
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,77 +18,69 @@ from footfall.functions.shop import is_basket, is_order
 from footfall.functions.times import plus_seconds
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import DEFAULT_WINDOW_S
-from footfall.operators.skew import hot_key_splits
 from footfall.runtime import empty_table, session_settings
 from footfall.sources import files
-from footfall.streaming.feed import (
-    CLOCK_LEAD_S,
-    DEFAULT_TOLERANCE_S,
-    SET_ASIDE_SCHEMA,
-    on_time_hits,
-    set_aside_reason,
-)
-from footfall.streaming.jobs import StreamJob
+from footfall.sources.store import Store
+from footfall.streaming.feed import CLOCK_LEAD_S, DEFAULT_TOLERANCE_S, with_watermark
+from footfall.streaming.hit_queue import HitQueue
+from footfall.streaming.jobs import FeedJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Used wherever the session does not say otherwise. RocksDB keeps the state off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
-class WatermarkedJob(StreamJob):
-    """Appends final rows to the table ``output``, and unusable rows to ``set_aside``."""
+class WatermarkedJob(FeedJob):
+    """Two queries: one admits hits to a queue, and one appends final rows to the table ``output``.
 
-    schema: str
+    Whatever reaches the second is ahead of its watermark, and comes in batches of bounded size.
+    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, tolerance_s: int = DEFAULT_TOLERANCE_S
-    ) -> None:
-        super().__init__(spark, folder)
-        self.tolerance_s = tolerance_s
+    schema: str
 
     @abstractmethod
     def transform(self, hits: DataFrame) -> DataFrame:
         """The output's rows, from a watermarked stream of hits."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        # Every state partition saves files in every batch, and Spark never coalesces them, so
-        # their number follows the size of the cluster.
-        spark = stream.sparkSession
-        partitions = min(int(spark.conf.get(_PARTITIONS)), hot_key_splits(spark))
-        with session_settings(spark, {_PARTITIONS: partitions, _MERGE_BEFORE_SHUFFLE: True}):
-            return super().start(stream, **trigger)
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        hits, notes = self.admit(store, batch), store.notes
+        notes["draft"] = f"{notes.get('batch_id', -1) + 1:012d}-{uuid.uuid4().hex}"
+        notes["queued_ms"] = self._queue().draft(hits, notes["draft"], notes.get("queued_ms", 0))
+
+    def after_commit(self, store: Store) -> None:
+        self._queue().publish(store.notes["draft"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        unusable = stream.withColumn("reason", set_aside_reason(self.tolerance_s))
-        tables = {
-            "output": self.transform(on_time_hits(stream, self.tolerance_s)),
-            "set_aside": unusable.where(F.col("reason").isNotNull()),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
+        rows = self.transform(with_watermark(self._queue().stream(), self.tolerance_s))
+        output = rows.writeStream.format("parquet").option("path", f"{self.folder}/output")
+        return {**super().writers(stream), "output": output}
+
+    def start_sink(self, name: str, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with session_settings(self.spark, chosen):
+            return super().start_sink(name, writer, **trigger)
 
     def finished(self) -> DataFrame:
         """The rows appended so far, which will never change."""
-        return self._read("output", self.schema)
+        if not files.exists(self.spark, f"{self.folder}/output"):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/output")
 
     def unfinished(self) -> DataFrame:
         """The rows that are still waiting for the watermark."""
         return empty_table(self.spark, self.schema)
 
-    def set_aside(self) -> DataFrame:
-        """The feed's rows that were incomplete or not on time, with the ``reason``."""
-        return self._read("set_aside", SET_ASIDE_SCHEMA)
-
     def result(self) -> DataFrame:
         if not files.exists(self.spark, f"{self.progress('output')}/commits/[0-9]*"):
             return self.finished()
         return self.finished().unionByName(self.unfinished())
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if not files.exists(self.spark, f"{self.folder}/{name}"):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    def _queue(self) -> HitQueue:
+        return HitQueue(self.spark, f"{self.folder}/queue")
 
     def _saved_state(self, operator: int = 0) -> DataFrame:
         """The ``key`` and ``value`` rows of a stateful operator, counted from the sink."""
@@ -100,6 +93,10 @@ class DistinctHits(WatermarkedJob):
 
     schema = "client string, ts timestamp, uri string"
 
+    def admit(self, store: Store, batch: DataFrame) -> DataFrame:
+        # Unlike the stateful operator, this drops copies before they all meet in one task.
+        return super().admit(store, batch).distinct()
+
     def transform(self, hits: DataFrame) -> DataFrame:
         return hits.dropDuplicates(["client", "clock", "uri"]).drop("clock")
 

@@ -1,9 +1,15 @@
 """What the streaming jobs emit batch by batch, and how they recover."""
 
+import os
+import random
+import time
+
 import pytest
 
+from footfall.operators.skew import hot_key_splits
 from footfall.runtime import session_settings
 from footfall.streaming import anchored, logs, watermarked
+from footfall.streaming.hit_queue import FILE_ROWS_SETTING
 from tests.builders import DAY, day, feed, line, rows
 from tests.faults import stopped_after_commit, stopped_before_commit
 
@@ -23,7 +29,7 @@ def deliver(spark, tmp_path):
     def run(job, *values):
         if values:
             feed(spark, list(values)).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job.catch_up(job.read_inbox(f"{tmp_path}/inbox"))
+        return job.catch_up(job.read_inbox(f"{tmp_path}/inbox"))
 
     return run
 
@@ -124,3 +130,65 @@ def test_live_figures_are_corrected_for_a_line_that_is_days_late(spark, tmp_path
     assert rows(job.result()) == [(3, 2, 1, 3, 400)]
     deliver_lines(job, line("a", 0, "/x"))
     assert rows(job.result()) == [(4, 3, 1, 2, 300)]
+
+
+def backdate(files):
+    for file in files:
+        os.utime(file, (time.time() - 30 * DAY,) * 2)
+
+
+def test_a_log_file_dated_a_month_back_is_taken_exactly_once(spark, tmp_path, deliver_lines):
+    job = logs.LogIngest(spark, f"{tmp_path}/job")
+    deliver_lines(job, line("new"))
+    (tmp_path / "inbox/old.log").write_text(line("old"))
+    backdate([tmp_path / "inbox/old.log"])
+    for _ in range(2):
+        deliver_lines(job)
+        assert rows(job.result(), "client") == [("new",), ("old",)]
+
+
+def test_a_feed_file_dated_a_month_back_is_taken_exactly_once(spark, tmp_path, deliver):
+    job = watermarked.InactivitySessions(spark, f"{tmp_path}/job")
+    deliver(job, ("a", 0, "/", 0))
+    known = set(tmp_path.glob("inbox/*.parquet"))
+    feed(spark, [("a", 5, "/", 5)]).write.mode("append").parquet(f"{tmp_path}/inbox")
+    backdate(set(tmp_path.glob("inbox/*.parquet")) - known)
+    for stopped in (stopped_before_commit, stopped_after_commit):
+        with stopped():
+            deliver(job)
+    for _ in range(2):
+        deliver(job)
+        assert rows(job.result()) == [("a", 0, 5, 2)]
+
+
+def test_hits_of_a_file_that_lands_out_of_order_are_set_aside(spark, tmp_path):
+    job, inbox = watermarked.DistinctHits(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
+    os.mkdir(inbox)
+    queries = job.start(job.read_inbox(inbox), processingTime="100 milliseconds")
+    try:
+        for values in ([MUCH_LATER], [("a", 0, "/", 0), ("b", DAY - 3_600, "/", DAY - 3_600)]):
+            feed(spark, values).write.mode("append").parquet(inbox)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows(job.result(), "client") == [("b",), ("other",)]
+    assert rows(job.set_aside(), "client", "reason") == [("a", "out_of_order")]
+
+
+def test_state_stays_level_when_the_backlog_is_four_times_as_long(spark, tmp_path):
+    peaks = []
+    for days in (2, 8):
+        backlog = [("a", second, "/", second) for second in range(0, days * DAY, 180)]
+        random.Random(days).shuffle(backlog)
+        job = watermarked.DistinctHits(spark, f"{tmp_path}/{days}")
+        feed(spark, backlog).write.parquet(f"{job.folder}/inbox")
+        with session_settings(spark, {FILE_ROWS_SETTING: 960 // hot_key_splits(spark)}):
+            _, stateful = job.catch_up(job.read_inbox(f"{job.folder}/inbox"))
+        states = [progress.stateOperators[0] for progress in stateful.recentProgress]
+        assert not any(state.numRowsDroppedByWatermark for state in states)
+        assert {state.numShufflePartitions for state in states} == {2}
+        assert job.result().count() == len(backlog)
+        peaks.append(max(state.numRowsTotal for state in states))
+    assert peaks[1] < 1.1 * peaks[0]
