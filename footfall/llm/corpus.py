@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import fits_broadcast
-from footfall.runtime import staged
+from footfall.operators.skew import broadcast_if_small
 
 FOLDS = 5
 
@@ -46,7 +45,7 @@ def beside(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has at most one row per ``doc_id``.
     """
-    return _packed(docs).join(broadcast_if_small(verdicts), "doc_id", "left")
+    return _packed(docs).join(verdicts, "doc_id", "left")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -55,11 +54,5 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _packed(docs).join(ids, "doc_id", "left_anti").select("doc.*")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store and measure the narrow side of a join. If it is small, the texts stay in place."""
-    table = staged(rows)
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.struct("*").alias("doc"))

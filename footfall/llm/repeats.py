@@ -34,7 +34,7 @@ from footfall.llm import corpus, tasks
 from footfall.llm.arrays import GOLDEN, owners, ranges, runs, slices
 from footfall.llm.suffix_array import longest_previous_factors, suffix_array
 from footfall.llm.texts import Texts
-from footfall.operators.skew import lookup
+from footfall.operators.skew import salted_join, with_group_aggregate
 from footfall.runtime import release, staged
 
 _SEGMENTS = "anchor long, digest binary, doc_id long, start int, size int, origin int"
@@ -115,8 +115,9 @@ def _match_segments(
     """The spans found with anchors ``slack`` bytes shorter than a window, and the segments read."""
     cut = partial(_cut_segments, min_bytes=options.min_bytes, slack=slack)
     segments = staged(tasks.scan(pieces, cut, _SEGMENTS))
-    anchors = staged(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
-    shared = lookup(segments, anchors, "anchor", salt=_PLACE, how="inner")
+    counted = with_group_aggregate(segments, "holders", F.sum, F.lit(1), by=["anchor"], salt=_PLACE)
+    shared = staged(counted.where("holders > 1").drop("holders"))
+    release(segments)
     variants = staged(
         shared.groupBy("anchor", "digest").agg(
             F.min(F.struct(*_PLACE, "size", "origin")).alias("first"), F.count("*").alias("copies")
@@ -124,11 +125,11 @@ def _match_segments(
     )
     firsts = _read_segments(pieces, variants, slack, options)
     spans = staged(
-        _copied_spans(segments, variants, options.keep_first).union(
+        _copied_spans(shared, variants, options.keep_first).union(
             _sorted_spans(firsts.where("NOT crowded"), options)
         )
     )
-    release(segments, anchors, variants)
+    release(shared, variants)
     return spans, firsts
 
 
@@ -136,7 +137,7 @@ def _copied_spans(segments: DataFrame, variants: DataFrame, keep_first: bool) ->
     copied = variants.where("copies > 1").select(
         "digest", F.struct("first.doc_id", "first.start").alias("first")
     )
-    copies = lookup(segments.drop("anchor", "origin"), copied, "digest", salt=_PLACE, how="inner")
+    copies = salted_join(segments, copied, "digest", salt=_PLACE, how="inner")
     if keep_first:
         copies = copies.where(F.struct(*_PLACE) != F.col("first"))
     return copies.select(*_PLACE, (F.col("start") + F.col("size")).alias("end"))
@@ -148,14 +149,14 @@ def _read_segments(
     """The ``text`` of the first copy of each segment whose anchor has a different one too."""
     suffixes = F.sum(F.col("first.size") - options.min_bytes + 1)
     crowded = (suffixes > options.sort_suffixes) & F.lit(slack > 0)
-    mixed = staged(
+    mixed = (
         variants.groupBy("anchor")
         .agg(F.count("*").alias("variants"), crowded.alias("crowded"))
         .where("variants > 1")
         .drop("variants")
     )
     wanted = (
-        lookup(variants, mixed, "anchor", salt=["digest"], how="inner")
+        salted_join(variants, mixed, "anchor", salt=["digest"], how="inner")
         .groupBy("first.doc_id", "first.origin")
         .agg(F.collect_list(F.struct("anchor", "crowded", "first.start", "first.size")).alias("at"))
     )
@@ -164,8 +165,7 @@ def _read_segments(
         offset = segment.start - F.col("origin")
         return segment.withField("text", F.substring("text", offset + 1, segment.size))
 
-    holders = pieces.join(corpus.broadcast_if_small(wanted), ["doc_id", "origin"])
-    release(mixed)
+    holders = pieces.join(wanted, ["doc_id", "origin"])
     return staged(holders.select("doc_id", F.inline(F.transform("at", with_text))))
 
 
