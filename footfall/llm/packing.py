@@ -86,9 +86,8 @@ def pack(
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(*_PIECE))
     offset = (filled - F.col("length")).alias("offset")
-    return pieces.drop("sequence_id", "offset").join(
-        corpus.broadcast_if_small(placed.select(*_PIECE, "sequence_id", offset)), _PIECE
-    )
+    places = placed.select(*_PIECE, "sequence_id", offset)
+    return pieces.drop("sequence_id", "offset").join(places, _PIECE)
 
 
 def assemble_sequences(
