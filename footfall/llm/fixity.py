@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm import corpus, tasks, warc
+from footfall.llm import tasks, warc
+from footfall.operators.skew import broadcast_if_small
 from footfall.runtime import staged
 
 SHELVES = 4096
@@ -73,7 +74,7 @@ def locate_damage(trees: list[DataFrame], replicas: list[str]) -> DataFrame:
         if depth < len(PATH):
             differs = (F.count("*") < len(replicas)) | (F.min("digest") != F.max("digest"))
             compared = nodes.groupBy(*PATH[:depth]).agg(differs.alias("differs"))
-            suspects = corpus.broadcast_if_small(compared.where("differs"))
+            suspects = broadcast_if_small(compared.where("differs"))
     return _findings(nodes, replicas)
 
 
