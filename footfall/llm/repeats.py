@@ -20,7 +20,7 @@ lie in one document and may overlap. All are judged on the input, not on what is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -89,17 +89,25 @@ def cut_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> Da
     )
 
 
-def remove_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    options: RepeatOptions = RepeatOptions(),
+    only: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
     """``docs`` with repeats cut from ``text``, and ``n_chars`` brought up to date if it is there.
 
-    A character that is only partly repeated stays. A document of which cutting leaves nothing
-    but white space goes.
+    ``only`` is a further condition on the text of a maximal run. A character that is only partly
+    repeated stays. A document of which cutting leaves nothing but white space goes.
     """
     text = F.col("doc.text").cast("binary")
+
+    def goes(span: Column) -> Column:
+        run = F.substring(text, span.start + 1, span.end - span.start).cast("string")
+        return (span.start < span.end) & only(run)
+
     narrowed = F.transform("spans", lambda span: _whole_characters(text, span))
-    cut = _with_spans(corpus.one_row_per_id(docs), options).withColumn(
-        "spans", F.filter(narrowed, lambda span: span.start < span.end)
-    )
+    cut = _with_spans(corpus.one_row_per_id(docs), options)
+    cut = cut.withColumn("spans", F.filter(narrowed, goes))
     cut = cut.select("doc", F.when(F.size("spans") > 0, _cut(text, cut.spans)).alias("left"))
     changed = cut.doc.withField("text", cut.left)
     if "n_chars" in docs.columns:

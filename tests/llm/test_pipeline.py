@@ -26,6 +26,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path, wr
     chance = random.Random(16)
     passage, question = prose(chance, 51), prose(chance, 20)
     clean = {number: prose(chance, 150) for number in range(30)} | {30: prose(chance, 150_000)}
+    notice = "All rights reserved worldwide, " * 3 + prose(chance, 30)
+    clean |= {number: f"{clean[number]} {notice}" for number in (8, 9)}
     planted = {
         40: None,
         41: "",
