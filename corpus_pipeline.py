@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.llm import corpus, decontamination, jaccard, language, packing, repeats
 from footfall.runtime import build_session, release, staged
 
-# Fifty words of three letters. Longer repeats go, and licence lines and the like stay.
-PASSAGE_BYTES = 200
+# A repeat is a passage if it has this many words, or this many bytes in a script without spaces.
+# Shorter ones, such as licence lines, stay.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 400
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first copy of each passage, and drop the documents that had nothing else."""
-    return repeats.remove_repeats(docs, repeats.RepeatOptions(PASSAGE_BYTES))
+
+    def is_passage(run: Column) -> Column:
+        words = F.regexp_count(run, F.lit(r"\S+"))
+        return (F.octet_length(run) >= PASSAGE_BYTES) | (words >= PASSAGE_WORDS)
+
+    # The search is fine enough for words of three letters.
+    return repeats.remove_repeats(docs, repeats.RepeatOptions(4 * PASSAGE_WORDS), only=is_passage)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
