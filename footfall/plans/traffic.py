@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import floor_quotient
 from footfall.functions.times import (
     MINUTE_S,
     SECOND_US,
@@ -92,7 +93,8 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """Per UTC minute: sessions started, sessions open at some instant, and most open at once.
 
     A session is open from its first to its last hit, both included. It is clipped to each minute
-    that it touches, which makes every minute's sweep independent of all others.
+    that it touches, which makes every minute's sweep independent of all others. Each second is
+    swept by itself, and only its net change and its highest point are carried along the minute.
     """
     minute_us = MINUTE_S * SECOND_US
     start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
@@ -108,6 +110,8 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
         change(F.greatest(start, begins), 1, start >= begins),
         change(F.least(end + 1, begins + minute_us), -1, F.lit(False)),
     )
+    summed = ("net", "opened", "started")
+    along_minute = Window.partitionBy("minute").orderBy("second")
     return (
         sessions.withColumn("minute", F.explode(minutes))
         .select("minute", F.inline(changes))
@@ -117,7 +121,11 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
             F.count_if(F.col("by") > 0).alias("opened"),
             F.count_if("is_start").alias("started"),
         )
-        .withColumn("open", F.sum("net").over(Window.partitionBy("minute").orderBy("at")))
+        .withColumn("second", floor_quotient(F.col("at"), SECOND_US))
+        .withColumn("rise", F.sum("net").over(Window.partitionBy("minute", "second").orderBy("at")))
+        .groupBy("minute", "second")
+        .agg(F.max("rise").alias("rise"), *(F.sum(name).alias(name) for name in summed))
+        .withColumn("open", F.sum("net").over(along_minute) - F.col("net") + F.col("rise"))
         .groupBy("minute")
         .agg(
             F.timestamp_micros(begins).alias("minute_start"),
