@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
-from footfall.runtime import staged
+from footfall.runtime import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_ROWS = 200_000
@@ -90,7 +90,7 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store and measure one side of a join. If it is small, the other side is not shuffled."""
-    table = staged(rows)
+    table = checkpoint(rows)
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

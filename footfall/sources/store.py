@@ -134,7 +134,8 @@ class Store:
         pieces = Counter(map(_part_of, folders))
         if merged := [folder for folder in folders if pieces[_part_of(folder)] >= at_least]:
             keep = [folder for folder in self.folders(table) if folder not in merged]
-            rows = self._read_folders(table, merged).hint("rebalance")
+            rows = self._read_folders(table, merged)
+            rows = rows if table.divided_by else rows.hint("rebalance")
             self._write(table, rows, keep, merges=max(map(_merges_of, merged)) + 1)
         return bool(merged)
 
