@@ -18,6 +18,7 @@ from footfall.functions.shop import is_basket, is_order
 from footfall.functions.times import plus_seconds
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import DEFAULT_WINDOW_S
+from footfall.operators.skew import hot_key_splits
 from footfall.runtime import empty_table, session_settings
 from footfall.sources import files
 from footfall.sources.store import Store
@@ -60,7 +61,8 @@ class WatermarkedJob(FeedJob):
         return {**super().writers(stream), "output": output}
 
     def start_sink(self, name: str, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
-        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": hot_key_splits(self.spark)}
+        chosen = {key: self.spark.conf.get(key, str(value)) for key, value in defaults.items()}
         with session_settings(self.spark, chosen):
             return super().start_sink(name, writer, **trigger)
 

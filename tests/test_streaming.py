@@ -192,3 +192,11 @@ def test_state_stays_level_when_the_backlog_is_four_times_as_long(spark, tmp_pat
         assert job.result().count() == len(backlog)
         peaks.append(max(state.numRowsTotal for state in states))
     assert peaks[1] < 1.1 * peaks[0]
+
+
+def test_state_is_in_rocksdb_and_in_as_many_partitions_as_the_user_set(spark, tmp_path, deliver):
+    wanted = hot_key_splits(spark) + 1
+    with session_settings(spark, {"spark.sql.shuffle.partitions": wanted}):
+        _, stateful = deliver(watermarked.DistinctHits(spark, f"{tmp_path}/job"), MUCH_LATER)
+    state = stateful.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == wanted and "rocksdbPutCount" in state.customMetrics
