@@ -84,7 +84,7 @@ def _passes(found: Column, rules: RepetitionRules) -> Column:
 def _measure_block(texts: Texts, lengths: list[int]) -> tasks.Columns:
     words = texts.words()
     rows = owners(words.counts)
-    continuations = np.flatnonzero(texts.bytes & 0xC0 == 0x80)
+    continuations = np.flatnonzero(texts.data & 0xC0 == 0x80)
     chars = words.ends - words.starts
     chars -= np.bincount(np.searchsorted(words.ends, continuations, "right"), minlength=len(chars))
 
@@ -129,7 +129,7 @@ def _duplicated_ngrams(
 
 def _duplicated_lines(texts: Texts, words: Words, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     """The first word of each line that equals an earlier one, and a mask of all their words."""
-    ends = np.flatnonzero(texts.bytes == ord("\n"))
+    ends = np.flatnonzero(texts.data == ord("\n"))
     starts = np.append(0, ends[:-1] + 1)
     first_words = np.searchsorted(words.starts, starts)
     counts = np.diff(first_words, append=len(rows))

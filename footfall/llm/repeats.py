@@ -238,7 +238,7 @@ def _repeats_among(segments: pa.Table, options: RepeatOptions) -> tuple[np.ndarr
     segments = segments.sort_by([(name, "ascending") for name in _PLACE])
     texts = Texts(segments["text"].to_pylist())
     counts = texts.sizes - options.min_bytes + 1
-    order, common = suffix_array(texts.bytes, ranges(texts.starts, counts), options.min_bytes)
+    order, common = suffix_array(texts.data, ranges(texts.starts, counts), options.min_bytes)
     factors = longest_previous_factors(order, common)
     if not options.keep_first:
         factors = np.maximum(factors, longest_previous_factors(-order, common))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -39,14 +40,25 @@ class Texts:
         self.texts = texts
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.starts = starts_of(self.sizes + 1)
-        self.raw = b"\n".join([*texts, b"\n" * 8])
-        self.bytes = np.frombuffer(self.raw, np.uint8)
-        # The eight bytes from each position on, as one number.
-        self.eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
 
     def __len__(self) -> int:
         return len(self.texts)
 
+    @cached_property
+    def raw(self) -> bytes:
+        """The buffer, padded so that eight bytes can be read from anywhere in a text."""
+        return b"\n".join([*self.texts, b"\n" * 8])
+
+    @property
+    def data(self) -> np.ndarray:
+        """The buffer as an array of bytes."""
+        return np.frombuffer(self.raw, np.uint8)
+
+    @property
+    def eights(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
+
     def ascii_lower(self) -> Texts:
         """With A to Z in lower case."""
         return Texts([text.lower() for text in self.texts])

@@ -121,7 +121,7 @@ class CompiledTokenizer:
 
     def _transduce(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, list[re.Match]]:
         """The move on each byte, whether the byte opens a piece, and the special tokens."""
-        characters = np.flatnonzero(texts.bytes & 0xC0 != 0x80)
+        characters = np.flatnonzero(texts.data & 0xC0 != 0x80)
         kinds = self._classify(texts)
         kinds[np.searchsorted(characters, texts.starts + texts.sizes)] = Kind.EDGE
         specials = list(self._specials.finditer(texts.raw))
@@ -131,12 +131,12 @@ class CompiledTokenizer:
         marks = transducers.outputs(transducers.run(self._splitter, kinds, self._chunk_symbols))
         starts_piece = marks & Splitter.HERE > 0
         starts_piece[:-1] |= marks[1:] >= Splitter.BACK
-        opens = np.zeros(len(texts.bytes), bool)
+        opens = np.zeros(len(texts.data), bool)
         opens[characters] = starts_piece
 
         if self._merger.is_crowded():
             self._merger.reset()
-        symbols = opens * np.int16(256) + texts.bytes
+        symbols = opens * np.int16(256) + texts.data
         return transducers.run(self._merger, symbols, self._chunk_symbols), opens, specials
 
     def _classify(self, texts: Texts) -> np.ndarray:
