@@ -153,7 +153,7 @@ def _features(texts: Texts) -> np.ndarray:
     trigrams = (np.ndarray(end, "<u4", texts.raw, strides=(1,)) << 8) * np.uint32(0x9E3779B1)
     cells = np.repeat(np.arange(len(texts), dtype=np.uint32) * DIMENSIONS, texts.sizes + 1)
     cells += trigrams >> shift
-    within_word = texts.bytes[1 : end + 1] > ord(" ")
+    within_word = texts.data[1 : end + 1] > ord(" ")
 
     words = texts.words()
     word_cells = owners(words.counts) * DIMENSIONS + (words.hashes.astype(np.uint32) >> shift)
