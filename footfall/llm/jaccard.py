@@ -8,8 +8,9 @@ follow from the set sizes say which parts of that product can hold a link:
 3. The rarest column that two linked rows have in common leaves at least that share in both. Rows
    connected by such leading columns form a block, and no link crosses blocks.
 
-Each block is cut into tiles of bounded size. A task multiplies two tiles, accumulating the overlap
-counts one panel of columns at a time, and discards the pairs below their size-derived bound.
+Each block is cut into tiles of bounded size, and two tiles meet with just the rows that have a
+leading column in both. A task multiplies them, accumulating the overlap counts one panel of columns
+at a time, and discards the pairs below their size-derived bound.
 
 Words are runs without ASCII white space, with A to Z in lower case. A text shorter than a shingle
 is one shingle. A text without words has an empty set and links with nothing.
@@ -17,8 +18,10 @@ is one shingle. A text without words has an empty set and links with nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,11 @@ from footfall.llm import corpus, tasks
 from footfall.llm.arrays import find
 from footfall.llm.incidence import BUCKET_ENTRIES, incidence
 from footfall.operators.graphs import connected_components
-from footfall.operators.skew import lookup, with_group_aggregate
+from footfall.operators.skew import lookup, salted_join, with_group_aggregate
 from footfall.runtime import release, staged
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 _ROW = ["doc_id", "n_shingles", "columns", "weights"]
 _PANEL_COLUMNS = 256
 # A row with more columns than this takes the room of several rows in a tile.
@@ -65,7 +70,7 @@ def jaccard_links(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Data
     """
     sets, rows = _blocked_rows(docs, options)
     copies = _copies(sets).toDF("doc_id", "other_id").withColumn("jaccard", F.lit(1.0))
-    pairs = _tile_pairs(rows.withColumn("settled", F.lit(False)))
+    pairs = _tile_pairs(rows.withColumn("settled", F.lit(False)), options.percent)
     multiply = partial(_tile_links, percent=options.percent)
     schema = "doc_id long, other_id long, jaccard double"
     return tasks.per_group(pairs, ["block", "low", "high"], multiply, schema).union(copies)
@@ -86,7 +91,8 @@ def near_duplicate_groups(docs: DataFrame, options: JoinOptions = JoinOptions())
 
     loose = within.where(~F.col("settled")).select("doc_id", "settled")
     if not loose.isEmpty():
-        pairs = _tile_pairs(rows.join(loose, "doc_id", "left").fillna({"settled": True}))
+        marked = rows.join(loose, "doc_id", "left").fillna({"settled": True})
+        pairs = _tile_pairs(marked, options.percent)
         across = tasks.per_group(pairs, ["block", "low", "high"], connect, schema)
         links = links.union(across.select("doc_id", "root"))
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -114,22 +120,28 @@ def _blocked_rows(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, Dat
 
     candidates = staged(
         rows.join(sets.where(F.col("doc_id") == F.col("first")), "doc_id")
-        .select(*_ROW, F.size(F.filter("tails", suffices)).alias("leading"))
-        .where(F.col("leading") > 0)
+        .select(*_ROW, F.filter("tails", suffices).alias("tails"))
+        .where(F.size("tails") > 0)
     )
-    heads = candidates.select("doc_id", F.explode(F.slice("columns", 1, "leading")).alias("head"))
+    heads = candidates.select("doc_id", _heads())
     heads = with_group_aggregate(heads, "first", F.min, "doc_id", by=["head"], salt=["doc_id"])
     blocks = connected_components(heads.select("doc_id", "first"))
     room = F.greatest(F.lit(1), F.size("columns") / _COLUMNS_PER_ROW) / options.tile_rows
     blocked = staged(
         candidates.join(blocks, F.col("doc_id") == F.col("node"), "left").select(
-            *_ROW, F.coalesce("root", "doc_id").alias("block"), room.alias("room")
+            *_ROW, "tails", F.coalesce("root", "doc_id").alias("block"), room.alias("room")
         )
     )
     release(candidates, blocks)
     return sets, blocked
 
 
+def _heads() -> Column:
+    """A row for each leading column, ``head``, with the weight from there on, ``tail``."""
+    leading = F.slice("columns", 1, F.size("tails"))
+    return F.inline(F.arrays_zip(leading, "tails")).alias("head", "tail")
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     is_copy = (F.col("doc_id") != F.col("first")) & (F.col("n_shingles") > 0)
     return sets.where(is_copy).select("doc_id", "first")
@@ -157,8 +169,8 @@ def _tiles_with_pivot(rows: DataFrame) -> DataFrame:
     )
 
 
-def _tile_pairs(rows: DataFrame) -> DataFrame:
-    """Send rows to the pairs (``low``, ``high``) of their block's tiles that have a loose side."""
+def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Send each row to the pairs of tiles, ``low`` and ``high``, in which it may find a link."""
     settled = F.col("settled")
     loose_tiles = F.ceil(F.sum(F.when(settled, 0).otherwise(F.col("room"))))
     settled_tiles = F.ceil(F.sum(F.when(settled, F.col("room")).otherwise(0)))
@@ -169,13 +181,28 @@ def _tile_pairs(rows: DataFrame) -> DataFrame:
     )
     loose, others, spot = F.col("loose"), F.col("others"), F.xxhash64("doc_id")
     tile = F.when(settled, loose + F.pmod(spot, others)).otherwise(F.pmod(spot, loose))
-    partners = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + others) - 1)
-    return (
-        lookup(rows, blocks, "block", salt=["doc_id"], how="inner")
-        .select(*_ROW, "block", "settled", tile.alias("tile"), F.explode(partners).alias("other"))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    tiled = staged(
+        lookup(rows, blocks, "block", salt=["doc_id"], how="inner").withColumn("tile", tile)
     )
 
+    heads = tiled.select("doc_id", "n_shingles", "settled", "tile", _heads())
+    heads = with_group_aggregate(heads, "least", F.min, "n_shingles", by=["head"], salt=["doc_id"])
+    # A row has no link through a column if not even the column's smallest holder would do.
+    heads = staged(heads.where(_is_enough(F.col("tail"), heads.n_shingles + heads.least, percent)))
+    # A settled tile is of interest to loose rows only.
+    interested = F.explode(F.array(F.lit(False), ~settled)).alias("settled")
+    holders = heads.select("head", F.col("tile").alias("other"), interested).distinct()
+    meetings = salted_join(heads, holders, ["head", "settled"], salt=["doc_id"], how="inner")
+    pair = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    return tiled.join(meetings.select("doc_id", "other").distinct(), "doc_id").select(
+        *_ROW, "block", "settled", "tile", *pair
+    )
+
+
+def _is_enough(overlap: Counts, both_sizes: Counts, percent: int) -> Counts:
+    """Whether two sets with this overlap and this sum of sizes are linked."""
+    return (100 + percent) * overlap >= percent * both_sizes
+
 
 def _tile_links(rows: pa.Table, percent: int) -> tasks.Columns:
     ids = rows["doc_id"].to_numpy()
@@ -208,7 +235,7 @@ def _similar_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     left, right = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
     overlaps = _product(rows.take(left), rows.take(right))
     both_sizes = sizes[left, None] + sizes[right]
-    linked = (100 + percent) * overlaps >= percent * both_sizes
+    linked = _is_enough(overlaps, both_sizes, percent)
     one, other = np.nonzero(np.triu(linked, 1) if tiles.min() == tiles.max() else linked)
     shared = overlaps[one, other]
     return left[one], right[other], shared / (both_sizes[one, other] - shared)
@@ -224,7 +251,7 @@ def _product(left: pa.Table, right: pa.Table) -> np.ndarray:
     return overlaps
 
 
-def _panels(tile: pa.Table, common: np.ndarray):
+def _panels(tile: pa.Table, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     cells, columns = find(common, pc.list_flatten(tile["columns"]).to_numpy())
     order = np.argsort(columns)
     cells, columns = cells[order], columns[order]

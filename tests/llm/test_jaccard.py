@@ -63,6 +63,21 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_tiles(spark, monkeypatch
     assert rows(groups.groupBy("component_id").count()) == [(0, 1_500)]
 
 
+def rows_sent_to_tile_pairs(spark, size: int, columns: str, tails: str) -> int:
+    """For one block of 400 rows in 50 tiles."""
+    block = spark.range(400).selectExpr("id", f"{size}", columns, "array(1)", tails, "0", "1 / 8")
+    named = block.toDF("doc_id", "n_shingles", "columns", "weights", "tails", "block", "room")
+    return jaccard._tile_pairs(named.selectExpr("*", "false AS settled"), 75).count()
+
+
+def test_rows_of_a_long_chain_meet_only_the_tiles_of_their_two_neighbours(spark):
+    assert 400 < rows_sent_to_tile_pairs(spark, 50, "array(id, id + 1)", "array(50, 49)") <= 1_200
+
+
+def test_rows_that_only_share_a_long_passage_meet_no_tiles(spark):
+    assert rows_sent_to_tile_pairs(spark, 100, "array(7L)", "array(85)") == 0
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     long = prose(random.Random(3), 200_000)
     given = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (7, "a b"), (7, "z"), (8, None)]
