@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,7 @@ from footfall.llm.transducers import Kind, Merger, Splitter
 from footfall.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+PART_CHARACTERS = 1 << 19
 
 # The characters that the split pattern names.
 _NAMED_KINDS = {
@@ -35,6 +37,7 @@ _NAMED_KINDS = {
     "l": Kind.L,
 }
 _UNSEEN = 255
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -91,7 +94,16 @@ class CompiledTokenizer:
             self._kinds[list(map(ord, characters))] = kind
 
     def count(self, texts: Texts) -> np.ndarray:
-        """The number of tokens of each text: the sum of what its transitions emit."""
+        """The number of tokens of each text."""
+        return sum(map(self._count, _bounded_parts(texts)))
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids, and their number in each text."""
+        ids, counts = zip(*map(self._encode, _bounded_parts(texts)))
+        return np.concatenate(ids), sum(counts)
+
+    def _count(self, texts: Texts) -> np.ndarray:
+        """Add up what each text's transitions emit."""
         moves, _, specials = self._transduce(texts)
         emitted = transducers.outputs(moves)
         for special in specials:
@@ -101,8 +113,8 @@ class CompiledTokenizer:
         end = texts.starts[-1] + texts.sizes[-1] + 1
         return np.add.reduceat(emitted[:end], texts.starts, dtype=np.int64) - 1
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids, and their number in each text, read backwards from each piece's end."""
+    def _encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Read the tokens off the states, backwards from each piece's end."""
         moves, opens, specials = self._transduce(texts)
         last_tokens = self._merger.last_tokens()
         ids = np.full(len(moves), -1, np.int32)
@@ -149,6 +161,18 @@ class CompiledTokenizer:
         return kinds
 
 
+def _bounded_parts(texts: Texts) -> Iterator[Texts]:
+    """The block, or if it is one long text, parts of it that end where a piece must end."""
+    if len(texts) > 1:
+        yield texts
+        return
+    text, start = texts.texts[0].decode(), 0
+    while cut := _WORD_END.search(text, start + PART_CHARACTERS):
+        yield Texts([text[start : cut.start()].encode()])
+        start = cut.start()
+    yield Texts([text[start:].encode()])
+
+
 def _kind_of(character: str) -> Kind:
     """Ask the library's own pattern, whose Unicode version need not be Python's."""
     pattern = ByteLevel(add_prefix_space=False)
@@ -166,6 +190,7 @@ def _byte_alphabet() -> dict[int, int]:
 
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition["added_tokens"]
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
         model.get("type", "BPE") != "BPE"
@@ -174,9 +199,7 @@ def _check_supported(definition: dict) -> None:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or "\n" in token["content"]
-            for token in definition["added_tokens"]
-        )
+        or any(token[name] for token in added for name in ("single_word", "lstrip", "rstrip"))
+        or any(re.search(r"\s", token["content"]) for token in added)
     ):
         raise ValueError("only plain byte-level BPE tokenizers can be compiled")

@@ -59,6 +59,11 @@ def test_forgetting_transitions_changes_nothing(tokenizer, monkeypatch):
     assert_same_tokens(tokenizer, [prose(random.Random(7), 100)])
 
 
+def test_a_long_text_is_read_in_parts_without_a_trace(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "PART_CHARACTERS", 5)
+    assert_same_tokens(tokenizer, ["".join(random.Random(0).choices(FRAGMENTS, k=3_000))])
+
+
 def test_every_row_is_counted_whole(spark):
     texts = [*ODD_TEXTS, prose(random.Random(8), 200_000)]
     given = [*enumerate(texts), (3, "one"), (3, "one")]
