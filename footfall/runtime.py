@@ -46,17 +46,24 @@ _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Open a session with ``settings``, and the recommended ones wherever nothing else is set."""
+    """Open a session with ``settings``. What stays unset takes ``defaults``, or is recommended."""
     builder = SparkSession.builder.appName("footfall")
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    set_defaults(spark, {**RECOMMENDED_SETTINGS, **(defaults or {})})
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set those of some SQL settings that nobody has set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 @contextmanager
