@@ -21,7 +21,7 @@ from footfall.operators.sessions import (
     join_sessions,
     sessionize,
 )
-from footfall.operators.skew import broadcast_if_small
+from footfall.operators.skew import broadcast_if_small, lookup
 from footfall.runtime import cached, checkpoint
 from footfall.sources.store import Store, Table, dates_between, parts_in
 
@@ -105,8 +105,9 @@ class SessionTable:
         )
 
         dates = dates_between(redone, F.col("session_start"), F.col("session_end"))
-        stored_hits = store.read_parts(self.hits, dates).join(touched, "client", "semi")
-        affected = join_sessions(stored_hits, redone, self.rule).select(*stored_hits.columns)
+        stored_hits = store.read_parts(self.hits, dates)
+        own = lookup(stored_hits, touched, "client", salt=["ts"], how="inner")
+        affected = join_sessions(own, redone, self.rule).select(*own.columns)
         with cached(affected):
             before, after = unsettled.select("old.*"), checkpoint(self._dated_sessions(affected))
 
