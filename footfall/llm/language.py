@@ -16,11 +16,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import corpus, tasks
+from footfall.llm import tasks
 from footfall.llm.arrays import as_lists, owners
 from footfall.llm.svm import OneVersusOne
 from footfall.llm.texts import PUNCTUATION, Texts
 from footfall.operators.ranking import top_within
+from footfall.operators.skew import lookup
+from footfall.runtime import staged
 
 UNDETERMINED = "und"
 
@@ -92,8 +94,7 @@ def fit_languages(
     """
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang") != UNDETERMINED)
     ids = labelled.select("doc_id", "lang").dropna().distinct()
-    ranked = top_within(ids, ["lang"], [F.xxhash64("doc_id"), "doc_id"], per_language)
-    chosen = ranked.orderBy("place", "lang").limit(max_rows)
+    chosen = _first_by_hash(ids, per_language).orderBy("place", "lang").limit(max_rows)
     sample = (
         labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
         .groupBy("lang", "place")
@@ -124,6 +125,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))
 
 
+def _first_by_hash(ids: DataFrame, count: int) -> DataFrame:
+    """Rank each language's ids, after thinning them to about twice as many as are wanted."""
+    draw = F.xxhash64("doc_id")
+    sized = lookup(ids, staged(ids.groupBy("lang").count()), "lang", salt=["doc_id"])
+    thinned = sized.where((draw / 2.0**64 + 0.5) * F.col("count") <= 2 * count + 50)
+    return top_within(thinned.drop("count"), ["lang"], [draw, "doc_id"], count)
+
+
 def _examples(blocks: tasks.Blocks) -> Iterator[tasks.Columns]:
     for rows, texts in blocks:
         for count in (0, *_EXCERPT_WORDS):
