@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import runs
-from footfall.llm.texts import Texts, blocks
-from footfall.runtime import scratch_folder
+from footfall.llm.texts import BLOCK_BYTES, Texts, blocks
+from footfall.runtime import scratch_folder, set_defaults
 from footfall.sources import files
 
 Columns = Mapping[str, object]
@@ -27,6 +27,10 @@ Blocks = Iterator[tuple[pa.RecordBatch, Texts]]
 
 PARCELS = "bucket long, records binary"
 
+# Applied to a session that does not say otherwise. Each task holds several copies of a batch
+# outside the heap, and ten thousand documents are far more than it needs at once.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES)}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -120,6 +124,7 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    set_defaults(spark, TEXT_SETTINGS)
     if spark.sparkContext not in _supplied:
         _supply_package(spark)
         _supplied.add(spark.sparkContext)
