@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import corpus, decontamination, jaccard, language, packing, repeats
+from footfall.llm import corpus, decontamination, jaccard, language, packing, repeats, tasks
 from footfall.runtime import build_session, release, staged
 
 # A repeat is a passage if it has this many words, or this many bytes in a script without spaces.
@@ -79,5 +79,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the padded sequences")
     arguments = parser.parse_args()
-    pieces = run(build_session(), arguments.tables)
+    pieces = run(build_session(defaults=tasks.TEXT_SETTINGS), arguments.tables)
     packing.assemble_sequences(pieces).write.parquet(arguments.output)
