@@ -91,7 +91,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
     smallest = staged(edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest"))
-    moved = edges.join(smallest, "root", "left")
+    moved = lookup(edges, smallest, "root", salt=["node"])
     shortened = staged(moved.select("node", F.coalesce("smallest", "root").alias("root")))
     release(smallest)
     return shortened
