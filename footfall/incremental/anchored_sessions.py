@@ -21,7 +21,7 @@ from footfall.operators.sessions import (
     join_sessions,
     sessionize,
 )
-from footfall.operators.skew import broadcast_if_small, lookup
+from footfall.operators.skew import HotKeys, broadcast_if_small, lookup
 from footfall.runtime import cached, checkpoint
 from footfall.sources.store import Store, Table, dates_between, parts_in
 
@@ -95,8 +95,9 @@ class SessionTable:
         nearby, stretches = self._stretches(added, touched)
         # A session can change only if its window reaches the first new hit of its stretch.
         reach = stretches.withColumn("session_start", self._window_before("first_new"))
-        starts = nearby.select("client", F.col("session_start").alias("ts"), F.struct("*"))
-        unsettled = checkpoint(join_sessions(starts.toDF("client", "ts", "old"), reach, self.rule))
+        starts = nearby.select("client", "session_start", F.struct("*")).toDF("client", "ts", "old")
+        # A client starts at most one session in a slot, so none is hot.
+        unsettled = checkpoint(join_sessions(starts, reach, self.rule, HotKeys(self.rule.keys)))
         redone = checkpoint(
             stretches.select("client", "session_end", "first_new")
             .union(unsettled.select("client", "session_end", "ts"))

@@ -12,6 +12,7 @@ from footfall.functions.times import utc_date, utc_midnight
 from footfall.models.linear import fit_regression
 from footfall.operators.measures import count_urls
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
+from footfall.operators.skew import HotKeys
 from footfall.runtime import checkpoint
 
 _LOOKBACK_DAYS = (3, 7)
@@ -27,11 +28,12 @@ def forecast_unique_urls(
     There is one row per client seen before ``first_day``, and only hits before it are learned
     from: the model is fitted on the same question asked ``days`` earlier.
     """
+    hot = HotKeys.measure(hits, rule.keys)
     # Later hits never move a session's start, so one sessionization serves past and future.
-    sessions = checkpoint(sessionize(hits, rule))
+    sessions = checkpoint(sessionize(hits, rule, hot=hot))
     is_past = F.col("ts") < utc_midnight(first_day)
-    past = checkpoint(_client_days(hits.where(is_past), sessions, rule))
-    future = _client_days(hits.where(~is_past), sessions, rule)
+    past = checkpoint(_client_days(join_sessions(hits.where(is_past), sessions, rule, hot), rule))
+    future = _client_days(join_sessions(hits.where(~is_past), sessions, rule, hot), rule)
 
     rehearsal_day = first_day - dt.timedelta(days)
     habits = _habits(past, rehearsal_day)
@@ -42,10 +44,10 @@ def forecast_unique_urls(
     return clients.select("client", "actual_urls", prediction.alias("predicted_urls"))
 
 
-def _client_days(hits: DataFrame, sessions: DataFrame, rule: SessionRule) -> DataFrame:
-    """Sessions and once-only URLs per client and date of session start, counting ``hits`` only."""
+def _client_days(tagged: DataFrame, rule: SessionRule) -> DataFrame:
+    """Sessions and once-only URLs per client and date of session start, among ``tagged`` hits."""
     return (
-        count_urls(join_sessions(hits, sessions, rule), rule)
+        count_urls(tagged, rule)
         .groupBy("client", utc_date("session_start").alias("date"))
         .agg(F.count("*").alias("sessions"), F.sum("once_only_urls").alias("urls"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import floor_quotient
 from footfall.operators.ranking import with_place_within
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
-from footfall.operators.skew import with_group_aggregate
+from footfall.operators.skew import HotKeys, with_group_aggregate
 from footfall.runtime import checkpoint
 
 BLOCK_ROWS_SETTING = "spark.footfall.blockRows"
@@ -29,19 +29,24 @@ class Ordering:
     """The order of rows within groups, whose sizes are known.
 
     ``groups`` has one row per group, with its number of rows in the column ``size``. Rows given to
-    the methods must carry that column too, and may be any subset of the groups' rows.
+    the window methods must carry that column too, and may be any subset of the groups' rows.
     """
 
     def __init__(
         self, groups: DataFrame, group: Sequence[str], order: Sequence[str], size: str
     ) -> None:
-        self.group, self.order = group, order
+        self._groups, self.group, self.order = groups, group, order
         self._block_rows = int(
             groups.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))
         )
         self._oversized = F.col(size) > self._block_rows
         self._all_fit = not groups.where(self._oversized).count()
 
+    def with_group_columns(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the columns of its group, without sending a large group to one task."""
+        hot = HotKeys(self.group) if self._all_fit else HotKeys.measure(rows, self.group)
+        return hot.join(rows, self._groups, list(self.group), salt=self.order[0])
+
     def with_position(self, rows: DataFrame, **shifts: tuple[Column | str, int]) -> DataFrame:
         """Number each group's rows from 1 in ``position``, and add values from nearby rows.
 
@@ -90,13 +95,15 @@ class SessionOrdering(Ordering):
     """Sessionizes hits, and orders them within their sessions by time, then URI.
 
     Attributes:
+        hot: The keys that have too many hits for one task.
         sessions: One row per session, computed once.
         hits: The hits with their session's columns.
     """
 
     def __init__(self, hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> None:
-        self.sessions = checkpoint(sessionize(hits, rule))
-        self.hits = join_sessions(hits, self.sessions, rule)
+        self.hot = HotKeys.measure(hits, rule.keys)
+        self.sessions = checkpoint(sessionize(hits, rule, hot=self.hot))
+        self.hits = join_sessions(hits, self.sessions, rule, self.hot)
         super().__init__(self.sessions, rule.session_key, [rule.time, "uri"], "hit_count")
 
 

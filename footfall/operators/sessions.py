@@ -158,22 +158,28 @@ def sessionize(
 
 
 def join_sessions(
-    events: DataFrame, sessions: DataFrame, rule: SessionRule = DEFAULT_RULE
+    events: DataFrame,
+    sessions: DataFrame,
+    rule: SessionRule = DEFAULT_RULE,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each event the columns of the session it lies in, dropping events in none.
 
-    The join is on key and slot, which spreads a hot key over its whole timeline. At most two
-    sessions touch one slot.
+    The join is on key and slot, and at most two sessions touch one slot. A burst or a long window
+    can put most of a key in one slot, so the ``hot`` keys are salted too. By default they are
+    measured at once.
     """
     kind = events.schema[rule.time].dataType
+    hot = HotKeys.measure(events, rule.keys) if hot is None else hot
 
     def slot(column: str) -> Column:
         return floor_quotient(to_micros(F.col(column), kind), rule.slot_us)
 
     touched = F.explode(F.sequence(slot("session_start"), slot("session_end")))
+    events = events.withColumn("_slot", slot(rule.time))
+    sessions = sessions.withColumn("_slot", touched)
     return (
-        events.withColumn("_slot", slot(rule.time))
-        .join(sessions.withColumn("_slot", touched), ["_slot", *rule.keys])
+        hot.join(events, sessions, ["_slot", *rule.keys], salt=rule.time)
         .where(F.col(rule.time).between(F.col("session_start"), F.col("session_end")))
         .drop("_slot")
     )
@@ -184,7 +190,8 @@ def tag_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFra
 
     ``events`` is read several times, so cache it first if it is dear to compute.
     """
-    return join_sessions(events, sessionize(events, rule), rule)
+    hot = HotKeys.measure(events, rule.keys)
+    return join_sessions(events, sessionize(events, rule, hot=hot), rule, hot)
 
 
 def _reduced(reducers: Mapping[str, str]) -> list[Column]:

@@ -37,12 +37,18 @@ class HotKeys:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], splits: int, min_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        splits: int | None = None,
+        min_rows: int | None = None,
     ) -> HotKeys:
         """The keys above ``min_rows`` and above half of what one of ``splits`` tasks should get.
 
-        Fewer than ``2 * splits`` keys can be that large, however many rows there are.
+        Fewer than ``2 * splits`` keys can be that large, however many rows there are. By default
+        the tasks are those of the whole cluster.
         """
+        splits = splits or hot_key_splits(rows.sparkSession)
         counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
         large = counts.where(F.col("count") > (HOT_ROWS if min_rows is None else min_rows))
         sizes = dict(large.orderBy(F.desc("count"), "key").take(2 * splits))
@@ -54,9 +60,28 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with one of these keys, and all others."""
-        is_hot = F.xxhash64(*self.keys).isin(list(self.hashes))
+        is_hot = self._matches(*self.keys)
         return rows.where(is_hot), rows.where(~is_hot)
 
+    def join(self, rows: DataFrame, table: DataFrame, on: list[str], *, salt: str) -> DataFrame:
+        """An inner join ``on`` columns that include ``keys``, with these keys spread out.
+
+        Their ``rows`` are dealt into pieces, and their part of ``table`` is copied to each piece.
+        Other keys are joined as they are, and neither side is read twice.
+        """
+        if not self:
+            return rows.join(table, on)
+        # Equal values hash alike only if they have one type.
+        keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys)
+        pieces = F.when(self._matches(*keys), hot_key_splits(rows.sparkSession)).otherwise(1)
+        # Rows with one value of ``salt`` are told apart by the task they come from.
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(salt, F.spark_partition_id()), pieces))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copies, [*on, "_salt"]).drop("_salt")
+
+    def _matches(self, *keys: Column | str) -> Column:
+        return F.xxhash64(*keys).isin(list(self.hashes))
+
 
 def with_group_aggregate(
     rows: DataFrame,

@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import SECOND_US, micros_between, period_number, plus_seconds
+from footfall.functions.numbers import floor_quotient
+from footfall.functions.times import SECOND_US, micros_between, period_number
 from footfall.operators.ordering import Ordering
+from footfall.operators.skew import HotKeys
 from footfall.runtime import checkpoint
 
 _CHUNK_S = 1_800
 _SPANS_PER_CHUNK = 8
+_CELLS_PER_SPAN = 1_000
 
 
 def with_neighbours(
@@ -40,8 +43,9 @@ def with_neighbours(
             F.lead("_first").over(across).alias("_after"),
         )
     )
-    within = Ordering(borders, chunk, ["ts", *ties], "_size").with_position(
-        chunked.join(borders, chunk), previous_ts=("ts", -1), next_ts=("ts", 1)
+    ordering = Ordering(borders, chunk, ["ts", *ties], "_size")
+    within = ordering.with_position(
+        ordering.with_group_columns(chunked), previous_ts=("ts", -1), next_ts=("ts", 1)
     )
     return within.select(
         *events.columns,
@@ -60,23 +64,62 @@ def gaps(hits: DataFrame) -> DataFrame:
     )
 
 
-def sliding_counts(hits: DataFrame, span_s: int) -> DataFrame:
+def sliding_counts(hits: DataFrame, span_s: int, hot: HotKeys | None = None) -> DataFrame:
     """Per client and distinct ``ts``: its ``hits``, and ``span_hits`` from it to ``span_s`` later.
 
-    The span's end is excluded. Instants early in a chunk are lent to the chunk before it, and a
-    span's count is the difference of two running sums, so the cost is linear in dense traffic too.
+    The span's end is excluded. The cost is linear in dense traffic too. The ``hot`` clients, which
+    are measured by default, are counted in cells of a thousandth of the span.
     """
-    chunk_s = _SPANS_PER_CHUNK * span_s
-    own_chunk = period_number("ts", chunk_s)
-    chunks = F.sequence(period_number(plus_seconds("ts", -span_s), chunk_s), own_chunk)
-    in_order = Window.partitionBy("_chunk", "client").orderBy("_us")
-    until_end = in_order.rangeBetween(Window.unboundedPreceding, span_s * SECOND_US - 1)
+    span_us = span_s * SECOND_US
+    hot = HotKeys.measure(hits, ["client"]) if hot is None else hot
+    instants = hits.groupBy("client", F.unix_micros("ts").alias("us"))
+    instants = instants.agg(F.count("*").alias("hits"))
+    if hot:
+        busy, ordinary = hot.split(instants)
+        counts = _count_in_chunks(ordinary, span_us).union(_count_in_cells(busy, span_us))
+    else:
+        counts = _count_in_chunks(instants, span_us)
+    return counts.select("client", F.timestamp_micros("us").alias("ts"), "hits", "span_hits")
+
+
+def _count_in_chunks(instants: DataFrame, span_us: int) -> DataFrame:
+    """Lend a chunk's early instants to the one before it, and subtract two running sums."""
+    chunk_us = _SPANS_PER_CHUNK * span_us
+    own_chunk = floor_quotient(F.col("us"), chunk_us)
+    chunks = F.sequence(floor_quotient(F.col("us") - span_us, chunk_us), own_chunk)
+    in_order = Window.partitionBy("chunk", "client").orderBy("us")
+    until_end = in_order.rangeBetween(Window.unboundedPreceding, span_us - 1)
     before = F.sum("hits").over(in_order) - F.col("hits")
     return (
-        hits.groupBy("client", "ts")
-        .agg(F.count("*").alias("hits"))
-        .select("*", F.unix_micros("ts").alias("_us"), F.explode(chunks).alias("_chunk"))
+        instants.withColumn("chunk", F.explode(chunks))
         .withColumn("span_hits", F.sum("hits").over(until_end) - before)
-        .where(F.col("_chunk") == own_chunk)
-        .select("client", "ts", "hits", "span_hits")
+        .where(F.col("chunk") == own_chunk)
+        .select("client", "us", "hits", "span_hits")
+    )
+
+
+def _count_in_cells(instants: DataFrame, span_us: int) -> DataFrame:
+    """Count the span from each cell's start on the cells' totals, then slide it through the cell.
+
+    On the way it loses hits of that cell only, and gains those of the one cell a span later.
+    """
+    us, hits = F.col("us"), F.col("hits")
+    cell_start = us - F.pmod(us, F.lit(span_us // _CELLS_PER_SPAN))
+    cells = instants.groupBy("client", cell_start.alias("us")).agg(F.sum(hits).alias("hits"))
+
+    def step(at: Column, opening: Column, change: Column) -> Column:
+        return F.struct(at.alias("us"), opening.alias("opening"), change.alias("change"))
+
+    none = F.lit(0).cast("long")
+    moves = F.array(step(us, none, -hits), step(us - span_us, none, hits))
+    openings = _count_in_chunks(cells, span_us).select("client", "us", "span_hits", none)
+    so_far = Window.partitionBy("client", "cell").orderBy("us")
+    passed = F.sum("change").over(so_far.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        instants.select("client", F.inline(moves))
+        .union(openings)
+        .withColumn("cell", cell_start)
+        .withColumn("span_hits", F.sum("opening").over(so_far) + F.coalesce(passed, none))
+        .where(F.col("change") < 0)
+        .select("client", "us", (-F.col("change")).alias("hits"), "span_hits")
     )

@@ -13,6 +13,7 @@ from footfall.functions.urls import page_of
 from footfall.operators.measures import mean_seconds, summed_micros
 from footfall.operators.ordering import SessionOrdering
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
+from footfall.operators.skew import HotKeys
 from footfall.runtime import checkpoint
 
 CHECKOUT_STAGES = {
@@ -66,8 +67,9 @@ def search_outcomes(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFr
         "last_order": F.when(shop.is_order(page), F.col("ts")),
     }
     searches = hits.withColumn("term", shop.search_term("uri")).where(F.col("term") != "")
+    hot = HotKeys.measure(hits, rule.keys)
     return (
-        join_sessions(searches, sessionize(hits, rule, maxima=last_times), rule)
+        join_sessions(searches, sessionize(hits, rule, maxima=last_times, hot=hot), rule, hot)
         .groupBy("term", *rule.session_key, *last_times)
         .agg(F.count("*").alias("searches"), F.min("ts").alias("first_search"))
         .groupBy("term")
@@ -89,7 +91,8 @@ def campaign_attribution(
     Of simultaneous arrivals the smallest source wins, and without any the order is ``(direct)``.
     """
     order_time = F.when(shop.is_order(page_of("uri")), F.col("ts"))
-    sessions = checkpoint(sessionize(hits, rule, minima={"ordered_at": order_time}))
+    hot = HotKeys.measure(hits, rule.keys)
+    sessions = checkpoint(sessionize(hits, rule, minima={"ordered_at": order_time}, hot=hot))
     arrivals = (
         hits.withColumn("source", shop.campaign_source("uri"))
         .where(F.col("source").isNotNull())
@@ -103,7 +106,7 @@ def campaign_attribution(
     in_order = Window.partitionBy(*rule.keys).orderBy("session_start")
     earlier = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     orders = (
-        join_sessions(arrivals, sessions, rule)
+        join_sessions(arrivals, sessions, rule, hot)
         .unionByName(sessions.where(has_order), allowMissingColumns=True)
         .groupBy(*rule.session_key, "ordered_at")
         .agg(

@@ -40,7 +40,7 @@ def numbered_hits(hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFram
     session_no = F.row_number().over(Window.partitionBy(*rule.keys).orderBy("session_start"))
     ordering = SessionOrdering(hits, rule)
     sessions = ordering.sessions.withColumn("session_no", session_no.cast("long"))
-    return ordering.with_position(join_sessions(hits, sessions, rule)).select(
+    return ordering.with_position(join_sessions(hits, sessions, rule, ordering.hot)).select(
         *rule.session_key,
         F.col("position").alias("hit_no"),
         "session_no",

@@ -12,7 +12,7 @@ from footfall.functions.numbers import total, whole_quotient
 from footfall.functions.times import SECOND_US, micros_between, period_number
 from footfall.operators.measures import mean_seconds, session_totals
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
-from footfall.operators.skew import HotKeys, hot_key_splits
+from footfall.operators.skew import HotKeys
 from footfall.operators.timeline import gaps, with_neighbours
 from footfall.runtime import staged
 
@@ -28,7 +28,7 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
     and cannot reach a revisit that is further away than that.
     """
     rules = [SessionRule(window_s=window_s) for window_s in dict.fromkeys(windows_s)]
-    hot = HotKeys.measure(hits, ["client"], hot_key_splits(hits.sparkSession))
+    hot = HotKeys.measure(hits, ["client"])
     revisits = staged(_revisits(hits, hot))
     sessions = staged(_stacked(_labelled(sessionize(revisits, r, hot=hot), r) for r in rules))
     nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
@@ -39,7 +39,8 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
 
     def doubtful_repeats(rule: SessionRule) -> DataFrame:
         in_doubt = revisits.where(~is_certain(rule) & (nearest <= rule.window_us))
-        tagged = join_sessions(in_doubt, sessions.where(F.col("window_s") == rule.window_s), rule)
+        own_sessions = sessions.where(F.col("window_s") == rule.window_s)
+        tagged = join_sessions(in_doubt, own_sessions, rule, hot)
         recurs = tagged.where("previous_ts >= session_start OR next_ts <= session_end")
         return recurs.select("window_s", F.lit(1).alias("repeated_hits"))
 

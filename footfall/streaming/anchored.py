@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.incremental.client_table import client_table, upsert
 from footfall.operators.measures import add_tallies, client_tally, count_urls
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
-from footfall.operators.skew import broadcast_if_small
+from footfall.operators.skew import HotKeys, broadcast_if_small
 from footfall.plans.engagement import top_clients
 from footfall.runtime import checkpoint
 from footfall.sources.store import Store, Table
@@ -62,10 +62,11 @@ class AnchoredJob(FeedJob):
         horizon_us = F.lit(store.notes["horizon_us"]).cast("long")
         unsettled_from = F.timestamp_micros(horizon_us - self.rule.window_us)
         hits = store.read(PENDING).select(*arrived.columns).union(arrived)
-        sessions = checkpoint(sessionize(hits, self.rule))
+        hot = HotKeys.measure(hits, self.rule.keys)
+        sessions = checkpoint(sessionize(hits, self.rule, hot=hot))
         is_open = F.col("session_start") >= unsettled_from
         recent = hits.where(F.col("ts") >= unsettled_from)
-        store.overwrite(PENDING, join_sessions(recent, sessions.where(is_open), self.rule))
+        store.overwrite(PENDING, join_sessions(recent, sessions.where(is_open), self.rule, hot))
         self.publish(store, hits, sessions.where(~is_open), sessions.where(is_open))
 
 

@@ -76,6 +76,35 @@ def test_neighbours_and_sliding_counts_across_chunk_borders(spark):
     ]
 
 
+def test_sliding_counts_of_a_hot_client_across_cell_borders(spark):
+    chance = random.Random(7)
+    phases = [0, 1, 500, 999, 1_000, 1_001, 77_000, 999_999]
+    values = [
+        (chance.choice("aaab"), chance.randint(-12, 12) * 10**6 + chance.choice(phases))
+        for _ in range(400)
+    ]
+    given = table(spark, "client string, us long", values)
+    given = given.select("client", F.timestamp_micros("us").alias("ts"))
+    hot = skew.HotKeys.measure(given, ["client"], min_rows=200)
+    assert len(hot.hashes) == 1
+    found = timeline.sliding_counts(given, 1, hot).withColumn("ts", F.unix_micros("ts"))
+    assert rows(found) == [
+        (client, start, count, sum(c == client and 0 <= us - start < 10**6 for c, us in values))
+        for (client, start), count in sorted(Counter(values).items())
+    ]
+
+
+def test_a_join_on_hot_keys_keeps_every_match_when_the_key_types_differ(spark):
+    values = [(1, no) for no in range(100)] + [(2, 100), (3, 101), (None, 102)]
+    names = [(1, "one"), (1, "uno"), (2, "two"), (2**40, "large"), (None, "none")]
+    given = table(spark, "key int, id int", values)
+    hot = skew.HotKeys.measure(given, ["key"], min_rows=50)
+    found = hot.join(given, table(spark, "key long, name string", names), ["key"], salt="id")
+    assert hot and rows(found) == [
+        (key, no, name) for key, no in values for other, name in names if key and key == other
+    ]
+
+
 @pytest.mark.parametrize("block_rows", [2, 7, 1_000])
 def test_blocks_give_the_same_positions_and_neighbours_as_one_window(spark, block_rows):
     groups = {"large": sorted([5] * 20 + list(range(30))), "small": [1, 2]}

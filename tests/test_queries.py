@@ -32,7 +32,17 @@ def test_job_copes_with_empty_tables(spark, empty_tables, name):
     assert_matches_statement(catalog()[name](spark, empty_tables), name, empty_tables)
 
 
-@pytest.mark.parametrize("name", ["window_sweep", "event_sessions", "daily_session_rollover"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "window_sweep",
+        "event_sessions",
+        "daily_session_rollover",
+        "client_burst_rates",
+        "session_hits",
+        "campaign_attribution",
+    ],
+)
 def test_job_is_unchanged_when_busy_clients_count_as_hot(spark, small_tables, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_ROWS", 0)
     assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)

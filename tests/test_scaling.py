@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import INACTIVITY, SessionRule, read_log, runtime, sessionize
+from footfall import INACTIVITY, SessionRule, read_log, runtime, sessionize, tag_sessions
 from footfall.incremental import log_load
 from footfall.operators import sessions as session_operators
+from footfall.operators.ordering import BLOCK_ROWS_SETTING, Ordering
 from footfall.plans import tuning
 from footfall.queries import analyses, logs, sessions
 from footfall.sources import files
@@ -28,6 +29,25 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def task_rows(spark):
+    """Counts the rows of each task, with neither broadcasts nor adaptive execution to help."""
+
+    def counted(frame):
+        return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+    plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with runtime.session_settings(spark, plain):
+        yield counted
+
+
+def burst(spark, size, instants):
+    """Hits of one client, on as many different microseconds as ``instants`` allows."""
+    time = F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(instants)))
+    ids = spark.range(size, numPartitions=32)
+    return ids.select(F.lit("gateway").alias("client"), time.alias("ts"))
+
+
 def test_the_ranking_carries_no_urls_and_sorts_only_its_leaders(spark, small_tables, plan):
     text = plan(sessions.top_engaged_clients(spark, small_tables))
     assert "IsNotNull(client), IsNotNull(ts), IsNotNull(uri)" in text
@@ -63,12 +83,25 @@ def test_no_task_scans_much_of_a_client_that_has_all_the_hits(spark, monkeypatch
         return scan(spans, rule, reducers, partial)
 
     monkeypatch.setattr(session_operators, "_scan", measured_scan)
-    time = F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(instants)))
-    gateway = spark.range(size).select(F.lit("gateway").alias("client"), time.alias("ts"))
+    gateway = burst(spark, size, instants)
     assert sessionize(gateway, splits=16).agg(F.sum("hit_count")).first()[0] == size
     assert len(largest_inputs) == 2 and max(largest_inputs) < size / 10
 
 
+@pytest.mark.parametrize("instants", [1, 10**6])
+def test_hits_of_one_burst_meet_their_session_in_many_tasks(spark, task_rows, instants):
+    sizes = task_rows(tag_sessions(burst(spark, 300_000, instants), SessionRule(INACTIVITY)))
+    assert sum(sizes) == 300_000 and max(sizes) < 300_000 / 2
+
+
+def test_rows_of_one_oversized_group_meet_its_columns_in_many_tasks(spark, task_rows):
+    groups = table(spark, "client string, size long", [("gateway", 300_000)])
+    with runtime.session_settings(spark, {BLOCK_ROWS_SETTING: 1_000}):
+        ordering = Ordering(groups, ["client"], ["ts"], "size")
+    sizes = task_rows(ordering.with_group_columns(burst(spark, 300_000, 10**6)))
+    assert sum(sizes) == 300_000 and max(sizes) < 300_000 / 2
+
+
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
