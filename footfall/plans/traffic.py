@@ -16,6 +16,7 @@ from footfall.functions.times import (
 )
 from footfall.operators.measures import is_multi_hit, mean_seconds, session_totals
 from footfall.operators.percentiles import exact_percentiles
+from footfall.operators.skew import HotKeys
 from footfall.operators.timeline import sliding_counts
 from footfall.runtime import checkpoint
 
@@ -140,8 +141,9 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
 def burst_rates(hits: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
     """Each client's busiest ``span_s`` seconds, the earliest of equals, and the URLs hit in it."""
     busiest_first = F.struct((-F.col("span_hits")).alias("negated"), "ts")
+    hot = HotKeys.measure(hits, ["client"])
     peaks = (
-        sliding_counts(hits, span_s)
+        sliding_counts(hits, span_s, hot)
         .groupBy("client")
         .agg(F.sum("hits").alias("hit_count"), F.min(busiest_first).alias("peak"))
         .select(
@@ -151,12 +153,12 @@ def burst_rates(hits: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
             F.col("peak.ts").alias("peak_start"),
         )
     )
-    # A span touches two periods of its own length. Joining on them spreads a hot client's hits.
+    # A span touches two periods of its own length.
     first_period = period_number("peak_start", span_s)
     spans = peaks.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    timed = hits.withColumn("period", period_number("ts", span_s))
     return (
-        hits.withColumn("period", period_number("ts", span_s))
-        .join(spans, ["client", "period"])
+        hot.join(timed, spans, ["client", "period"], salt="ts")
         .where(F.col("ts") >= F.col("peak_start"))
         .where(F.col("ts") < plus_seconds("peak_start", span_s))
         .groupBy(*peaks.columns)
