@@ -45,8 +45,7 @@ def solve_relaxation(
     This is the revised simplex method, with the entering columns priced by a knapsack. Every basis
     is feasible, so the limit on iterations can cost some padding but never an item.
     """
-    patterns, usage = _first_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    patterns, usage, inverse = _first_basis(lengths, demand, capacity)
     fewest = lengths @ demand / capacity
     for _ in range(_PRICINGS_PER_ROW * len(lengths) + 10):
         if usage.sum() <= fewest * (1 + tolerance) + 0.5:
@@ -95,19 +94,28 @@ def _pivot(inverse: np.ndarray, usage: np.ndarray, column: np.ndarray) -> int:
     direction = inverse[:, held] @ column[held]
     shrinking = np.flatnonzero(direction > 1e-7)
     row = shrinking[(usage[shrinking] / direction[shrinking]).argmin()]
-    amount, pivot_row = usage[row] / direction[row], inverse[row] / direction[row]
-    changed = np.flatnonzero(np.abs(direction) > _EPSILON)
-    inverse[changed] -= np.outer(direction[changed], pivot_row)
+    amount = usage[row] / direction[row]
     np.maximum(usage - amount * direction, 0, out=usage)
-    inverse[row], usage[row] = pivot_row, amount
+    usage[row] = amount
+    _eliminate(inverse, direction, row)
     return row
 
 
-def _first_basis(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until it exhausts one length, which makes them independent."""
-    left, supply = demand.astype(float), capacity // lengths
+def _eliminate(inverse: np.ndarray, direction: np.ndarray, row: int) -> None:
+    """Apply, in place, the row operations that turn ``direction`` into a unit vector at ``row``."""
+    pivot_row = inverse[row] / direction[row]
+    changed = np.flatnonzero(np.abs(direction) > _EPSILON)
+    inverse[changed] -= np.outer(direction[changed], pivot_row)
+    inverse[row] = pivot_row
+
+
+def _first_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """Greedy patterns, each used until it exhausts one length, their use, and their inverse.
+
+    No pattern holds a length that an earlier one exhausted, so each takes one elimination.
+    ``np.linalg.inv`` will not do: it can deadlock after a fork, such as the one that starts Spark.
+    """
+    left, supply, inverse = demand.astype(float), capacity // lengths, np.eye(len(lengths))
     patterns, usage = np.zeros((len(lengths), len(lengths)), np.int64), np.zeros(len(lengths))
     for _ in lengths:
         pattern = _greedy_pattern(lengths, supply, capacity)
@@ -115,7 +123,8 @@ def _first_basis(
         row = held[(left[held] / pattern[held]).argmin()]
         patterns[row], usage[row], supply[row] = pattern, left[row] / pattern[row], 0
         left = np.maximum(left - usage[row] * pattern, 0)
-    return patterns, usage
+        _eliminate(inverse, pattern, row)
+    return patterns, usage, inverse
 
 
 def _greedy_pattern(lengths: np.ndarray, supply: np.ndarray, room: int) -> np.ndarray:
