@@ -4,23 +4,31 @@ A window sends each group to one task, which is the cheapest plan while groups a
 sizes are measured first. Any group above ``spark.footfall.blockRows`` rows is numbered by a range
 sort instead and cut into blocks, each of which borrows the few rows that it needs from its
 neighbours.
+
+The same sizes set the number of tasks. Spark would go by compressed shuffle bytes, which say little
+about the memory that sorting and counting rows full of similar URLs takes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import floor_quotient
+from footfall.functions.numbers import floor_quotient, total
 from footfall.operators.ranking import with_place_within
 from footfall.operators.sessions import DEFAULT_RULE, SessionRule, join_sessions, sessionize
-from footfall.operators.skew import HotKeys, with_group_aggregate
+from footfall.operators.skew import HotKeys, hot_key_splits, with_group_aggregate
 from footfall.runtime import checkpoint
 
 BLOCK_ROWS_SETTING = "spark.footfall.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.footfall.taskRows"
+DEFAULT_TASK_ROWS = 200_000
+
+_LOTS_PER_TASK = 32
 
 Shifts = Mapping[str, tuple[Column | str, int]]
 
@@ -30,17 +38,32 @@ class Ordering:
 
     ``groups`` has one row per group, with its number of rows in the column ``size``. Rows given to
     the window methods must carry that column too, and may be any subset of the groups' rows.
+
+    With ``in_lots``, groups go to tasks many at a time. That saves :meth:`count_groups` a shuffle,
+    and costs any other aggregation by group one.
     """
 
     def __init__(
-        self, groups: DataFrame, group: Sequence[str], order: Sequence[str], size: str
+        self,
+        groups: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        size: str,
+        in_lots: bool = False,
     ) -> None:
         self._groups, self.group, self.order = groups, group, order
-        self._block_rows = int(
-            groups.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))
-        )
+        spark = groups.sparkSession
+        self._block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         self._oversized = F.col(size) > self._block_rows
-        self._all_fit = not groups.where(self._oversized).count()
+        row_count, oversized = groups.agg(total(size), F.count_if(self._oversized)).first()
+        self._all_fit = not oversized
+
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        self._fits_one_task = row_count <= task_rows
+        self._tasks = max(hot_key_splits(spark), math.ceil(row_count / task_rows))
+        self._lot = F.pmod(F.xxhash64(*group), F.lit(self._tasks * _LOTS_PER_TASK))
+        self._task_key = [self._lot] if in_lots else group
+        self._window = Window.partitionBy([self._lot, *group] if in_lots else list(group))
 
     def with_group_columns(self, rows: DataFrame) -> DataFrame:
         """Add to each row the columns of its group, without sending a large group to one task."""
@@ -61,12 +84,30 @@ class Ordering:
     def with_minimum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Give every row its group's least ``value``."""
         if self._all_fit:
-            return rows.withColumn(name, F.min(value).over(Window.partitionBy(*self.group)))
+            least = F.min(value).over(self._window)
+            return self._dealt(rows, self._task_key).withColumn(name, least)
         rows = checkpoint(rows)
         return with_group_aggregate(rows, name, F.min, value, by=self.group, salt=self.order)
 
+    def count_groups(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """Per value of the columns ``by``: its groups, as ``name``, and its ``occurrences``.
+
+        Each lot is counted on its own first, so a value that all groups have arrives once per lot.
+        """
+        in_lots = (
+            rows.groupBy(self._lot.alias("_lot"), *self.group, *by)
+            .agg(F.count("*").alias("occurrences"))
+            .groupBy("_lot", *by)
+            .agg(F.count("*").alias(name), F.sum("occurrences").alias("occurrences"))
+        )
+        sums = (total(column).alias(column) for column in (name, "occurrences"))
+        return self._dealt(in_lots, by).groupBy(*by).agg(*sums)
+
+    def _dealt(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        return rows if self._fits_one_task else rows.repartition(self._tasks, *keys)
+
     def _in_one_window(self, rows: DataFrame, shifts: Shifts) -> DataFrame:
-        window = Window.partitionBy(*self.group).orderBy(*self.order)
+        rows, window = self._dealt(rows, self._task_key), self._window.orderBy(*self.order)
         position = F.row_number().over(window).cast("long")
         return rows.withColumns({"position": position, **_shifted(shifts, window)})
 
@@ -85,6 +126,7 @@ class Ordering:
         window = Window.partitionBy(*self.group, "_block").orderBy("position")
         return (
             numbered.withColumn("_block", F.explode(F.sequence(block(-reach), block(reach))))
+            .transform(self._dealt, [*self.group, "_block"])
             .withColumns(_shifted(shifts, window))
             .where(F.col("_block") == block(0))
             .drop("_block")
@@ -100,11 +142,13 @@ class SessionOrdering(Ordering):
         hits: The hits with their session's columns.
     """
 
-    def __init__(self, hits: DataFrame, rule: SessionRule = DEFAULT_RULE) -> None:
+    def __init__(
+        self, hits: DataFrame, rule: SessionRule = DEFAULT_RULE, in_lots: bool = False
+    ) -> None:
         self.hot = HotKeys.measure(hits, rule.keys)
         self.sessions = checkpoint(sessionize(hits, rule, hot=self.hot))
         self.hits = join_sessions(hits, self.sessions, rule, self.hot)
-        super().__init__(self.sessions, rule.session_key, [rule.time, "uri"], "hit_count")
+        super().__init__(self.sessions, rule.session_key, [rule.time, "uri"], "hit_count", in_lots)
 
 
 def _shifted(shifts: Shifts, window: WindowSpec) -> dict[str, Column]:

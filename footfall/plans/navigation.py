@@ -121,7 +121,7 @@ def item_covisits(
     Close means at most ``distance`` item views apart, so each view looks only that far ahead and
     the work stays linear in long sessions. Pairs are counted once and mirrored afterwards.
     """
-    ordering = SessionOrdering(hits, rule)
+    ordering = SessionOrdering(hits, rule, in_lots=True)
     views = ordering.hits.withColumn("page", page_of("uri")).where(is_item(F.col("page")))
     ahead = {f"ahead_{steps}": ("page", steps) for steps in range(1, distance + 1)}
     pair = (F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
@@ -131,9 +131,7 @@ def item_covisits(
         .select(*rule.session_key, "page", F.explode(F.array(*ahead)).alias("other"))
         .where(F.col("other") != F.col("page"))
         .select(*rule.session_key, *pair)
-        .distinct()
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("sessions"))
+        .transform(ordering.count_groups, ["low", "high"], "sessions")
         .select(both_ways, "sessions")
     )
     best = top_within(partners, ["page"], [F.desc("sessions"), "other_page"], count)

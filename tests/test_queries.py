@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from footfall.operators import skew
-from footfall.operators.ordering import BLOCK_ROWS_SETTING
+from footfall.operators.ordering import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
 from footfall.queries import catalog
 from footfall.queries.sql import statements
 from footfall.runtime import session_settings
@@ -25,6 +25,15 @@ def test_job_is_unchanged_when_long_sessions_are_cut_into_blocks(spark, small_ta
         assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)
 
 
+@pytest.mark.parametrize(
+    "name, block_rows",
+    [("item_covisits", 8), ("client_timeline", 10**6), ("checkout_funnel", 10**6)],
+)
+def test_job_is_unchanged_when_hits_need_many_tasks(spark, small_tables, name, block_rows):
+    with session_settings(spark, {TASK_ROWS_SETTING: 200, BLOCK_ROWS_SETTING: block_rows}):
+        assert_matches_statement(catalog()[name](spark, small_tables), name, small_tables)
+
+
 @pytest.mark.parametrize(
     "name", ["session_report", "avg_time_per_session", "repeated_hit_impact", "hit_table_merge"]
 )

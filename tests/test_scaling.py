@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from footfall import INACTIVITY, SessionRule, read_log, runtime, sessionize, tag_sessions
 from footfall.incremental import log_load
 from footfall.operators import sessions as session_operators
-from footfall.operators.ordering import BLOCK_ROWS_SETTING, Ordering
-from footfall.plans import tuning
+from footfall.operators.ordering import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING, Ordering
+from footfall.plans import navigation, tuning
 from footfall.queries import analyses, logs, sessions
 from footfall.sources import files
 from footfall.sources.tables import read_hits, read_table
-from tests.builders import table
+from tests.builders import rows, table
 
 
 @pytest.fixture
@@ -48,6 +48,20 @@ def burst(spark, size, instants):
     return ids.select(F.lit("gateway").alias("client"), time.alias("ts"))
 
 
+def browsing(spark, size):
+    """Sessions of ten hits on item pages."""
+    return spark.range(size, numPartitions=4).select(
+        F.floor(F.col("id") / 10).cast("string").alias("client"),
+        F.timestamp_seconds("id").alias("ts"),
+        F.format_string("/item/%d", F.pmod(F.xxhash64("id"), F.lit(30))).alias("uri"),
+    )
+
+
+def fixed_task_counts(text):
+    """The sizes of a plan's shuffles that adaptive execution may not merge."""
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", text)]
+
+
 def test_the_ranking_carries_no_urls_and_sorts_only_its_leaders(spark, small_tables, plan):
     text = plan(sessions.top_engaged_clients(spark, small_tables))
     assert "IsNotNull(client), IsNotNull(ts), IsNotNull(uri)" in text
@@ -72,6 +86,23 @@ def test_partners_of_an_item_are_cut_down_before_the_shuffle(spark, small_tables
     assert "row_number(), 5, Partial" in plan(analyses.item_covisits(spark, small_tables))
 
 
+@pytest.mark.parametrize("size", [10_000, 30_000])
+def test_a_task_orders_no_more_hits_when_there_are_more_sessions(spark, size):
+    with runtime.session_settings(spark, {TASK_ROWS_SETTING: 500}):
+        moves = navigation.page_moves(browsing(spark, size))
+    by_task = moves.groupBy(F.spark_partition_id()).agg(F.count("to_page"))
+    sizes = [count for _, count in by_task.collect()]
+    assert sum(sizes) == size * 9 // 10 and max(sizes) < 1_000
+
+
+def test_item_pairs_are_listed_and_counted_in_as_many_tasks_as_the_hits_need(spark, plan):
+    given = browsing(spark, 20_000)
+    with runtime.session_settings(spark, {TASK_ROWS_SETTING: 200}):
+        found = navigation.item_covisits(given)
+    assert fixed_task_counts(plan(found)) == [100, 100]
+    assert rows(found) == rows(navigation.item_covisits(given))
+
+
 @pytest.mark.parametrize("instants", [1, 10**10])
 def test_no_task_scans_much_of_a_client_that_has_all_the_hits(spark, monkeypatch, instants):
     size, largest_inputs = 300_000, []
