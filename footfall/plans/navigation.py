@@ -97,7 +97,7 @@ def top_paths(
     hits: DataFrame, rule: SessionRule = DEFAULT_RULE, length: int = 3, count: int = 100
 ) -> DataFrame:
     """The paths of ``length`` pages that the most sessions follow. Reloads count as one page."""
-    ordering = SessionOrdering(hits, rule)
+    ordering = SessionOrdering(hits, rule, in_lots=True)
     views = ordering.hits.withColumn("page", page_of("uri"))
     moves_on = ~F.col("page").eqNullSafe(F.col("next_page"))
     views = ordering.with_position(views, next_page=("page", 1)).where(moves_on)
@@ -105,10 +105,7 @@ def top_paths(
     paths = (
         ordering.with_position(views, **steps)
         .where(F.col(f"page_{length}").isNotNull())
-        .groupBy(*rule.session_key, *steps)
-        .agg(F.count("*").alias("occurrences"))
-        .groupBy(*steps)
-        .agg(F.count("*").alias("sessions"), F.sum("occurrences").alias("occurrences"))
+        .transform(ordering.count_groups, list(steps), "sessions")
     )
     return top(paths, [F.desc("sessions"), *steps], count).select("place", *paths.columns)
 

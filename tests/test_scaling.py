@@ -103,6 +103,14 @@ def test_item_pairs_are_listed_and_counted_in_as_many_tasks_as_the_hits_need(spa
     assert rows(found) == rows(navigation.item_covisits(given))
 
 
+def test_paths_are_listed_and_counted_in_as_many_tasks_as_the_hits_need(spark, plan):
+    given = browsing(spark, 20_000)
+    with runtime.session_settings(spark, {TASK_ROWS_SETTING: 200}):
+        found = navigation.top_paths(given)
+    assert fixed_task_counts(plan(found)) == [100, 100]
+    assert rows(found) == rows(navigation.top_paths(given))
+
+
 @pytest.mark.parametrize("instants", [1, 10**10])
 def test_no_task_scans_much_of_a_client_that_has_all_the_hits(spark, monkeypatch, instants):
     size, largest_inputs = 300_000, []
