@@ -10,6 +10,7 @@ from footfall.llm import tokens, toxicity
 from footfall.llm.corpus import is_held_out, read_table, texts_by_id
 
 SHARDS = 24
+PASSAGE_WORDS = 50
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +64,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each document loses when all copies of any 400 repeated bytes are removed."""
-    cut = repeats.cut_repeats(read_table(spark, data_dir), repeats.RepeatOptions(keep_first=False))
-    return cut.select(
+    """Measure what each document loses when all copies of any 400 repeated bytes are removed.
+
+    Fifty words often take fewer bytes than that. So ``n_passage_words`` also counts the words in
+    later copies of any 50 words, removed or not. A first copy counts nothing there, which tells an
+    original from the documents that copy it.
+    """
+    docs = read_table(spark, data_dir)
+    passages = (
+        repeats.repeated_word_spans(docs, PASSAGE_WORDS)
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("end") - F.col("start")).alias("words"))
+    )
+    cut = repeats.cut_repeats(docs, repeats.RepeatOptions(keep_first=False))
+    return cut.join(passages, "doc_id", "left").select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.coalesce("words", F.lit(0)).alias("n_passage_words"),
     )
 
 

@@ -16,6 +16,9 @@ are sorted in independent parts that keep equal windows together:
 
 Texts are taken as UTF-8 bytes and ordered by ``doc_id``. Matches never cross documents, but may
 lie in one document and may overlap. All are judged on the input, not on what is left of it.
+
+No number of bytes stands for a number of words. To search by words, each is replaced by the eight
+bytes of its hash, and only the suffixes that start at a word are sorted.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,7 @@ _SEGMENTS = "anchor long, digest binary, doc_id long, start int, size int, origi
 _SPANS = "doc_id long, start long, end long"
 _PLACE = ["doc_id", "start"]
 _STEP_BYTES = 1 << 16
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -54,28 +59,42 @@ class RepeatOptions:
     min_bytes: int = 400
     keep_first: bool = True
     sort_suffixes: int = 1 << 17
+    stride: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if self.min_bytes < 8 or self.sort_suffixes < 1:
             raise ValueError("min_bytes must be at least 8, and sort_suffixes positive")
 
 
+class _WordOptions(RepeatOptions):
+    stride = _WORD_BYTES
+
+
 def repeated_spans(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
     """The maximal runs of bytes to remove: ``doc_id``, ``start`` and the exclusive ``end``."""
-    pieces = corpus.texts_by_id(docs).select(
-        "doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary")
+    return _merged(_find_spans(corpus.texts_by_id(docs), options))
+
+
+def repeated_word_spans(
+    docs: DataFrame,
+    min_words: int,
+    keep_first: bool = True,
+    sort_suffixes: int = RepeatOptions.sort_suffixes,
+) -> DataFrame:
+    """Like :func:`repeated_spans` for windows of ``min_words`` words, however few bytes they have.
+
+    ``start`` and ``end`` count words. The white space between words is not compared.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    options = _WordOptions(_WORD_BYTES * min_words, keep_first, sort_suffixes)
+    hashed = tasks.scan(corpus.texts_by_id(docs), _hash_words, "doc_id long, text binary")
+    whole_words = _find_spans(hashed, options).select(
+        "doc_id",
+        F.ceil(F.col("start") / _WORD_BYTES).alias("start"),
+        F.floor(F.col("end") / _WORD_BYTES).alias("end"),
     )
-    found, used = [], []
-    slack = options.min_bytes - max(8, options.min_bytes // 4)
-    while True:
-        spans, segments = _match_segments(pieces, slack, options)
-        found.append(spans)
-        used.append(segments)
-        pieces = segments.where("crowded").select("doc_id", F.col("start").alias("origin"), "text")
-        if pieces.isEmpty():
-            release(*used)
-            return _merged(reduce(DataFrame.union, found))
-        slack //= 20
+    return _merged(whole_words.where(F.col("end") - F.col("start") >= min_words))
 
 
 def cut_repeats(docs: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
@@ -117,6 +136,22 @@ def remove_repeats(
     return cut.select(F.inline(rows))
 
 
+def _find_spans(texts: DataFrame, options: RepeatOptions) -> DataFrame:
+    """Spans, which may overlap, in which every window is a repeat."""
+    pieces = texts.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary"))
+    found, used = [], []
+    slack = options.min_bytes - max(8, options.min_bytes // 4)
+    while True:
+        spans, segments = _match_segments(pieces, slack, options)
+        found.append(spans)
+        used.append(segments)
+        pieces = segments.where("crowded").select("doc_id", F.col("start").alias("origin"), "text")
+        if pieces.isEmpty():
+            release(*used)
+            return reduce(DataFrame.union, found)
+        slack //= 20
+
+
 def _match_segments(
     pieces: DataFrame, slack: int, options: RepeatOptions
 ) -> tuple[DataFrame, DataFrame]:
@@ -183,6 +218,13 @@ def _sorted_spans(segments: DataFrame, options: RepeatOptions) -> DataFrame:
     return tasks.per_group(parts, ["part"], partial(_match_suffixes, options=options), _SPANS)
 
 
+def _hash_words(blocks: tasks.Blocks) -> Iterator[tasks.Columns]:
+    for rows, texts in blocks:
+        words = texts.words()
+        parts = np.split(words.hashes, np.cumsum(words.counts)[:-1])
+        yield {"doc_id": rows["doc_id"], "text": [part.tobytes() for part in parts]}
+
+
 def _cut_segments(blocks: tasks.Blocks, min_bytes: int, slack: int) -> Iterator[tasks.Columns]:
     for rows, texts in blocks:
         anchors = _anchors(texts, slack)
@@ -237,20 +279,23 @@ def _match_suffixes(segments: pa.Table, options: RepeatOptions) -> tasks.Columns
 def _repeats_among(segments: pa.Table, options: RepeatOptions) -> tuple[np.ndarray, ...]:
     segments = segments.sort_by([(name, "ascending") for name in _PLACE])
     texts = Texts(segments["text"].to_pylist())
-    counts = texts.sizes - options.min_bytes + 1
-    order, common = suffix_array(texts.data, ranges(texts.starts, counts), options.min_bytes)
+    origins = segments["start"].to_numpy()
+    skipped = -origins % options.stride
+    counts = (texts.sizes - skipped - options.min_bytes) // options.stride + 1
+    segment = owners(counts)
+    offsets = skipped[segment] + options.stride * ranges(0, counts)
+    order, common = suffix_array(texts.data, texts.starts[segment] + offsets, options.min_bytes)
     factors = longest_previous_factors(order, common)
     if not options.keep_first:
         factors = np.maximum(factors, longest_previous_factors(-order, common))
     repeated = np.empty(len(order), bool)
     repeated[order] = factors == options.min_bytes
 
-    segment = owners(counts)
     firsts, sizes = runs(repeated, segment)
     firsts, sizes = firsts[repeated[firsts]], sizes[repeated[firsts]]
-    starts = ranges(segments["start"].to_numpy(), counts)[firsts]
+    starts = origins[segment[firsts]] + offsets[firsts]
     ids = segments["doc_id"].to_numpy()[segment[firsts]]
-    return ids, starts, starts + sizes + options.min_bytes - 1
+    return ids, starts, starts + (sizes - 1) * options.stride + options.min_bytes
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -35,9 +35,18 @@ def components(nodes, links) -> dict[int, int]:
 
 
 def repeated_spans(texts: dict[int, str | None], size: int, keep_first: bool) -> dict[int, list]:
+    return _repeated_runs({key: _utf8(text) for key, text in texts.items()}, size, keep_first)
+
+
+def repeated_word_spans(texts: dict, size: int, keep_first: bool) -> dict[int, list]:
+    words = {key: tuple(_utf8(text).split()) for key, text in texts.items()}
+    return _repeated_runs(words, size, keep_first)
+
+
+def _repeated_runs(texts: dict[int, bytes | tuple], size: int, keep_first: bool) -> dict[int, list]:
     windows = {
         key: [text[at : at + size] for at in range(len(text) - size + 1)]
-        for key, text in sorted((key, _utf8(text)) for key, text in texts.items())
+        for key, text in sorted(texts.items())
     }
     counts, seen, spans = Counter(window for own in windows.values() for window in own), set(), {}
     for key, own in windows.items():

@@ -44,14 +44,25 @@ def test_near_duplicate_groups(spark, tables, texts):
 
 
 def test_repeated_passages(spark, tables, texts):
-    expected = []
+    expected, passages = [], brute_force.repeated_word_spans(texts, 50, keep_first=True)
     for key, spans in brute_force.repeated_spans(texts, 400, keep_first=False).items():
         kept, removed = brute_force.without_spans(texts[key], spans), sum(b - a for a, b in spans)
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((key, len(kept) + removed, removed, len(spans), digest))
+        words = sum(b - a for a, b in passages[key])
+        expected.append((key, len(kept) + removed, removed, len(spans), digest, words))
     assert rows(queries.repeated_passages(spark, tables)) == expected
 
 
+def test_a_repeated_passage_of_short_words_is_reported(spark, tmp_path):
+    passage, phrase = (" ".join(f"{a}{no}" for no in range(n)) for a, n in (("a", 51), ("b", 49)))
+    given = [f"one {passage} two", f"three {passage}", f"four {phrase} five", f"{phrase} six"]
+    docs = pa.table({"doc_id": [1, 2, 3, 4], "text": given})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(1, 0, 0), (2, 0, 51), (3, 0, 0), (4, 0, 0)]
+    assert rows(found, "doc_id", "n_removed", "n_passage_words") == expected
+
+
 def test_benchmark_contamination(spark, tables, texts):
     items = read_texts(f"{tables}/benchmark.parquet", "item_id")
     expected = brute_force.contamination(texts, items)

@@ -63,6 +63,18 @@ def test_exactly_the_repeated_bytes_are_cut(spark, texts, options):
     ]
 
 
+@pytest.mark.parametrize("size, keep_first, sort_suffixes", [(50, False, 5_000), (7, True, 300)])
+def test_exactly_the_repeated_words_are_found(spark, texts, size, keep_first, sort_suffixes):
+    chance = random.Random(6)
+    before, after = prose(chance, 50), prose(chance, 50)
+    # Among so many different words, some hashes begin or end alike.
+    forms = {no: chance.choice(" \t\n").join([before, str(no), after]) for no in range(600)}
+    given = texts | forms
+    found = repeats.repeated_word_spans(documents(spark, given), size, keep_first, sort_suffixes)
+    spans = brute_force.repeated_word_spans(given, size, keep_first)
+    assert rows(found) == [(key, *span) for key in sorted(given) for span in spans[key]]
+
+
 def test_later_copies_go_without_breaking_a_character(spark):
     chance = random.Random(5)
     passage, long = prose(chance, 100), prose(chance, 300_000)
