@@ -83,6 +83,16 @@ class HotKeys:
         return F.xxhash64(*keys).isin(list(self.hashes))
 
 
+class AllKeys(HotKeys):
+    """Every value of ``keys``. Rows already picked out as hot need no search for other keys."""
+
+    def __bool__(self) -> bool:
+        return True
+
+    def _matches(self, *keys: Column | str) -> Column:
+        return F.lit(True)
+
+
 def with_group_aggregate(
     rows: DataFrame,
     name: str,

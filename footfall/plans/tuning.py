@@ -12,13 +12,21 @@ from footfall.functions.numbers import total, whole_quotient
 from footfall.functions.times import SECOND_US, micros_between, period_number
 from footfall.operators.measures import mean_seconds, session_totals
 from footfall.operators.sessions import DEFAULT_WINDOW_S, SessionRule, join_sessions, sessionize
-from footfall.operators.skew import HotKeys
+from footfall.operators.skew import AllKeys, HotKeys
 from footfall.operators.timeline import gaps, with_neighbours
-from footfall.runtime import staged
+from footfall.runtime import checkpoint, session_settings, staged
 
 SWEEP_WINDOWS_S = (0, 60, 300, 900, 1_800, 3_600, 86_400)
 
 
+class _RowWindowRule(SessionRule):
+    """For joins and filters on rows that each name their own window, in ``window_s``."""
+
+    @property
+    def window_us(self) -> Column:
+        return F.col("window_s").cast("long") * SECOND_US
+
+
 def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) -> DataFrame:
     """The report's figures under anchored sessions of each window: one row per window.
 
@@ -26,31 +34,31 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
     the same URL; it is once-only in a session exactly if neither time lies inside. Most hits need
     no join to tell. A session cannot fit between two revisits that are at most a window apart,
     and cannot reach a revisit that is further away than that.
+
+    Hot clients are kept apart, because each window cuts them into other bands. The shuffle of all
+    other clients is then the same for every window, and Spark writes it once.
     """
     rules = [SessionRule(window_s=window_s) for window_s in dict.fromkeys(windows_s)]
     hot = HotKeys.measure(hits, ["client"])
-    revisits = staged(_revisits(hits, hot))
-    sessions = staged(_stacked(_labelled(sessionize(revisits, r, hot=hot), r) for r in rules))
-    nearest = F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
-
-    def is_certain(rule: SessionRule) -> Column:
-        hemmed_in = micros_between("previous_ts", "next_ts") <= rule.window_us
-        return (hemmed_in | (nearest == 0)).eqNullSafe(True)
-
-    def doubtful_repeats(rule: SessionRule) -> DataFrame:
-        in_doubt = revisits.where(~is_certain(rule) & (nearest <= rule.window_us))
-        own_sessions = sessions.where(F.col("window_s") == rule.window_s)
-        tagged = join_sessions(in_doubt, own_sessions, rule, hot)
-        recurs = tagged.where("previous_ts >= session_start OR next_ts <= session_end")
-        return recurs.select("window_s", F.lit(1).alias("repeated_hits"))
-
-    counts = F.array(*(F.struct(F.lit(r.window_s), F.count_if(is_certain(r))) for r in rules))
+    groups = [(staged(rows), spread) for rows, spread in _revisits(hits, hot)]
+    revisits = _stacked(rows for rows, _ in groups)
+
+    def sessions_of(rule: SessionRule) -> DataFrame:
+        return _stacked(sessionize(rows, rule, hot=spread) for rows, spread in groups)
+
+    counts = F.array(*(F.struct(F.lit(r.window_s), F.count_if(_is_certain(r))) for r in rules))
     certain = revisits.agg(counts.alias("counts")).select(F.inline("counts"))
-    parts = [session_totals(sessions, "window_s"), certain.toDF("window_s", "repeated_hits")]
+    parts = [certain.toDF("window_s", "repeated_hits")]
+    # A window of no length leaves no hit in doubt, so its sessions need not be stored.
+    parts += [_labelled(session_totals(sessions_of(r)), r) for r in rules if not r.window_s]
+    if longer := [rule for rule in rules if rule.window_s]:
+        sessions = staged(_stacked(_labelled(sessions_of(r), r) for r in longer))
+        parts.append(session_totals(sessions, "window_s"))
+        parts.append(_doubtful_repeats(revisits, sessions, [r.window_s for r in longer], hot))
     seconds = mean_seconds(F.sum("total_duration_us"), F.sum("multi_hit_hits"))
     once_only = F.sum("hits") - F.sum("repeated_hits")
     return (
-        _stacked([*parts, *(doubtful_repeats(rule) for rule in rules if rule.window_s)])
+        _stacked(parts)
         .groupBy("window_s")
         .agg(
             total("sessions").alias("sessions"),
@@ -61,15 +69,45 @@ def window_sweep(hits: DataFrame, windows_s: Sequence[int] = SWEEP_WINDOWS_S) ->
     )
 
 
-def _revisits(hits: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each hit's ``client`` and ``ts``, and the ``previous_ts`` and ``next_ts`` of its URL."""
+def _revisits(hits: DataFrame, hot: HotKeys) -> list[tuple[DataFrame, HotKeys]]:
+    """Each hit's ``client`` and ``ts``, and the ``previous_ts`` and ``next_ts`` of its URL.
+
+    Ordinary and hot clients come as separate tables, each with the keys that are hot in it.
+    """
     busy, ordinary = hot.split(hits)
     along = Window.partitionBy("client", "uri").orderBy("ts")
     neighbours = {"previous_ts": F.lag("ts").over(along), "next_ts": F.lead("ts").over(along)}
-    parts = [ordinary.withColumns(neighbours)]
+    groups = [(ordinary.withColumns(neighbours), HotKeys(hot.keys))]
     if hot:
-        parts.append(with_neighbours(busy, keys=["client", "uri"]))
-    return _stacked(part.select("client", "ts", *neighbours) for part in parts)
+        groups.append((with_neighbours(busy, keys=["client", "uri"]), AllKeys(hot.keys)))
+    return [(rows.select("client", "ts", *neighbours), spread) for rows, spread in groups]
+
+
+def _nearest_revisit_us() -> Column:
+    return F.least(micros_between("previous_ts", "ts"), micros_between("ts", "next_ts"))
+
+
+def _is_certain(rule: SessionRule) -> Column:
+    """Whether a hit shares its session with a revisit, wherever that session starts."""
+    hemmed_in = micros_between("previous_ts", "next_ts") <= rule.window_us
+    return (hemmed_in | (_nearest_revisit_us() == 0)).eqNullSafe(True)
+
+
+def _doubtful_repeats(
+    revisits: DataFrame, sessions: DataFrame, windows_s: list[int], hot: HotKeys
+) -> DataFrame:
+    """Per window, the ``repeated_hits`` that only a session's borders can tell, from one join."""
+    rule = _RowWindowRule(keys=("window_s", "client"))
+    each_window = revisits.withColumn("window_s", F.explode(F.lit(windows_s)))
+    in_doubt = each_window.where(~_is_certain(rule) & (_nearest_revisit_us() <= rule.window_us))
+    # Revisits at the same instant are certain, so a session of one instant can add nothing.
+    tagged = join_sessions(in_doubt, sessions.where(F.col("duration_us") > 0), rule, hot)
+    recurs = tagged.where("previous_ts >= session_start OR next_ts <= session_end")
+    repeats = recurs.groupBy("window_s").agg(F.count("*").alias("repeated_hits"))
+    # Every window brings its own share of partitions, so more windows make no task larger.
+    spark, setting = revisits.sparkSession, "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: int(spark.conf.get(setting)) * len(windows_s)}):
+        return checkpoint(repeats)
 
 
 def _labelled(sessions: DataFrame, rule: SessionRule) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall import INACTIVITY, SessionRule, read_log, runtime, sessionize, tag_sessions
 from footfall.incremental import log_load
 from footfall.operators import sessions as session_operators
+from footfall.operators import skew
 from footfall.operators.ordering import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING, Ordering
 from footfall.plans import navigation, tuning
 from footfall.queries import analyses, logs, sessions
@@ -171,6 +172,26 @@ def test_the_sweep_sessionizes_each_window_once(spark, small_tables, plan, monke
     assert [text.count(") MapInArrow") for text in plans] == [0, 6, 0]
 
 
+def test_more_windows_add_no_scan_to_a_sweep_with_hot_clients(spark, plan, monkeypatch):
+    given = browsing(spark, 1_000).union(burst(spark, 500, 10**10).withColumn("uri", F.lit("/")))
+    scans = []
+
+    def counted(frame):
+        frame.collect()
+        final_plan = plan(frame).split("== Initial Plan ==")[0]
+        scans[-1] += len(set(re.findall(r"Scan parquet +\(\d+\)", final_plan)))
+        return frame
+
+    monkeypatch.setattr(skew, "HOT_ROWS", 0)
+    monkeypatch.setattr(tuning, "staged", lambda frame: runtime.staged(counted(frame)))
+    keep = type(given).checkpoint
+    monkeypatch.setattr(type(given), "checkpoint", lambda frame: keep(counted(frame)))
+    for windows_s in ([0, 60], [0, 5, 60, 900]):
+        scans.append(0)
+        counted(tuning.window_sweep(given, windows_s))
+    assert 0 < scans[0] == scans[1]
+
+
 def test_only_the_lines_of_an_oversized_gzip_file_are_shuffled(spark, tmp_path, plan):
     (tmp_path / "plain.log").write_text("plain\n" * 10)
     (tmp_path / "small.log.gz").write_bytes(gzip.compress(b"small\n"))
