Stop stream_distinct_hits from redoing the work of admission

Symptom: stream_distinct_hits scanned every delivery three times, and sent every hit through the state store although admission had already dropped the copies within its batch.
Evidence: On 2.5 million feed rows it read 18,038,828 rows and wrote 329 MB of shuffle; one scan per batch only looked up the latest arrival, and the three stateful stages, fed 2,444,907 hits, were the dearest of the job.
Fix: Find the horizon in the pass that sets rows aside, which helps every feed job, and use it to keep state only for hits near a batch's borders, where another batch can hold a copy; the rest go from the queue straight to the output. Short live batches still pass through state whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 508 s, shuffle 3.38 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.36 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6180 -> 2187 s, shuffle 20.32 -> 13.18 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 20.73 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1121 -> 550 s, shuffle 3.18 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import hot_key_splits
 from footfall.sources import files
 from footfall.sources.log_files import NO_FILE_EXPIRES
 
+HIT_SCHEMA = "client string, ts timestamp, uri string"
 FILE_ROWS_SETTING = "spark.footfall.streamFileRows"
 _DEFAULT_FILE_ROWS = "500000"
 _SECOND_MS = 1_000
@@ -24,28 +25,30 @@ _SECOND_MS = 1_000
 class HitQueue:
     """Files of at most ``FILE_ROWS_SETTING`` hits, of which a batch takes one per core."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str = HIT_SCHEMA) -> None:
         self.spark = spark
+        self.schema = schema
         self.drafts, self.ready = f"{folder}/drafts", f"{folder}/ready"
 
     def stream(self) -> DataFrame:
         """The published hits."""
         system, ready = files.locate(self.spark, self.ready)
         system.mkdirs(ready)
-        reader = self.spark.readStream.schema("client string, ts timestamp, uri string")
+        reader = self.spark.readStream.schema(self.schema)
         reader = reader.options(**NO_FILE_EXPIRES, maxFilesPerTrigger=hot_key_splits(self.spark))
         return reader.parquet(self.ready, recursiveFileLookup=True)
 
-    def draft(self, hits: DataFrame, name: str, after_ms: int) -> int:
+    def draft(self, hits: DataFrame, name: str, after_ms: int, **marks: Column) -> int:
         """Write ``hits`` out of the stream's sight, and return the date of their last file.
 
         A stream takes files by date, so they are dated in order, all later than ``after_ms``.
+        ``marks`` are further columns, computed after the sort.
         """
         file_rows = self.spark.conf.get(FILE_ROWS_SETTING, _DEFAULT_FILE_ROWS)
         # The row number lets the sort divide the hits of one instant.
         in_order = hits.withColumn("_row", F.monotonically_increasing_id()).orderBy("ts", "_row")
-        writer = in_order.drop("_row").write.option("maxRecordsPerFile", file_rows)
-        writer.parquet(f"{self.drafts}/{name}")
+        marked = in_order.drop("_row").withColumns(marks)
+        marked.write.option("maxRecordsPerFile", file_rows).parquet(f"{self.drafts}/{name}")
         date_ms = max(after_ms, int(time.time()) * _SECOND_MS)
         for file in self._drafted(name):
             date_ms += _SECOND_MS

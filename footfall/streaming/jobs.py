@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -122,11 +122,15 @@ class FeedJob(StoreJob):
         horizon_us = F.lit(store.notes.get("horizon_us"))
         overtaken = F.when(F.unix_micros("ts") < horizon_us, "out_of_order")
         rows = batch.withColumn("reason", F.coalesce(set_aside_reason(self.tolerance_s), overtaken))
-        store.append(SET_ASIDE, rows.where(F.col("reason").isNotNull()).hint("rebalance"))
-        usable = rows.where(F.col("reason").isNull())
-        reached_us = F.unix_micros(F.max("received_at")) - self.tolerance_s * SECOND_US
-        store.notes["horizon_us"] = usable.agg(F.greatest(horizon_us, reached_us)).first()[0]
-        return usable.select("client", "ts", "uri")
+        is_usable = F.col("reason").isNull()
+        latest_arrival = F.max(F.when(is_usable, F.col("received_at")))
+        reached_us = F.unix_micros(latest_arrival) - self.tolerance_s * SECOND_US
+        # The pass that sets rows aside sees every row, so it finds the new horizon on its way.
+        seen = Observation()
+        observed = rows.observe(seen, F.greatest(horizon_us, reached_us).alias("horizon_us"))
+        store.append(SET_ASIDE, observed.where(~is_usable).hint("rebalance"))
+        store.notes["horizon_us"] = seen.get["horizon_us"]
+        return rows.where(is_usable).select("client", "ts", "uri")
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.shop import is_basket, is_order
-from footfall.functions.times import plus_seconds
+from footfall.functions.times import SECOND_US, plus_seconds
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import DEFAULT_WINDOW_S
 from footfall.operators.skew import hot_key_splits
@@ -23,7 +23,7 @@ from footfall.runtime import empty_table, session_settings
 from footfall.sources import files
 from footfall.sources.store import Store
 from footfall.streaming.feed import CLOCK_LEAD_S, DEFAULT_TOLERANCE_S, with_watermark
-from footfall.streaming.hit_queue import HitQueue
+from footfall.streaming.hit_queue import HIT_SCHEMA, HitQueue
 from footfall.streaming.jobs import FeedJob
 
 # Used wherever the session does not say otherwise. RocksDB keeps the state off the heap.
@@ -42,21 +42,33 @@ class WatermarkedJob(FeedJob):
     """
 
     schema: str
+    queue_schema = HIT_SCHEMA
 
     @abstractmethod
     def transform(self, hits: DataFrame) -> DataFrame:
         """The output's rows, from a watermarked stream of hits."""
 
+    def marks(self, earlier_horizon_us: int | None, horizon_us: int | None) -> dict[str, Column]:
+        """Further columns to queue with a batch's hits, given the horizon before and after it."""
+        return {}
+
+    def output_rows(self, queued: DataFrame) -> DataFrame:
+        """The output's rows, from the queue's stream."""
+        return self.transform(with_watermark(queued, self.tolerance_s))
+
     def apply(self, store: Store, batch: DataFrame) -> None:
+        earlier_horizon_us = store.notes.get("horizon_us")
         hits, notes = self.admit(store, batch), store.notes
+        marks = self.marks(earlier_horizon_us, notes["horizon_us"])
         notes["draft"] = f"{notes.get('batch_id', -1) + 1:012d}-{uuid.uuid4().hex}"
-        notes["queued_ms"] = self._queue().draft(hits, notes["draft"], notes.get("queued_ms", 0))
+        after_ms = notes.get("queued_ms", 0)
+        notes["queued_ms"] = self._queue().draft(hits, notes["draft"], after_ms, **marks)
 
     def after_commit(self, store: Store) -> None:
         self._queue().publish(store.notes["draft"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = self.transform(with_watermark(self._queue().stream(), self.tolerance_s))
+        rows = self.output_rows(self._queue().stream())
         output = rows.writeStream.format("parquet").option("path", f"{self.folder}/output")
         return {**super().writers(stream), "output": output}
 
@@ -82,7 +94,7 @@ class WatermarkedJob(FeedJob):
         return self.finished().unionByName(self.unfinished())
 
     def _queue(self) -> HitQueue:
-        return HitQueue(self.spark, f"{self.folder}/queue")
+        return HitQueue(self.spark, f"{self.folder}/queue", self.queue_schema)
 
     def _saved_state(self, operator: int = 0) -> DataFrame:
         """The ``key`` and ``value`` rows of a stateful operator, counted from the sink."""
@@ -91,14 +103,33 @@ class WatermarkedJob(FeedJob):
 
 
 class DistinctHits(WatermarkedJob):
-    """Appends each hit once, and forgets it when no on-time copy can come any more."""
+    """Appends each hit once, and forgets it when no on-time copy can come any more.
 
-    schema = "client string, ts timestamp, uri string"
+    Copies within a batch are dropped on admission, so state is needed only near a batch's borders.
+    Earlier batches hold no hit more than two tolerances past their horizon, and later ones admit
+    none before the new horizon. Hits between those limits are ``settled`` and need no state.
+    """
+
+    schema = HIT_SCHEMA
+    queue_schema = f"{HIT_SCHEMA}, settled boolean"
 
     def admit(self, store: Store, batch: DataFrame) -> DataFrame:
         # Unlike the stateful operator, this drops copies before they all meet in one task.
         return super().admit(store, batch).distinct()
 
+    def marks(self, earlier_horizon_us: int | None, horizon_us: int | None) -> dict[str, Column]:
+        settled = F.unix_micros("ts") < F.lit(horizon_us)
+        if earlier_horizon_us is not None:
+            settled &= F.unix_micros("ts") > earlier_horizon_us + 2 * self.tolerance_s * SECOND_US
+        return {"settled": settled}
+
+    def output_rows(self, queued: DataFrame) -> DataFrame:
+        # The queue is in time order, so Parquet's statistics let each side skip the other's rows.
+        # A hit that was queued without the mark counts as not settled.
+        is_settled = F.col("settled").eqNullSafe(True)
+        remembered = super().output_rows(queued.where(~is_settled).drop("settled"))
+        return remembered.unionByName(queued.where(is_settled).drop("settled"))
+
     def transform(self, hits: DataFrame) -> DataFrame:
         return hits.dropDuplicates(["client", "clock", "uri"]).drop("clock")
 

@@ -10,7 +10,7 @@ from footfall.operators.skew import hot_key_splits
 from footfall.runtime import session_settings
 from footfall.streaming import anchored, logs, watermarked
 from footfall.streaming.hit_queue import FILE_ROWS_SETTING
-from tests.builders import DAY, day, feed, line, rows
+from tests.builders import DAY, at, day, feed, line, rows
 from tests.faults import stopped_after_commit, stopped_before_commit
 
 MUCH_LATER = ("other", DAY, "/", DAY)
@@ -90,6 +90,55 @@ def test_copies_are_dropped_across_restarts_and_then_forgotten(spark, tmp_path,
     assert spark.read.format("statestore").load(job.progress("output")).count() == 1
 
 
+def test_admission_reads_a_batch_twice_and_only_its_last_hour_enters_state(
+    spark, tmp_path, deliver
+):
+    job = watermarked.DistinctHits(spark, f"{tmp_path}/job")
+    backlog = [("a", second, "/", second) for second in range(0, DAY + 1, 600)]
+    admission, output = deliver(job, *backlog, *backlog)
+    assert rows(job.result()) == [hit[:3] for hit in backlog]
+    rows_read = sum(progress.numInputRows for progress in admission.recentProgress)
+    stored = sum(progress.stateOperators[0].numRowsUpdated for progress in output.recentProgress)
+    assert (rows_read, stored) == (2 * len(2 * backlog), 7)
+
+
+def test_copies_at_the_very_limits_of_two_batches_are_dropped(spark, tmp_path, deliver):
+    job = watermarked.DistinctHits(spark, f"{tmp_path}/job")
+    limits = [("", DAY - 3_600, "", DAY), ("", DAY + 3_600, "", DAY)]
+    deliver(job, ("a", 0, "/", 0), *limits)
+    deliver(job, *limits, ("a", 0, "/", 0), ("a", 2 * DAY, "/", 2 * DAY))
+    assert rows(job.result(), "ts") == [(0,), (DAY - 3_600,), (DAY + 3_600,), (2 * DAY,)]
+    assert rows(job.set_aside(), "ts", "reason") == [(0, "out_of_order")]
+
+
+def test_hits_queued_without_a_mark_are_remembered(spark, tmp_path, deliver, monkeypatch):
+    job = watermarked.DistinctHits(spark, f"{tmp_path}/job")
+    with monkeypatch.context() as patch:
+        patch.delattr(watermarked.DistinctHits, "marks")
+        deliver(job, ("a", 0, "/", 0), ("b", 0, "/", 0))
+    deliver(job, ("a", 0, "/", 1), MUCH_LATER)
+    assert rows(job.result(), "client") == [("a",), ("b",), ("other",)]
+
+
+def test_a_delivery_without_rows_changes_nothing(spark, tmp_path, deliver):
+    job = watermarked.DistinctHits(spark, f"{tmp_path}/job")
+    for _ in range(2):
+        feed(spark, []).write.mode("append").parquet(f"{tmp_path}/inbox")
+        deliver(job)
+        deliver(job, ("a", 0, "/", 0))
+        assert rows(job.result()) == [("a", 0, "/")]
+
+
+def test_only_usable_rows_move_the_horizon(spark, tmp_path):
+    job = watermarked.DistinctHits(spark, f"{tmp_path}/job")
+    store, horizons = job.store(), []
+    odd = [(None, DAY, "/", DAY), ("a", None, "/", DAY), ("a", DAY, None, DAY), ("a", 0, "/", DAY)]
+    for batch in ([], odd, [("a", 9, "/", 9)], [], [("a", 5, "/", 5), *odd]):
+        job.admit(store, feed(spark, batch))
+        horizons.append(store.notes["horizon_us"])
+    assert horizons == [None, None, *[at(9 - 3_600).timestamp() * 10**6] * 3]
+
+
 def test_any_later_traffic_releases_a_basket_alert(spark, tmp_path, deliver):
     job = watermarked.AbandonedBaskets(spark, f"{tmp_path}/job")
     deliver(job, *((client, 0, "/basket", 0) for client in ("buys", "leaves", "ties")))
