@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +195,7 @@ def report_steps(
     def save_record() -> None:
         files.write_text(spark, f"{folder}/{RUN_RECORD}", json.dumps(record, default=int) + "\n")
 
-    sessions = _sessions_for(outputs, parse_hits(lines.select("raw_line")), options.rule)
+    sessions = _sessions_for(outputs, _hits_of(lines), options.rule)
     save_record()
     for output in outputs:
         path = f"{folder}/{output}"
@@ -210,6 +212,16 @@ def report_steps(
         yield output
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[None]:
+    """Let all reports on ``lines`` within the block share one parse, whatever their options.
+
+    Spark recognizes a log by its path, so its files must not change during the block.
+    """
+    with cached(_hits_of(lines)):
+        yield
+
+
 def session_counts(sessions: DataFrame) -> DataFrame:
     """The number of hits in every session."""
     return sessions.select("client", "session_start", "hit_count")
@@ -250,10 +262,17 @@ def balancer_summaries(
     return _with_summary_lines(totals, options).select("balancer", "duration_line", "url_line")
 
 
+def _hits_of(lines: DataFrame) -> DataFrame:
+    return parse_hits(lines.select("raw_line"))
+
+
 def _sessions_for(outputs: Sequence[str], hits: DataFrame, rule: SessionRule) -> DataFrame:
     """Sessions, with URL counts only if an output needs them. Each line is parsed once."""
     with_urls = UNIQUE_URL in outputs
-    with cached(hits if with_urls else hits.select(*rule.keys, rule.time)) as parsed:
+    needed = hits if with_urls else hits.select(*rule.keys, rule.time)
+    # Hits that parsed_once holds are left for it to release.
+    is_shared = hits.storageLevel != StorageLevel.NONE
+    with nullcontext(needed) if is_shared else cached(needed) as parsed:
         return checkpoint((measures.sessions_with_urls if with_urls else sessionize)(parsed, rule))
 
 

@@ -43,9 +43,11 @@ def session_report_rerun(
     second_rule = SessionRule(window_s=window_s)
     folder = folder or scratch_folder(spark, "report")
     log_path = restore_log(spark, data_dir)
-    with closing(report.report_steps(read_log(spark, log_path), folder)) as first_run:
-        next(first_run)
-    figures = report.run_report(spark, log_path, folder, second_rule.window_s).figures()
+    lines = read_log(spark, log_path)
+    with report.parsed_once(lines):
+        with closing(report.report_steps(lines, folder)) as first_run:
+            next(first_run)
+        figures = report.run_report(spark, log_path, folder, second_rule.window_s).figures()
     names = {"seconds": "seconds_per_hit", "unique_urls": "once_only_urls"}
     return figures.withColumnsRenamed(names)
 

@@ -2,6 +2,7 @@
 
 import gzip
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from footfall.plans.report import (
     SESSIONIZED_COUNTS,
     UNIQUE_URL,
 )
+from footfall.queries.reports import session_report_rerun
 from footfall.sources.log_files import read_deliveries, write_deliveries, write_log
 from tests.builders import line, lines, rows, rows_in_order, table
 
@@ -109,6 +111,43 @@ def test_leftovers_of_a_stopped_run_are_refused_and_a_rerun_replaces_them(
     assert rows(written.figures()) == [(4, 10, 2, 325.0, 6)]
 
 
+def test_the_rerun_job_parses_its_log_once_and_keeps_nothing(spark, tmp_path, monkeypatch):
+    parse, parsed, found_cached = report.parse_hits, [], []
+
+    def watched(given):
+        parsed.append(parse(given))
+        found_cached.append(parsed[-1].storageLevel.useDisk)
+        return parsed[-1]
+
+    monkeypatch.setattr(report, "parse_hits", watched)
+    archive = lines(spark, [line(*visit) for visit in VISITS])
+    archive.write.parquet(f"{tmp_path}/access_log.parquet")
+    assert rows(session_report_rerun(spark, str(tmp_path))) == [(4, 10, 2, 325.0, 6)]
+    assert found_cached[-2:] == [True, True]
+    assert not any(hits.storageLevel.useDisk for hits in parsed)
+
+
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        ([], (0, 0, 0, None, 0)),
+        ([None, "", "damaged", line("A"), line("A"), line("B")], (2, 3, 1, 0.0, 1)),
+    ],
+)
+def test_the_rerun_job_on_no_lines_and_odd_ones(spark, tmp_path, texts, expected):
+    lines(spark, texts).write.parquet(f"{tmp_path}/access_log.parquet")
+    assert rows(session_report_rerun(spark, str(tmp_path))) == [expected]
+
+
+def test_a_report_after_a_shared_parse_reads_the_log_afresh(spark, log_folder, tmp_path):
+    output = str(tmp_path / "out")
+    with report.parsed_once(read_log(spark, log_folder)):
+        assert run_report(spark, log_folder, output).record()["totals"]["hits"] == 10
+    Path(log_folder, "late.log").write_text(line("D"))
+    assert run_report(spark, log_folder, output).record()["totals"]["hits"] == 11
+
+
 def test_bad_arguments_are_refused_before_any_output_is_touched(spark, log_folder, tmp_path):
     output = tmp_path / "out"
     assert main(["report", log_folder + "/missing", str(output)]) == 2
